@@ -190,6 +190,7 @@ def train_batches(
     on_batch: Callable[[BatchOutcome], None] | None = None,
     batch_rows: dict[int, int] | None = None,
     rows_per_partition: int = 2_000_000,
+    local_rows_limit: int = 1_000_000,
 ) -> list[BatchOutcome]:
     """Update the model batch by batch, in the given order.
 
@@ -199,7 +200,9 @@ def train_batches(
     two batches are held at once; with ``batch_rows`` known, a cached batch
     is coalesced to about ``rows_per_partition`` rows per partition, which
     keeps task overhead low for small batches and parallelism for large ones.
-    The accuracy of batch d after its update and
+    When ``batch_rows`` shows every batch at or below ``local_rows_limit``
+    rows, each batch's steps run in one task (``local_steps``), one job per
+    batch. Otherwise, the accuracy of batch d after its update and
     the first gradient of batch d + 1 use the same weights, so one aggregate
     computes both, as conditional sums. ``on_batch`` is called in batch order as
     soon as a batch's outcome is final (for example to write metrics and a
@@ -209,6 +212,21 @@ def train_batches(
     prev: tuple[int, DataFrame, BatchOutcome] | None = None
     next_id = first_model_id
     cols = [F.col(label)] + [F.col(s) for s in slots]
+    if batch_rows is not None and all(batch_rows.get(d, local_rows_limit + 1) <= local_rows_limit for d in batch_ids):
+        from lendflow.operators.local_steps import steps_in_one_task
+
+        for d in batch_ids:
+            rows = staged.where(F.col(batch_col) == F.lit(int(d)))
+            n, before, after, w, b = steps_in_one_task(rows, slots, label, model.weights, model.intercept, steps, lr, alpha)
+            if n == 0:
+                continue
+            model = LinearModel(w, b)
+            out = BatchOutcome(int(d), next_id, n, before, after, model)
+            next_id += 1
+            outcomes.append(out)
+            if on_batch:
+                on_batch(out)
+        return outcomes
 
     def finish(entry, correct_after):
         bid, df, out = entry
@@ -257,8 +275,19 @@ def train_steps(
     steps: int,
     lr: float = LEARNING_RATE,
     alpha: float = L2_ALPHA,
+    local_rows_limit: int = 1_000_000,
 ) -> tuple[LinearModel, int, int]:
-    """Run ``steps`` updates over one set of rows; returns (model, rows, right predictions after)."""
+    """Run ``steps`` updates over one set of rows; returns (model, rows, right predictions after).
+
+    Up to ``local_rows_limit`` rows (counted first) the steps run in one task;
+    beyond it, each step is one distributed aggregate.
+    """
+    n_rows = rows.count()
+    if n_rows <= local_rows_limit:
+        from lendflow.operators.local_steps import steps_in_one_task
+
+        n, _, after, w, b = steps_in_one_task(rows, slots, label, model.weights, model.intercept, steps, lr, alpha)
+        return LinearModel(w, b), n, after
     data = rows.select(F.col(label), *[F.col(s) for s in slots]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(steps):

@@ -1,0 +1,73 @@
+"""All gradient steps of one small batch inside a single task.
+
+A batch whose row count is below a checked bound is coalesced to one
+partition, and one ``mapInPandas`` task runs the same update as the
+distributed path (same formulas, float64) for every step, returning the new
+weights and the right-prediction counts before and after. This turns
+``steps + 1`` Spark jobs into one for the small micro-batches a stream
+usually delivers; batches above the bound use one distributed aggregate per
+step instead.
+"""
+
+from __future__ import annotations
+
+import sys
+from typing import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+RESULT_SCHEMA = "n bigint, correct_before bigint, correct_after bigint, weights array<double>, intercept double"
+
+
+def _steps_fn(slots, label, w0, b0, steps, lr, alpha):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        w = np.array(w0, dtype=float)
+        b = float(b0)
+        if not frames:
+            yield pd.DataFrame({"n": [0], "correct_before": [0], "correct_after": [0], "weights": [list(w)], "intercept": [b]})
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        x = pdf[slots].to_numpy(dtype=float)
+        y = pdf[label].to_numpy(dtype=float)
+        n = len(y)
+
+        def right(w, b):
+            m = x @ w + b
+            return int(((m > 0).astype(float) == y).sum())
+
+        before = right(w, b)
+        with np.errstate(over="ignore"):
+            w, b = _descend(x, y, w, b, steps, lr, alpha)
+        yield pd.DataFrame(
+            {"n": [n], "correct_before": [before], "correct_after": [right(w, b)], "weights": [list(w)], "intercept": [b]}
+        )
+
+    return run
+
+
+def _descend(x, y, w, b, steps, lr, alpha):
+    n = len(y)
+    for _ in range(steps):
+        m = x @ w + b
+        r = 1.0 / (1.0 + np.exp(-m)) - y
+        g = x.T @ r / n + alpha * w
+        b = b - lr * r.sum() / n
+        w = w - lr * g
+    return w, b
+
+
+def steps_in_one_task(rows: DataFrame, slots: list[str], label: str, weights, intercept, steps: int, lr: float, alpha: float):
+    """Run ``steps`` updates over ``rows`` in one task; returns (n, before, after, weights, intercept)."""
+    fn = _steps_fn(list(slots), label, list(weights), intercept, steps, lr, alpha)
+    res = rows.select(label, *slots).coalesce(1).mapInPandas(fn, RESULT_SCHEMA).collect()
+    tot = [r for r in res if r["n"]]
+    if not tot:
+        return 0, 0, 0, tuple(weights), intercept
+    r = tot[0]
+    return int(r["n"]), int(r["correct_before"]), int(r["correct_after"]), tuple(float(v) for v in r["weights"]), float(r["intercept"])

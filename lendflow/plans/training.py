@@ -94,3 +94,63 @@ def archive_backfill_training(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = with_day_batches(archive(spark, data_dir), "event_timestamp").where(F.col("batch_id").isNotNull())
     outs = _frozen_backfill(spark, rows, "archive-backfill")
     return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "n_dropped", "accuracy")
+
+
+def full_batch_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The L2-regularised logistic default model trained to convergence on all usable archive rows.
+
+    Damped Newton steps, each one distributed aggregate of loss, gradient and
+    Hessian sums; the objective is strictly convex, so the minimum is unique.
+    """
+    fit = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
+    rows = archive(spark, data_dir).where(fit)
+    features = fit_features(rows, CATEGORICAL, NUMERIC)
+    from lendflow.operators.features import slot_sql
+
+    slots = [f"s{i}" for i in range(features.width)]
+    enc = rows.where(vocabulary_sql(features)).selectExpr("label", *[f"{e} AS {n}" for e, n in zip(slot_sql(features), slots)])
+    model, objective, acc, n = newton_fit(enc, slots, LABEL)
+    data = [(i, w, objective, acc) for i, w in enumerate(model.weights)] + [(-1, model.intercept, objective, acc)]
+    return spark.createDataFrame(data, "slot int, weight double, objective double, train_accuracy double")
+
+
+def embeddings_one_vs_rest(spark: SparkSession, data_dir: str, c: int = 0, steps: int = 50, dim: int = 64) -> DataFrame:
+    """The same logistic update on raw 64-dimensional embeddings, class ``c`` against the rest."""
+    emb = table(spark, data_dir, "embeddings").where(
+        f"label IS NOT NULL AND size(embedding) = {dim} AND "
+        "forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) != float('infinity'))"
+    )
+    slots = [f"e{i}" for i in range(dim)]
+    rows = emb.selectExpr(f"CASE WHEN label = {int(c)} THEN 1 ELSE 0 END AS y", *[f"CAST(embedding[{i}] AS DOUBLE) AS e{i}" for i in range(dim)])
+    model, n, correct = train_steps(rows, slots, "y", LinearModel.zeros(dim), steps)
+    acc = correct / n if n else None
+    data = [(i, w, n, acc) for i, w in enumerate(model.weights)] + [(-1, model.intercept, n, acc)]
+    return spark.createDataFrame(data, "slot int, weight double, rows bigint, accuracy double")
+
+
+def prequential_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-then-train over the topic's daily batches: accuracy before and after each update."""
+    from lendflow.plans.common import decoded_topic
+
+    d = with_day_batches(decoded_topic(spark, data_dir), "msg_timestamp")
+    outs = _frozen_backfill(spark, d, "prequential")
+    return outcomes_frame(spark, outs).select(
+        "batch_id", "model_id", "rows", "accuracy_before", F.col("accuracy").alias("accuracy_after")
+    )
+
+
+def snapshot_warm_start_training(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """Continue a saved model version on the archive's daily batches, with its stored features frozen."""
+    from lendflow.operators.features import finite_sql
+    from lendflow.plans.common import restore_snapshot
+
+    schema = "batch_id bigint, model_id bigint, n_rows bigint, n_dropped bigint, accuracy double, weights array<double>, intercept double"
+    snap = restore_snapshot(spark, data_dir, query_id)
+    if snap is None:
+        return spark.createDataFrame([], schema)
+    rows = with_day_batches(archive(spark, data_dir), "event_timestamp").where(F.col("batch_id").isNotNull())
+    finite = " AND ".join(finite_sql(n) for n, _, _ in snap.features.numerics) or "true"
+    usable = F.expr(f"{vocabulary_sql(snap.features)} AND {finite} AND coalesce(label IN (0, 1), false)")
+    work = new_run_dir(spark, "warm-start")
+    outs = run_incremental(rows, "batch_id", LABEL, snap.features, usable, f"{work}/encoded", model=snap.model, first_model_id=snap.model_id + 1)
+    return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "n_dropped", "accuracy", "weights", "intercept")

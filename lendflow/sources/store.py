@@ -62,14 +62,28 @@ def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
-def _write_partition(df: DataFrame, path: str) -> None:
-    (
-        df.coalesce(1)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("query_id", "batch_id")
-        .parquet(path)
-    )
+def _sql_value(v) -> str:
+    if v is None:
+        return "NULL"
+    if isinstance(v, bool):
+        return "true" if v else "false"
+    if isinstance(v, int):
+        return f"CAST({v} AS BIGINT)"
+    if isinstance(v, float):
+        return f"({v!r}D)" if v == v and abs(v) != float("inf") else f"double('{v}')"
+    if isinstance(v, str):
+        return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    raise TypeError(type(v))
+
+
+def _write_record(spark: SparkSession, path: str, query_id: str, batch_id: int, columns: list[tuple[str, str]]) -> None:
+    """Replace one (run, batch) partition of a store table with a single record.
+
+    The record is built as SQL literals in one projection and written straight
+    into its partition folder, so a rewrite of the same batch replaces it.
+    """
+    part = f"{path}/query_id={query_id}/batch_id={int(batch_id)}"
+    spark.range(1).selectExpr(*[f"{expr} AS `{name}`" for name, expr in columns]).write.mode("overwrite").parquet(part)
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -92,28 +106,38 @@ class ModelStore:
 
     # -- writes -----------------------------------------------------------
     def write_metrics(self, query_id: str, batch_id: int, model_id: int, accuracy: float, n_rows: int, n_dropped: int):
-        row = (int(batch_id), int(model_id), float(accuracy), int(n_rows), int(n_dropped), query_id, _now())
-        _write_partition(self.spark.createDataFrame([row], METRICS_SCHEMA), f"{self.path}/metrics")
+        cols = [
+            ("model_id", _sql_value(int(model_id))),
+            ("accuracy", _sql_value(float(accuracy))),
+            ("n_rows", _sql_value(int(n_rows))),
+            ("n_dropped", _sql_value(int(n_dropped))),
+            ("written_at", "current_timestamp()"),
+        ]
+        _write_record(self.spark, f"{self.path}/metrics", query_id, batch_id, cols)
 
     def write_snapshot(self, query_id: str, batch_id: int, model_id: int, model: LinearModel, features: FittedFeatures):
-        cols = features.to_columns()
-        row = (
-            int(batch_id),
-            int(model_id),
-            query_id,
-            [float(w) for w in model.weights],
-            float(model.intercept),
-            cols["categories"],
-            cols["numerics"],
-            _now(),
-            True,
-        )
-        _write_partition(self.spark.createDataFrame([row], SNAPSHOT_SCHEMA), f"{self.path}/snapshots")
+        weights = "CAST(array(" + ", ".join(_sql_value(float(w)) for w in model.weights) + ") AS array<double>)"
+        cats = "CAST(array(" + ", ".join(
+            f"named_struct('name', {_sql_value(n)}, 'labels', CAST(array({', '.join(_sql_value(x) for x in labels)}) AS array<string>))"
+            for n, labels in features.categories
+        ) + f") AS {CATEGORIES_TYPE.simpleString()})"
+        nums = "CAST(array(" + ", ".join(
+            f"named_struct('name', {_sql_value(n)}, 'mean', CAST({_sql_value(m)} AS DOUBLE), 'std', CAST({_sql_value(s)} AS DOUBLE))"
+            for n, m, s in features.numerics
+        ) + f") AS {NUMERICS_TYPE.simpleString()})"
+        cols = [
+            ("model_id", _sql_value(int(model_id))),
+            ("weights", weights),
+            ("intercept", _sql_value(float(model.intercept))),
+            ("categories", cats),
+            ("numerics", nums),
+            ("written_at", "current_timestamp()"),
+            ("complete", "true"),
+        ]
+        _write_record(self.spark, f"{self.path}/snapshots", query_id, batch_id, cols)
 
     def write_origin(self, query_id: str, origin_day: int):
-        schema = "query_id string, batch_id bigint, origin_day bigint"
-        df = self.spark.createDataFrame([(query_id, 0, int(origin_day))], schema)
-        _write_partition(df, f"{self.path}/origin")
+        _write_record(self.spark, f"{self.path}/origin", query_id, 0, [("origin_day", _sql_value(int(origin_day)))])
 
     # -- reads ------------------------------------------------------------
     def metrics(self) -> DataFrame:

@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def _wait_caught_up(q: StreamingQuery, poll_seconds: float = 0.2) -> None:
+    """Block until the query has committed a batch and reports no pending input."""
+    while q.isActive:
+        st = q.status
+        if q.lastProgress is not None and not st["isDataAvailable"] and not st["isTriggerActive"]:
+            return
+        time.sleep(poll_seconds)
+
+
 def run_until_caught_up(writer: DataStreamWriter, processing_time: str | None = None) -> StreamingQuery:
     """Start a query, process all input available now, and stop.
 
@@ -19,7 +30,7 @@ def run_until_caught_up(writer: DataStreamWriter, processing_time: str | None =
     else:
         q = writer.trigger(processingTime=processing_time).start()
         try:
-            q.processAllAvailable()
+            _wait_caught_up(q)
         finally:
             q.stop()
     if q.exception() is not None:
