@@ -32,6 +32,22 @@ def count_batches(rows: DataFrame, batch_col: str, usable: Column) -> dict[int,
     return {int(r[batch_col]): BatchCount(int(r["n"]), int(r["u"] or 0)) for r in res if r[batch_col] is not None}
 
 
+def stage_by_batch(rows: DataFrame, batch_col: str, path: str) -> DataFrame:
+    """Write rows partitioned by batch and return them re-read from storage.
+
+    Later reads of one batch touch only that batch's files, and the lineage
+    back to the source is cut. An input with fewer partitions than the
+    cluster's default parallelism (a small file, say) is spread over the
+    cores first; large inputs are written as they are scanned.
+    """
+    spark = rows.sparkSession
+    par = spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() < par:
+        rows = rows.repartition(par)
+    rows.write.mode("overwrite").partitionBy(batch_col).parquet(path)
+    return spark.read.parquet(path)
+
+
 def stage_encoded(rows: DataFrame, batch_col: str, label: str, features: FittedFeatures, path: str) -> tuple[DataFrame, list[str]]:
     """Write encoded rows (batch, label, slot columns) partitioned by batch; return them re-read."""
     slots = [f"s{i}" for i in range(features.width)]
@@ -56,9 +72,14 @@ def run_incremental(
     steps: int = STEPS_PER_BATCH,
     lr: float = LEARNING_RATE,
     alpha: float = L2_ALPHA,
+    staged: bool = False,
 ) -> list[BatchOutcome]:
     """Train over the batches of ``rows`` in ascending order.
 
+    With ``staged`` the rows are already stored partitioned by batch
+    (``stage_by_batch``), so each batch is encoded on the fly from its own
+    files; otherwise the encoded usable rows are written partitioned first.
+
     Every outcome carries ``extra['n_rows']`` (rows of its batch) and
     ``extra['n_dropped']`` (rows that were not usable). Batches without usable
     rows leave the model unchanged and give no outcome.
@@ -68,7 +89,13 @@ def run_incremental(
     model = model or LinearModel.zeros(features.width)
     if not order:
         return []
-    staged, slots = stage_encoded(rows.where(usable), batch_col, label, features, work_path)
+    if staged:
+        slots = [f"s{i}" for i in range(features.width)]
+        enc = rows.where(usable).selectExpr(
+            f"`{batch_col}`", f"CAST(`{label}` AS INT) AS `{label}`", *[f"{e} AS {n}" for e, n in zip(slot_sql(features), slots)]
+        )
+    else:
+        enc, slots = stage_encoded(rows.where(usable), batch_col, label, features, work_path)
 
     def enrich(out: BatchOutcome):
         c = counts[out.batch_id]
@@ -78,7 +105,7 @@ def run_incremental(
 
     usable_rows = {b: c.usable for b, c in counts.items()}
     return train_batches(
-        staged, batch_col, slots, label, model, order, first_model_id, steps, lr, alpha, enrich, batch_rows=usable_rows
+        enc, batch_col, slots, label, model, order, first_model_id, steps, lr, alpha, enrich, batch_rows=usable_rows
     )
 
 

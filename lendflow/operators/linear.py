@@ -308,33 +308,43 @@ def newton_fit(
     penalty: float = 0.00005,
     max_iter: int = 50,
     tol: float = 1e-12,
+    local_rows_limit: int = 1_000_000,
 ) -> tuple[LinearModel, float, float, int]:
     """Minimise mean log loss + penalty * |w|^2 (intercept unpenalised) by damped Newton steps.
 
     Each iteration is one aggregate returning the loss, the gradient and the
     (d + 1) x (d + 1) Hessian sums; the driver solves the small linear system.
-    Returns (model, objective, training accuracy, rows).
+    Up to ``local_rows_limit`` rows (counted first) the whole solve runs in
+    one task instead. Returns (model, objective, training accuracy, rows).
     """
     d = len(slots)
-    data = rows.select(F.col(label).cast("double").alias("_y"), *[F.col(s).alias(f"_x{i}") for i, s in enumerate(slots)])
+    if rows.count() <= local_rows_limit:
+        from lendflow.operators.local_steps import newton_in_one_task
+
+        n, obj, correct, theta = newton_in_one_task(rows, slots, label, penalty, max_iter, tol)
+        if n == 0:
+            return LinearModel.zeros(d), float("nan"), float("nan"), 0
+        return LinearModel(tuple(theta[1:]), theta[0]), obj, correct / n, n
+    data = rows.selectExpr(f"CAST(`{label}` AS DOUBLE) AS _y", *[f"`{s}` AS _x{i}" for i, s in enumerate(slots)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    xs = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(d)]
 
     def evaluate(theta: np.ndarray):
-        m = F.lit(float(theta[0]))
-        for i in range(d):
-            m = m + F.lit(float(theta[i + 1])) * xs[i + 1]
-        proj = data.select(m.alias("_m"), "_y", *[f"_x{i}" for i in range(d)])
-        mc = F.col("_m")
-        p = sigmoid(mc)
-        r = p - F.col("_y")
-        s = p * (F.lit(1.0) - p)
-        xcols = [F.lit(1.0)] + [F.col(f"_x{i}") for i in range(d)]
-        aggs = [F.count(F.lit(1)).alias("n"), F.sum(log_loss(mc, F.col("_y"))).alias("loss")]
-        aggs.append(F.sum(F.when(predict(mc).cast("double") == F.col("_y"), 1).otherwise(0)).alias("correct"))
-        aggs += [F.sum(r * xcols[i]).alias(f"g{i}") for i in range(d + 1)]
-        aggs += [F.sum(s * xcols[i] * xcols[j]).alias(f"h{i}_{j}") for i in range(d + 1) for j in range(i, d + 1)]
-        row = proj.agg(*aggs).collect()[0]
+        xs = ["1.0D"] + [f"_x{i}" for i in range(d)]
+        m = " + ".join([f"({float(theta[0])!r}D)"] + [f"({float(theta[i + 1])!r}D) * _x{i}" for i in range(d)])
+        proj = data.selectExpr(f"{m} AS _m", "_y", *[f"_x{i}" for i in range(d)])
+        proj = proj.selectExpr(
+            "_m", "_y", *[f"_x{i}" for i in range(d)],
+            "1.0D / (1.0D + exp(-_m)) AS _p",
+        )
+        aggs = [
+            "count(1) AS n",
+            "sum(CASE WHEN _y = 1.0D THEN greatest(-_m, 0.0D) + log1p(exp(-abs(_m))) "
+            "ELSE greatest(_m, 0.0D) + log1p(exp(-abs(_m))) END) AS loss",
+            "sum(CASE WHEN (CASE WHEN _m > 0 THEN 1.0D ELSE 0.0D END) = _y THEN 1 ELSE 0 END) AS correct",
+        ]
+        aggs += [f"sum((_p - _y) * {xs[i]}) AS g{i}" for i in range(d + 1)]
+        aggs += [f"sum(_p * (1.0D - _p) * {xs[i]} * {xs[j]}) AS h{i}_{j}" for i in range(d + 1) for j in range(i, d + 1)]
+        row = proj.selectExpr(*aggs).collect()[0]
         n = int(row["n"])
         if n == 0:
             return n, 0.0, 0, None, None

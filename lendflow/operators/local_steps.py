@@ -71,3 +71,59 @@ def steps_in_one_task(rows: DataFrame, slots: list[str], label: str, weights, in
         return 0, 0, 0, tuple(weights), intercept
     r = tot[0]
     return int(r["n"]), int(r["correct_before"]), int(r["correct_after"]), tuple(float(v) for v in r["weights"]), float(r["intercept"])
+
+
+NEWTON_SCHEMA = "n bigint, objective double, correct bigint, theta array<double>"
+
+
+def _newton_fn(slots, label, penalty, max_iter, tol):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        d = len(slots)
+        if not frames:
+            yield pd.DataFrame({"n": [0], "objective": [float("nan")], "correct": [0], "theta": [[0.0] * (d + 1)]})
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        x = np.hstack([np.ones((len(pdf), 1)), pdf[slots].to_numpy(dtype=float)])
+        y = pdf[label].to_numpy(dtype=float)
+        n = len(y)
+        reg = np.full(d + 1, 2 * penalty)
+        reg[0] = 0.0
+
+        def evaluate(theta):
+            m = x @ theta
+            p = 1.0 / (1.0 + np.exp(-m))
+            loss = np.where(y == 1.0, np.logaddexp(0.0, -m), np.logaddexp(0.0, m)).sum()
+            obj = loss / n + penalty * float(theta[1:] @ theta[1:])
+            g = x.T @ (p - y) / n + reg * theta
+            h = (x * (p * (1 - p))[:, None]).T @ x / n + np.diag(reg)
+            return obj, g, h
+
+        with np.errstate(over="ignore"):
+            theta = np.zeros(d + 1)
+            obj, g, h = evaluate(theta)
+            for _ in range(max_iter):
+                step = np.linalg.solve(h, g)
+                if float(g @ step) / 2 < tol:
+                    break
+                t = 1.0
+                while True:
+                    cand = theta - t * step
+                    obj2, g2, h2 = evaluate(cand)
+                    if obj2 <= obj + 1e-16 or t < 1e-8:
+                        break
+                    t /= 2
+                theta, obj, g, h = cand, obj2, g2, h2
+            correct = int((((x @ theta) > 0).astype(float) == y).sum())
+        yield pd.DataFrame({"n": [n], "objective": [obj], "correct": [correct], "theta": [list(theta)]})
+
+    return run
+
+
+def newton_in_one_task(rows: DataFrame, slots: list[str], label: str, penalty: float, max_iter: int, tol: float):
+    """The damped Newton solve of ``newton_fit`` inside one task; returns (n, objective, correct, theta)."""
+    res = rows.select(label, *slots).coalesce(1).mapInPandas(_newton_fn(list(slots), label, penalty, max_iter, tol), NEWTON_SCHEMA).collect()
+    r = [x for x in res if x["n"]]
+    if not r:
+        return 0, float("nan"), 0, [0.0] * (len(slots) + 1)
+    return int(r[0]["n"]), float(r[0]["objective"]), int(r[0]["correct"]), [float(v) for v in r[0]["theta"]]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendflow.functions.scoring import md5_bucket, noise_percentile, rule_score, threshold_label
 from lendflow.loans import CATEGORICAL, HOME_OWNERSHIP, LABEL, LOAN_INTENT, NUMERIC, PRIOR_DEFAULT
 from lendflow.operators.features import fit_features, fitting_condition, fitting_sql, in_vocabulary, vocabulary_sql
-from lendflow.operators.incremental import outcomes_frame, run_incremental
+from lendflow.operators.incremental import outcomes_frame, run_incremental, stage_by_batch
 from lendflow.operators.linear import LinearModel, newton_fit, train_steps
 from lendflow.operators.features import feature_array, slot_columns
 from lendflow.plans.common import archive, table, with_day_batches
@@ -70,12 +70,15 @@ def synthetic_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str, with_model: bool = False) -> list:
+def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str) -> list:
+    """Stage rows by batch, fit features on batch 0 and freeze them, then train batch by batch."""
+    work = new_run_dir(spark, name)
+    cols = ["batch_id", LABEL, *CATEGORICAL, *NUMERIC]
+    staged = stage_by_batch(rows.select(*cols), "batch_id", f"{work}/rows")
     fit_rows = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
-    features = fit_features(rows.where(f"batch_id = 0 AND {fit_rows}"), CATEGORICAL, NUMERIC)
+    features = fit_features(staged.where(f"batch_id = 0 AND {fit_rows}"), CATEGORICAL, NUMERIC)
     usable = F.expr(f"{fit_rows} AND {vocabulary_sql(features)}")
-    work = new_run_dir(spark, name)
-    return run_incremental(rows, "batch_id", LABEL, features, usable, f"{work}/encoded")
+    return run_incremental(staged, "batch_id", LABEL, features, usable, f"{work}/encoded", staged=True)
 
 
 def orders_yearly_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,5 +155,10 @@ def snapshot_warm_start_training(spark: SparkSession, data_dir: str, query_id: s
     finite = " AND ".join(finite_sql(n) for n, _, _ in snap.features.numerics) or "true"
     usable = F.expr(f"{vocabulary_sql(snap.features)} AND {finite} AND coalesce(label IN (0, 1), false)")
     work = new_run_dir(spark, "warm-start")
-    outs = run_incremental(rows, "batch_id", LABEL, snap.features, usable, f"{work}/encoded", model=snap.model, first_model_id=snap.model_id + 1)
+    cols = ["batch_id", LABEL, *[n for n, _ in snap.features.categories], *[n for n, _, _ in snap.features.numerics]]
+    staged = stage_by_batch(rows.select(*cols), "batch_id", f"{work}/rows")
+    outs = run_incremental(
+        staged, "batch_id", LABEL, snap.features, usable, f"{work}/encoded", model=snap.model,
+        first_model_id=snap.model_id + 1, staged=True,
+    )
     return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "n_dropped", "accuracy", "weights", "intercept")
