@@ -58,11 +58,14 @@ def flatten_record(df: DataFrame, struct_col: str, fields: list[str]) -> DataFra
 def decode_messages(messages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -> DataFrame:
     """Decode topic rows into application records with event time.
 
-    Input columns: key, value, topic, partition, offset, timestamp (broker
-    create time). Output: topic, partition, offset, key, key_text, value,
+    A value counts only when it parses completely as one JSON object, so
+    trailing text after an object makes every field NULL. Input columns:
+    key, value, topic, partition, offset, timestamp (broker create time). Output: topic, partition, offset, key, key_text, value,
     msg_timestamp, the record fields and event_timestamp.
     """
     fields = [f.name for f in schema.fields]
+    text = value_text(F.col("value"))
+    record = F.when(is_json_object(text), decode_json(text, schema))
     parsed = messages.select(
         "topic",
         "partition",
@@ -71,7 +74,7 @@ def decode_messages(messages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
         key_text(F.col("key")).alias("key_text"),
         "value",
         F.col("timestamp").alias("msg_timestamp"),
-        decode_json(value_text(F.col("value")), schema).alias("_rec"),
+        record.alias("_rec"),
     )
     out = flatten_record(parsed, "_rec", fields)
     return out.withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
