@@ -103,6 +103,9 @@ class StreamTrainer:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self._resolve_run_id()
+        par = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < par:
+            batch = batch.repartition(par)  # a micro-batch from one small file: use every core
         decoded = decode_messages(batch).select(*STAGED_COLUMNS)
         staged = decoded.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).withColumn(
             "day", utc_day_number(F.col("msg_timestamp"))
