@@ -200,9 +200,10 @@ def train_batches(
     two batches are held at once; with ``batch_rows`` known, a cached batch
     is coalesced to about ``rows_per_partition`` rows per partition, which
     keeps task overhead low for small batches and parallelism for large ones.
-    When ``batch_rows`` shows every batch at or below ``local_rows_limit``
-    rows, each batch's steps run in one task (``local_steps``), one job per
-    batch. Otherwise, the accuracy of batch d after its update and
+    When ``batch_rows`` shows all batches together at or below
+    ``local_rows_limit`` rows, the whole sequence runs in one task; when each
+    batch alone is at or below it, each batch's steps run in one task
+    (``local_steps``), one job per batch. Otherwise, the accuracy of batch d after its update and
     the first gradient of batch d + 1 use the same weights, so one aggregate
     computes both, as conditional sums. ``on_batch`` is called in batch order as
     soon as a batch's outcome is final (for example to write metrics and a
@@ -212,6 +213,20 @@ def train_batches(
     prev: tuple[int, DataFrame, BatchOutcome] | None = None
     next_id = first_model_id
     cols = [F.col(label)] + [F.col(s) for s in slots]
+    if batch_rows is not None and sum(batch_rows.get(d, local_rows_limit + 1) for d in batch_ids) <= local_rows_limit:
+        from lendflow.operators.local_steps import sequence_in_one_task
+
+        rows = staged.where(F.col(batch_col).isin([int(d) for d in batch_ids]))
+        for d, n, before, after, w, b in sequence_in_one_task(rows, batch_col, slots, label, model.weights, model.intercept, steps, lr, alpha):
+            if n == 0:
+                continue
+            model = LinearModel(w, b)
+            out = BatchOutcome(d, next_id, n, before, after, model)
+            next_id += 1
+            outcomes.append(out)
+            if on_batch:
+                on_batch(out)
+        return outcomes
     if batch_rows is not None and all(batch_rows.get(d, local_rows_limit + 1) <= local_rows_limit for d in batch_ids):
         from lendflow.operators.local_steps import steps_in_one_task
 

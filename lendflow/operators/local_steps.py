@@ -127,3 +127,42 @@ def newton_in_one_task(rows: DataFrame, slots: list[str], label: str, penalty: f
     if not r:
         return 0, float("nan"), 0, [0.0] * (len(slots) + 1)
     return int(r[0]["n"]), float(r[0]["objective"]), int(r[0]["correct"]), [float(v) for v in r[0]["theta"]]
+
+
+SEQUENCE_SCHEMA = "batch bigint, n bigint, correct_before bigint, correct_after bigint, weights array<double>, intercept double"
+
+
+def _sequence_fn(batch_col, slots, label, w0, b0, steps, lr, alpha):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frames = [b for b in batches if len(b)]
+        if not frames:
+            return
+        pdf = pd.concat(frames, ignore_index=True)
+        w = np.array(w0, dtype=float)
+        b = float(b0)
+        out = []
+        for key, part in sorted(pdf.groupby(batch_col), key=lambda kv: kv[0]):
+            x = part[slots].to_numpy(dtype=float)
+            y = part[label].to_numpy(dtype=float)
+            before = int((((x @ w + b) > 0).astype(float) == y).sum())
+            with np.errstate(over="ignore"):
+                w, b = _descend(x, y, w, b, steps, lr, alpha)
+            after = int((((x @ w + b) > 0).astype(float) == y).sum())
+            out.append((int(key), len(y), before, after, list(w), float(b)))
+        yield pd.DataFrame(out, columns=["batch", "n", "correct_before", "correct_after", "weights", "intercept"])
+
+    return run
+
+
+def sequence_in_one_task(rows: DataFrame, batch_col: str, slots: list[str], label: str, weights, intercept, steps: int, lr: float, alpha: float):
+    """Train through every batch of ``rows`` in ascending order inside one task.
+
+    Returns [(batch, n, right before, right after, weights, intercept)] in
+    batch order. Only for inputs whose total size has been checked.
+    """
+    fn = _sequence_fn(batch_col, list(slots), label, list(weights), intercept, steps, lr, alpha)
+    res = rows.select(batch_col, label, *slots).coalesce(1).mapInPandas(fn, SEQUENCE_SCHEMA).collect()
+    return sorted(
+        (int(r["batch"]), int(r["n"]), int(r["correct_before"]), int(r["correct_after"]), tuple(float(v) for v in r["weights"]), float(r["intercept"]))
+        for r in res
+    )

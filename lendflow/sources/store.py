@@ -76,6 +76,17 @@ def _sql_value(v) -> str:
     raise TypeError(type(v))
 
 
+def _write_partitions(df: DataFrame, path: str) -> None:
+    """Replace the (query_id, batch_id) partitions present in ``df``, leaving the others."""
+    (
+        df.coalesce(1)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("query_id", "batch_id")
+        .parquet(path)
+    )
+
+
 def _write_record(spark: SparkSession, path: str, query_id: str, batch_id: int, columns: list[tuple[str, str]]) -> None:
     """Replace one (run, batch) partition of a store table with a single record.
 
@@ -86,7 +97,16 @@ def _write_record(spark: SparkSession, path: str, query_id: str, batch_id: int,
     spark.range(1).selectExpr(*[f"{expr} AS `{name}`" for name, expr in columns]).write.mode("overwrite").parquet(part)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever file system the path names."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     try:
         df = spark.read.schema(schema).parquet(path)
         df.schema  # resolve the listing now
@@ -136,6 +156,29 @@ class ModelStore:
         ]
         _write_record(self.spark, f"{self.path}/snapshots", query_id, batch_id, cols)
 
+    def write_metrics_many(self, query_id: str, records: list[tuple]):
+        """Write several batches' metrics in one job: records of (batch_id, model_id, accuracy, n_rows, n_dropped).
+
+        Each batch keeps its own partition, replaced as a whole (dynamic
+        partition overwrite), so the result equals writing them one by one.
+        """
+        if not records:
+            return
+        now = _now()
+        rows = [(int(b), int(m), float(a), int(n), int(d), query_id, now) for b, m, a, n, d in records]
+        _write_partitions(self.spark.createDataFrame(rows, METRICS_SCHEMA), f"{self.path}/metrics")
+
+    def write_snapshots_many(self, query_id: str, records: list[tuple]):
+        """Write several batches' snapshots in one job: records of (batch_id, model_id, model, features)."""
+        if not records:
+            return
+        now = _now()
+        rows = []
+        for b, m, model, features in records:
+            cols = features.to_columns()
+            rows.append((int(b), int(m), query_id, [float(w) for w in model.weights], float(model.intercept), cols["categories"], cols["numerics"], now, True))
+        _write_partitions(self.spark.createDataFrame(rows, SNAPSHOT_SCHEMA), f"{self.path}/snapshots")
+
     def write_origin(self, query_id: str, origin_day: int):
         _write_record(self.spark, f"{self.path}/origin", query_id, 0, [("origin_day", _sql_value(int(origin_day)))])
 
@@ -147,6 +190,8 @@ class ModelStore:
         return _read(self.spark, f"{self.path}/snapshots", SNAPSHOT_SCHEMA)
 
     def origin(self, query_id: str) -> int | None:
+        if not path_exists(self.spark, f"{self.path}/origin/query_id={query_id}"):
+            return None
         schema = T.StructType(
             [T.StructField("query_id", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("origin_day", T.LongType())]
         )
@@ -155,6 +200,8 @@ class ModelStore:
 
     def restore(self, query_id: str, before_batch: int | None = None) -> "Snapshot | None":
         """The latest complete snapshot of a run, optionally only below a batch id."""
+        if not path_exists(self.spark, f"{self.path}/snapshots/query_id={query_id}"):
+            return None
         rows = restore_points(self.snapshots(), before_batch).where(F.col("query_id") == query_id).collect()
         return Snapshot.from_row(rows[0]) if rows else None
 

@@ -87,6 +87,7 @@ class StreamTrainer:
         self.stop_after_batch = stop_after_batch
         self.stop_between_writes_of = stop_between_writes_of
         self.run_id: str | None = None
+        self._origin: int | None = None
 
     # -- streaming entry points ------------------------------------------
     def bind(self, run_id: str) -> None:
@@ -124,6 +125,10 @@ class StreamTrainer:
 
     # -- training ---------------------------------------------------------
     def _staged(self) -> DataFrame | None:
+        from lendflow.sources.store import path_exists
+
+        if not path_exists(self.spark, self.staging_path):
+            return None
         try:
             return self.spark.read.parquet(self.staging_path)
         except Exception as err:
@@ -136,13 +141,14 @@ class StreamTrainer:
         staged = self._staged()
         if staged is None:
             return
-        origin = self.store.origin(run_id)
+        origin = self._origin if self._origin is not None else self.store.origin(run_id)
         stats = staged.agg(F.min("day").alias("d0"), F.max(F.unix_micros("msg_timestamp")).alias("t1")).collect()[0]
         if stats["d0"] is None:
             return
         if origin is None:
             origin = int(stats["d0"])
             self.store.write_origin(run_id, origin)
+        self._origin = origin
         rows = staged.withColumn("batch_id", F.col("day") - F.lit(origin))
         if not final:
             closed_through = (int(stats["t1"]) - self.lateness_micros) // MICROS_PER_DAY - 1 - origin
@@ -165,6 +171,26 @@ class StreamTrainer:
         if self.stop_after_batch is not None and out.batch_id == self.stop_after_batch:
             raise StopRequested(f"stopped after batch {out.batch_id}")
 
+    def _write_many(self, run_id: str, outs: list[BatchOutcome], features: FittedFeatures) -> None:
+        """Write the metrics of all newly trained batches in one job, then their snapshots in one job.
+
+        Every batch's metrics still precede its snapshot. A stop between the
+        two jobs leaves batches with metrics but no snapshot; a restart
+        restores the last complete snapshot and rewrites them with the same
+        values.
+        """
+        self.store.write_metrics_many(
+            run_id, [(o.batch_id, o.model_id, o.accuracy, o.extra["n_rows"], o.extra["n_dropped"]) for o in outs]
+        )
+        snaps = [(o.batch_id, o.model_id, o.model, features) for o in outs]
+        if self.stop_between_writes_of is not None and any(o.batch_id == self.stop_between_writes_of for o in outs):
+            self.store.write_snapshots_many(run_id, [s for s in snaps if s[0] < self.stop_between_writes_of])
+            raise StopRequested(f"stopped between the metrics and the snapshot of batch {self.stop_between_writes_of}")
+        if self.stop_after_batch is not None and any(o.batch_id == self.stop_after_batch for o in outs):
+            self.store.write_snapshots_many(run_id, [s for s in snaps if s[0] <= self.stop_after_batch])
+            raise StopRequested(f"stopped after batch {self.stop_after_batch}")
+        self.store.write_snapshots_many(run_id, snaps)
+
     def _advance_frozen(self, rows: DataFrame, all_rows: DataFrame, restored, run_id: str) -> None:
         fit_rows = fitting_condition(CATEGORICAL, NUMERIC, LABEL)
         if restored is not None:
@@ -173,20 +199,24 @@ class StreamTrainer:
             features = fit_features(all_rows.where((F.col("batch_id") == 0) & fit_rows), CATEGORICAL, NUMERIC)
             model, first_id = LinearModel.zeros(features.width), 1
         usable = fit_rows & in_vocabulary(features)
-        run_incremental(
+        # Train on the staging folder's own day partitions, so each day reads only its files.
+        outs = run_incremental(
             rows,
-            "batch_id",
+            "day",
             LABEL,
             features,
             usable,
             f"{self.work_path}/encoded-{uuid.uuid4().hex[:8]}",
             model=model,
             first_model_id=first_id,
-            on_batch=lambda out: self._write(run_id, out, features),
             steps=self.steps,
             lr=self.lr,
             alpha=self.alpha,
+            staged=True,
         )
+        for o in outs:
+            o.batch_id -= self._origin
+        self._write_many(run_id, outs, features)
 
     def _advance_refit(self, rows: DataFrame, restored, run_id: str) -> None:
         fit_rows = fitting_condition(CATEGORICAL, NUMERIC, LABEL)

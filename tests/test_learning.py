@@ -31,8 +31,8 @@ def test_gradient_matches_numpy(spark):
     assert np.allclose(st.sum_rx, x.T @ r, atol=1e-9) and abs(st.sum_r - r.sum()) < 1e-9
 
 
-@pytest.mark.parametrize("local_limit", [0, 10**6])
-def test_batches_match_numpy_on_both_paths(spark, local_limit):
+@pytest.mark.parametrize("local_limit", [0, 200, 10**6])
+def test_batches_match_numpy_on_every_path(spark, local_limit):
     df, x, y, b, slots = _data(spark)
     counts = {k: int((b == k).sum()) for k in range(3)}
     outs = train_batches(df, "batch", slots, "label", LinearModel.zeros(4), [0, 1, 2], batch_rows=counts, local_rows_limit=local_limit)
