@@ -44,6 +44,17 @@ def is_json_object(text: Column) -> Column:
     )
 
 
+def object_shaped(text: Column) -> Column:
+    """True when the text, without outer JSON white space, starts with '{' and ends with '}'.
+
+    Together with a successful struct parse this means the text is one
+    complete JSON object: anything after the first object's closing brace
+    (other than white space) makes it false.
+    """
+    t = F.btrim(text, F.lit(" \t\n\r"))
+    return F.coalesce(t.startswith("{") & t.endswith("}"), F.lit(False))
+
+
 def key_text(key: Column) -> Column:
     """Message key bytes as UTF-8 text (NULL for a NULL key)."""
     return key.cast("string")
@@ -65,7 +76,7 @@ def decode_messages(messages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
     """
     fields = [f.name for f in schema.fields]
     text = value_text(F.col("value"))
-    record = F.when(is_json_object(text), decode_json(text, schema))
+    record = F.when(object_shaped(text), decode_json(text, schema))
     parsed = messages.select(
         "topic",
         "partition",
