@@ -357,3 +357,66 @@ def invalid_category_quarantine(spark: SparkSession, data_dir: str, query_id: st
     tagged.where("reason IS NULL").drop("reason", "bad_value").write.mode("overwrite").parquet(f"{path}/clean")
     tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{path}/quarantine")
     return spark.read.parquet(f"{path}/quarantine")
+
+
+def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank every run's restore point by its log loss on the labelled archive rows it can score.
+
+    All restore points are scored in one pass over the archive (each is a
+    column expression of the same projection). Ranking is by log loss
+    ascending, then accuracy descending, then run id; runs whose model scores
+    no row are ranked last.
+    """
+    schema = "rank int, query_id string, batch_id bigint, model_id bigint, scored bigint, accuracy double, log_loss double"
+    points = [Snapshot.from_row(r) for r in restore_points(snapshots(spark, data_dir)).orderBy("query_id").collect()]
+    if not points:
+        return _empty(spark, schema)
+    rows = labelled(archive(spark, data_dir))
+
+    def aggs(j):
+        m = f"_m{j}"
+        loss = f"CASE WHEN label = 1 THEN greatest(-{m}, 0.0D) + log1p(exp(-abs({m}))) ELSE greatest({m}, 0.0D) + log1p(exp(-abs({m}))) END"
+        return [
+            f"count({m}) AS n{j}",
+            f"sum(CASE WHEN {m} IS NOT NULL AND (CASE WHEN {m} > 0 THEN 1 ELSE 0 END) = label THEN 1 ELSE 0 END) AS c{j}",
+            f"sum(CASE WHEN {m} IS NOT NULL THEN {loss} END) AS l{j}",
+        ]
+
+    stats = []
+    for part, res in _multi_model_pass(rows, points, aggs):
+        for j, v in enumerate(part):
+            n = int(res[f"n{j}"] or 0)
+            stats.append((v.query_id, v.batch_id, v.model_id, n, (res[f"c{j}"] / n) if n else None, (res[f"l{j}"] / n) if n else None))
+    stats.sort(key=lambda s: (s[5] is None, s[5] if s[5] is not None else 0.0, -(s[4] or 0.0), s[0]))
+    return spark.createDataFrame([(i + 1, *s) for i, s in enumerate(stats)], schema)
+
+
+def feature_drift_by_day(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """Per UTC event day of the topic, how far each feature has moved from a saved model's frozen fit.
+
+    Numerics: rows with a finite value, their mean, and the shift of that mean
+    in units of the fitted deviation ((mean - fit mean) / fit std; NULL when
+    the fitted std is 0 or NULL). Categoricals: rows with a value and the share
+    of them outside the fitted vocabulary, which would be dropped by scoring.
+    """
+    from lendflow.plans.common import decoded_topic
+
+    schema = "day date, column_name string, rows bigint, mean double, mean_shift double, out_of_vocabulary_share double"
+    snap = restore_snapshot(spark, data_dir, query_id)
+    if snap is None:
+        return _empty(spark, schema)
+    d = decoded_topic(spark, data_dir).where(F.col("event_timestamp").isNotNull()).withColumn("day", utc_date(F.col("event_timestamp")))
+    aggs, parts = [], []
+    for i, (name, mean, std) in enumerate(snap.features.numerics):
+        x = f"CASE WHEN {finite_sql(name)} THEN CAST(`{name}` AS DOUBLE) END"
+        aggs += [f"count({x}) AS n{i}", f"avg({x}) AS m{i}"]
+        shift = f"(m{i} - ({float(mean)!r}D)) / ({float(std)!r}D)" if std not in (None, 0.0) and mean is not None else "CAST(NULL AS DOUBLE)"
+        parts.append(f"{sql_string(name)}, n{i}, m{i}, {shift}, CAST(NULL AS DOUBLE)")
+    for j, (name, labels) in enumerate(snap.features.categories):
+        inside = f"`{name}` IN ({', '.join(sql_string(x) for x in labels)})" if labels else "false"
+        aggs += [f"count(`{name}`) AS cn{j}", f"sum(CASE WHEN `{name}` IS NOT NULL AND NOT ({inside}) THEN 1 ELSE 0 END) AS co{j}"]
+        parts.append(f"{sql_string(name)}, cn{j}, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CASE WHEN cn{j} > 0 THEN co{j} / cn{j} END")
+    per_day = d.groupBy("day").agg(*[F.expr(a) for a in aggs])
+    return per_day.selectExpr(
+        "day", f"stack({len(parts)}, {', '.join(parts)}) AS (column_name, rows, mean, mean_shift, out_of_vocabulary_share)"
+    ).selectExpr("day", "column_name", "CAST(rows AS BIGINT) AS rows", "mean", "mean_shift", "out_of_vocabulary_share")

@@ -227,3 +227,48 @@ def test_weight_history_and_slot_map(spark, env):
     writes = [s for s in snaps if s["complete"] and s["weights"] is not None]
     want_n = sum(sum(max(len(c["labels"]) - 1, 0) for c in (s["categories"] or [])) + len(s["numerics"] or []) for s in writes)
     assert len(slots) == want_n
+
+
+def test_champion_selection(spark, env):
+    d, snaps, recs = env
+    stats = []
+    for q in sorted({s["query_id"] for s in snaps}):
+        p = pure.restore_point(snaps, q)
+        if p is None:
+            continue
+        rows = [r for r in _scored(recs, p) if r["label"] in (0, 1)]
+        acc = np.mean([r["pred"] == r["label"] for r in rows]) if rows else None
+        ll = np.mean([np.logaddexp(0, r["margin"]) - r["label"] * r["margin"] for r in rows]) if rows else None
+        stats.append((q, len(rows), acc, ll))
+    stats.sort(key=lambda s: (s[3] is None, s[3] or 0.0, -(s[2] or 0.0), s[0]))
+    got = models.champion_selection(spark, d).orderBy("rank").collect()
+    assert [r["query_id"] for r in got] == [s[0] for s in stats]
+    for r, s in zip(got, stats):
+        assert r["scored"] == s[1] and abs(r["log_loss"] - s[3]) < 1e-9
+
+
+def test_feature_drift(spark, env, restored, data_root):
+    d = env[0]
+    snap = restored[1]
+    msgs = spark.read.parquet(os.path.join(d, "app_messages.parquet")).select("value").collect()
+    by_day = defaultdict(list)
+    for m in msgs:
+        rec = pure.decode(bytes(m["value"]) if m["value"] is not None else None)
+        t = pure.event_time(rec["timestamp"])
+        if t is not None:
+            by_day[t.date()].append(rec)
+    got = {(r["day"], r["column_name"]): r for r in models.feature_drift_by_day(spark, d).collect()}
+    for day, recs in by_day.items():
+        for n in snap["numerics"]:
+            vals = [r[n["name"]] for r in recs if pure.finite(r[n["name"]])]
+            g = got[(day, n["name"])]
+            assert g["rows"] == len(vals)
+            if vals:
+                assert abs(g["mean"] - np.mean(vals)) < 1e-6
+                assert abs(g["mean_shift"] - (np.mean(vals) - n["mean"]) / n["std"]) < 1e-9
+        for c in snap["categories"]:
+            vals = [r[c["name"]] for r in recs if r[c["name"]] is not None]
+            g = got[(day, c["name"])]
+            assert g["rows"] == len(vals)
+            if vals:
+                assert abs(g["out_of_vocabulary_share"] - np.mean([v not in c["labels"] for v in vals])) < 1e-12
