@@ -256,6 +256,7 @@ class Snapshot:
 
     @staticmethod
     def from_row(row) -> "Snapshot":
+        """A stored NULL intercept is read as 0."""
         features = FittedFeatures.from_columns(row["categories"], row["numerics"])
         model = LinearModel(tuple(float(w) for w in row["weights"]), float(row["intercept"] or 0.0))
         return Snapshot(row["query_id"], row["batch_id"], row["model_id"], model, features)
