@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.decode import encode_keyed_json
-from lendflow.functions.scoring import exact_ratio_cents, noise_percentile, rule_score, rules_fired, scorecard_rules, threshold_label
+from lendflow.functions.scoring import exact_ratio_cents, noise_percentile, rule_score, rules_fired, scorecard_rules
 from lendflow.loans import CATEGORICAL, NUMERIC, RECORD_FIELDS, SENDER_RANGES
 from lendflow.operators.features import finite_sql, sql_string
 from lendflow.plans.common import archive, with_day_batches

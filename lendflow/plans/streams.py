@@ -81,14 +81,23 @@ def stream_train(spark: SparkSession, data_dir: str, run_dir: str | None = None)
     return final_metrics(trainer.store, run_id)
 
 
-def stream_train_resume(spark: SparkSession, data_dir: str, stop_between_writes_of: int = 3, run_dir: str | None = None) -> DataFrame:
-    """Stop the stream trainer between a batch's metrics and its snapshot, restart it, and finish.
-
-    The restart restores the latest complete snapshot of the same run and
-    rewrites the interrupted batch, so the metrics equal an uninterrupted run's.
+def stream_train_resume(
+    spark: SparkSession,
+    data_dir: str,
+    stop_between_writes_of: int | None = 3,
+    stop_after_batch: int | None = None,
+    run_dir: str | None = None,
+) -> DataFrame:
+    """Stop the stream trainer part-way, restart it on the same checkpoint and store, and finish.
+
+    The stop comes between a batch's metrics and its snapshot
+    (``stop_between_writes_of``) or right after a batch's snapshot
+    (``stop_after_batch``). The restart restores the latest complete snapshot
+    of the same run and rewrites what the stop left unfinished, so the metrics
+    equal an uninterrupted run's.
     """
     run = run_dir or new_run_dir(spark, "stream-train-resume")
-    first = _trainer(spark, run, stop_between_writes_of=stop_between_writes_of)
+    first = _trainer(spark, run, stop_between_writes_of=stop_between_writes_of, stop_after_batch=stop_after_batch)
     first.query_name = "resume_" + uuid.uuid4().hex[:8]
     try:
         run_stream_trainer(spark, TopicSource.table(data_dir), run, first)

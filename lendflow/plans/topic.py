@@ -14,7 +14,7 @@ from lendflow.operators.features import fit_features, finite_sql, fitting_sql, s
 from lendflow.operators.sketches import heavy_hitters
 from lendflow.operators.topic_audit import compact, drop_retries, offset_audit, replay_from_time
 from lendflow.plans.common import decoded_topic, table, topic
-from lendflow.sources.topic import TopicSource, offset_range_filter
+from lendflow.sources.topic import offset_range_filter
 
 ALL_NULL = " AND ".join(f"`{c}` IS NULL" for c in RECORD_FIELDS)
 ANY_NULL = " OR ".join(f"`{c}` IS NULL" for c in RECORD_FIELDS)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.scoring import md5_bucket, noise_percentile, rule_score, threshold_label
 from lendflow.loans import CATEGORICAL, HOME_OWNERSHIP, LABEL, LOAN_INTENT, NUMERIC, PRIOR_DEFAULT
-from lendflow.operators.features import fit_features, fitting_condition, fitting_sql, in_vocabulary, vocabulary_sql
+from lendflow.operators.features import fit_features, fitting_sql, vocabulary_sql
 from lendflow.operators.incremental import outcomes_frame, run_incremental, stage_by_batch
 from lendflow.operators.linear import LinearModel, newton_fit, train_steps
-from lendflow.operators.features import feature_array, slot_columns
 from lendflow.plans.common import archive, table, with_day_batches
 from lendflow.session import new_run_dir
 

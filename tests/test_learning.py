@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from lendflow.operators.linear import LinearModel, gradient_stats, gradient_step, newton_fit, train_batches, train_steps
+from lendflow.operators.linear import LinearModel, gradient_stats, newton_fit, train_batches, train_steps
 
 
 def _data(spark, n=400, d=4, seed=7, batches=3):

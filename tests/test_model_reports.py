@@ -1,6 +1,5 @@
 """Saved-model reports against plain-Python scoring of the archive."""
 
-import datetime as dt
 import math
 import os
 from collections import defaultdict

@@ -5,7 +5,6 @@ import hashlib
 from pyspark.sql import functions as F
 
 from lendflow.functions.scoring import exact_ratio_cents, income_ratio, md5_bucket, rule_score, rules_fired, threshold_label
-from lendflow.loans import RECORD_SCHEMA
 
 
 def _score(row):

@@ -29,6 +29,13 @@ def test_stream_trainer_equals_batch_and_restart(spark, small):
     assert sorted(r["model_id"] for r in live.values()) == list(range(1, len(live) + 1))
 
 
+@pytest.mark.parametrize("stop", [{"stop_between_writes_of": 0}, {"stop_between_writes_of": None, "stop_after_batch": 9}])
+def test_restart_at_other_points(spark, small, stop):
+    live = sorted(tuple(r) for r in streams.stream_train(spark, small).collect())
+    resumed = sorted(tuple(r) for r in streams.stream_train_resume(spark, small, **stop).collect())
+    assert live == resumed
+
+
 def test_landing_is_exactly_once_across_restarts(spark, small):
     landed = streams.message_source(spark, small, restarts=2)
     src = topic.topic(spark, small) if hasattr(topic, "topic") else None

@@ -6,7 +6,6 @@ import math
 import os
 from collections import Counter, defaultdict
 
-import numpy as np
 import pytest
 
 from lendflow.plans import archive, features, topic
