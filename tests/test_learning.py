@@ -69,3 +69,22 @@ def test_newton_reaches_the_minimum(spark, local_limit):
     for _ in range(20):
         assert objective(theta) <= objective(theta + np.random.default_rng(1).normal(scale=1e-3, size=theta.size)) + 1e-12
     assert n == len(y)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_auc_with_groups_split_across_partitions(spark, partitions):
+    from lendflow.operators.evaluation import auc_by
+
+    rng = np.random.default_rng(11)
+    rows = []
+    for g in range(3):
+        n = 400 if g == 0 else 30  # one heavy group
+        for _ in range(n):
+            rows.append((g, int(rng.integers(0, 2)), float(np.round(rng.normal(), 1))))  # rounding makes ties
+    df = spark.createDataFrame(rows, "g int, label int, margin double")
+    got = {r["g"]: r["auc"] for r in auc_by(df, ["g"], partitions=partitions).collect()}
+    for g in range(3):
+        pos = [m for gg, y, m in rows if gg == g and y == 1]
+        neg = [m for gg, y, m in rows if gg == g and y == 0]
+        want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
+        assert abs(got[g] - want) < 1e-12
