@@ -54,3 +54,30 @@ def test_scorable_is_exact(spark):
     f = FittedFeatures((("c", ("RENT", "OWN")),), (("x", 0.0, 1.0),))
     df = spark.createDataFrame([("RENT", 1.0), ("rent", 1.0), (" RENT", 1.0), ("ОWN", 1.0), ("OWN", float("nan")), (None, 1.0)], "c string, x double")
     assert [r[0] for r in df.select(scorable(f)).collect()] == [True, False, False, False, False, False]
+
+
+def test_feature_vectors_match_spark_ml_pipeline(spark, data_root):
+    import os
+
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import OneHotEncoder
+    from pyspark.ml.functions import vector_to_array
+
+    from lendflow.operators.features import fitting_sql
+    from lendflow.plans.features import feature_vectors
+    from lendflow.sources.archive import read_archive
+
+    d = os.path.join(data_root, "sf0.01")
+    cats = ["person_home_ownership", "loan_intent", "previous_loan_defaults_on_file"]
+    nums = ["person_income", "loan_amnt", "loan_int_rate", "loan_percent_income"]
+    rows = read_archive(spark, os.path.join(d, "loan_applications.parquet")).where(fitting_sql(cats, nums, "label"))
+    stages = []
+    for c in cats:
+        stages += [StringIndexer(inputCol=c, outputCol=f"{c}_i", handleInvalid="skip"), OneHotEncoder(inputCol=f"{c}_i", outputCol=f"{c}_v")]
+    for n in nums:
+        stages += [VectorAssembler(inputCols=[n], outputCol=f"{n}_a"), StandardScaler(inputCol=f"{n}_a", outputCol=f"{n}_s", withMean=True, withStd=True)]
+    stages.append(VectorAssembler(inputCols=[f"{c}_v" for c in cats] + [f"{n}_s" for n in nums], outputCol="v"))
+    ml = Pipeline(stages=stages).fit(rows).transform(rows).select("application_id", "label", vector_to_array("v").alias("f"))
+    want = sorted((r["application_id"] or "", r["label"], tuple(round(x, 9) for x in r["f"])) for r in ml.collect())
+    got = sorted((r["application_id"] or "", r["label"], tuple(round(x, 9) for x in r["features"])) for r in feature_vectors(spark, d).collect())
+    assert got == want
