@@ -12,9 +12,9 @@ from lendflow.functions.timecols import lag_seconds, utc_date, utc_day_number
 from lendflow.loans import CATEGORICAL, LABEL, NUMERIC, RECORD_FIELDS, TOPIC_COLUMNS
 from lendflow.operators.features import fit_features, finite_sql, fitting_sql, sql_string, vocabulary_sql
 from lendflow.operators.sketches import heavy_hitters
-from lendflow.operators.topic_audit import compact, drop_retries, offset_audit, replay_from_time
+from lendflow.operators.topic_audit import compact, drop_retries, offset_audit
 from lendflow.plans.common import decoded_topic, table, topic
-from lendflow.sources.topic import offset_range_filter
+from lendflow.sources.topic import TopicSource, offset_range_filter, read_from_time
 
 ALL_NULL = " AND ".join(f"`{c}` IS NULL" for c in RECORD_FIELDS)
 ANY_NULL = " OR ".join(f"`{c}` IS NULL" for c in RECORD_FIELDS)
@@ -148,7 +148,7 @@ def timestamp_replay(spark: SparkSession, data_dir: str, start: dt.datetime | No
             return t.limit(0)
         mid = (r["a"] + r["b"]) // 2
         start = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=mid)
-    return replay_from_time(t, start).select(*TOPIC_COLUMNS)
+    return read_from_time(spark, TopicSource.table(data_dir), start).select(*TOPIC_COLUMNS)
 
 
 def compacted_topic_view(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,19 @@ def read_offset_range(spark: SparkSession, src: TopicSource, ranges: dict[int, t
         r = spark.read.format("kafka").option("kafka.bootstrap.servers", src.location)
         return r.option("subscribe", src.pattern).options(**opts).load()
     return read_topic(spark, src).where(offset_range_filter(ranges))
+
+
+def read_from_time(spark: SparkSession, src: TopicSource, start) -> DataFrame:
+    """Per partition, every message from the first one created at or after ``start`` to the end.
+
+    Against Kafka this is the ``startingTimestamp`` option (the broker looks up
+    each partition's first offset at or after the time); on a captured topic
+    the start offsets are computed per partition and applied as a filter.
+    """
+    if src.kind == "kafka":
+        millis = int(start.timestamp() * 1000)
+        r = spark.read.format("kafka").option("kafka.bootstrap.servers", src.location).option("subscribe", src.pattern)
+        return r.option("startingTimestamp", str(millis)).option("endingOffsets", "latest").load()
+    from lendflow.operators.topic_audit import replay_from_time
+
+    return replay_from_time(read_topic(spark, src), start)
