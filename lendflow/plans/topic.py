@@ -34,12 +34,13 @@ def hot_key_report(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame
     """The k message keys with the most traffic, their share of the topic and partitions.
 
     Counting per key uses partial aggregation, so a key holding a large part
-    of the topic is summed on the map side; the ranking is a top-k, not a sort
-    of all keys.
+    of the topic is summed on the map side. The partitions of a key are
+    collected as a set, which is bounded by the topic's partition count, so
+    one shuffle suffices. The ranking is a top-k, not a sort of all keys.
     """
     t = topic(spark, data_dir)
     total = t.count()
-    g = t.groupBy("key").agg(F.count(F.lit(1)).alias("messages"), F.countDistinct("partition").alias("partitions"))
+    g = t.groupBy("key").agg(F.count(F.lit(1)).alias("messages"), F.size(F.collect_set("partition")).alias("partitions"))
     top = g.orderBy(F.desc("messages"), F.asc_nulls_last("key")).limit(k)
     w = Window.orderBy(F.desc("messages"), F.asc_nulls_last("key"))  # at most k rows
     return top.select(
@@ -109,7 +110,7 @@ def duplicate_message_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     t = topic(spark, data_dir)
     g = t.groupBy("key", "value").agg(
         F.count(F.lit(1)).cast("bigint").alias("copies"),
-        F.countDistinct("partition").cast("bigint").alias("partitions"),
+        F.size(F.collect_set("partition")).cast("bigint").alias("partitions"),  # bounded by the topic's partitions
         F.min("timestamp").alias("first_timestamp"),
         F.max("timestamp").alias("last_timestamp"),
         F.min("offset").alias("_lo"),
