@@ -249,3 +249,58 @@ def test_heavy_keys_bounds(spark, data_root):
             assert k not in got
     for k, a in got.items():
         assert abs(a - counts[k]) <= s * n
+
+
+def test_slot_map_rows(spark, odd):
+    d, _, snaps = odd
+    want = set()
+    for s in snaps:
+        if not (s["complete"] and s["weights"] is not None):
+            continue
+        slots = [(c["name"], lab) for c in (s["categories"] or []) for lab in (c["labels"] or [])[:-1]]
+        slots += [(n["name"], None) for n in (s["numerics"] or [])]
+        ok = len(s["weights"]) == len(slots)
+        for i, (col, cat) in enumerate(slots):
+            w = s["weights"][i] if i < len(s["weights"]) else None
+            want.add((s["query_id"], s["batch_id"], s["written_at"], i, col, cat, None if w is None else round(w, 12), ok))
+    got = {
+        (r["query_id"], r["batch_id"], r["written_at"], r["slot"], r["column_name"], r["category"],
+         None if r["weight"] is None else round(r["weight"], 12), r["width_ok"])
+        for r in models.snapshot_slot_map(spark, d).collect()
+    }
+    assert got == want
+
+
+def test_refit_per_batch_against_numpy(spark, data_root):
+    d = os.path.join(data_root, "sf0.01")
+    msgs = [r.asDict() for r in spark.read.parquet(os.path.join(d, "app_messages.parquet")).collect()]
+    for m in msgs:
+        m["rec"] = pure.decode(bytes(m["value"]) if m["value"] is not None else None)
+        m["day"] = m["timestamp"].astimezone(dt.timezone.utc).date()
+    d0 = min(m["day"] for m in msgs)
+    batches = defaultdict(list)
+    for m in msgs:
+        batches[(m["day"] - d0).days].append(m["rec"])
+    want, w, c, width, mid = {}, None, 0.0, None, 0
+    for b in sorted(batches):
+        rows = [r for r in batches[b] if all(r[x] is not None for x in CATS) and all(pure.finite(r[n]) for n in NUMS) and r["label"] in (0, 1)]
+        if not rows:
+            continue
+        cats = [{"name": x, "labels": [v for v, _ in sorted(Counter(r[x] for r in rows).items(), key=lambda kv: (-kv[1], kv[0]))]} for x in CATS]
+        vals = {n: [r[n] for r in rows] for n in NUMS}
+        nums = [{"name": n, "mean": float(np.mean(vals[n])), "std": float(np.std(vals[n], ddof=1)) if len(rows) > 1 else None} for n in NUMS]
+        x = np.array([pure.encode(r, cats, nums) for r in rows])
+        if width is not None and x.shape[1] != width:
+            break
+        y = np.array([r["label"] for r in rows], dtype=float)
+        w = np.zeros(x.shape[1]) if w is None else w
+        for _ in range(5):
+            res = 1 / (1 + np.exp(-(x @ w + c))) - y
+            w, c = w - (x.T @ res / len(y) + 1e-4 * w), c - res.mean()
+        mid += 1
+        width = x.shape[1]
+        want[b] = (mid, len(batches[b]), len(batches[b]) - len(rows), float(np.mean(((x @ w + c) > 0) == y)), width)
+    got = {r["batch_id"]: (r["model_id"], r["n_rows"], r["n_dropped"], r["accuracy"], r["width"]) for r in streams.refit_per_batch_training(spark, d).collect()}
+    assert set(got) == set(want)
+    for b in want:
+        assert got[b][:3] == want[b][:3] and got[b][4] == want[b][4] and abs(got[b][3] - want[b][3]) < 1e-12
