@@ -330,14 +330,39 @@ def rate_limited_stream_read(spark: SparkSession, data_dir: str, max_offsets: in
     return log.read().select(F.col("_epoch").alias("batch_id"), "messages", "partitions", "min_offset", "max_offset")
 
 
-def stream_dedup_first_seen(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Pass on only the first message seen for each application id; seen ids are checkpointed state."""
+def stream_dedup_first_seen(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    source: TopicSource | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Pass on only the first message seen for each application id; seen ids are checkpointed state.
+
+    A streaming aggregation per id keeps the first message and the micro-batch
+    time at which the id was first seen. Spark pre-aggregates each micro-batch
+    on the map side, so an id carrying a large share of the traffic is reduced
+    before the shuffle. Each micro-batch passes on the ids first seen in it;
+    its output replaces its own log partition, so a replay changes nothing.
+    """
     run = run_dir or new_run_dir(spark, "stream-dedup")
-    d = decode_messages(stream_topic(spark, TopicSource.table(data_dir))).where(F.col("application_id").isNotNull())
-    first = d.dropDuplicates(["application_id"]).select("application_id", "partition", "offset", "event_timestamp")
-    writer = first.writeStream.format("parquet").option("path", f"{run}/first_seen").option("checkpointLocation", f"{run}/checkpoint")
+    src = source or TopicSource.table(data_dir)
+    d = decode_messages(stream_topic(spark, src, max_files_per_trigger=max_files_per_trigger)).where(F.col("application_id").isNotNull())
+    d = d.withColumn("_batch_time", F.current_timestamp())  # the same value for a whole micro-batch
+    state = d.groupBy("application_id").agg(
+        F.min(F.struct("partition", "offset", "event_timestamp")).alias("first"),
+        F.min("_batch_time").alias("_seen"),
+        F.max("_batch_time").alias("_now"),
+    )
+    log = EpochLog(spark, f"{run}/first_seen")
+
+    def handle(batch: DataFrame, epoch_id: int) -> None:
+        new = batch.where(F.col("_seen") == F.col("_now")).select("application_id", "first.*")
+        log.write(new, epoch_id)
+
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", f"{run}/checkpoint").foreachBatch(handle)
     run_until_caught_up(writer.queryName(_name("stream_dedup")))
-    return spark.read.parquet(f"{run}/first_seen")
+    return log.read().select("application_id", "partition", "offset", "event_timestamp")
 
 
 def stream_application_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:

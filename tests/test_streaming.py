@@ -79,3 +79,22 @@ def test_upsert_and_first_seen(spark, small):
     up = {r["application_id"]: (r["partition"], r["offset"]) for r in streams.stream_application_upsert(spark, small).collect()}
     best = d.groupBy("application_id").agg(F.max(F.struct("msg_timestamp", "partition", "offset")).alias("b")).collect()
     assert up == {r["application_id"]: (r["b"]["partition"], r["b"]["offset"]) for r in best}
+
+
+def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
+    import time
+
+    from lendflow.sources.topic import TopicSource
+
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet"))
+    land = str(tmp_path / "landed")
+    for p in range(4):  # one file per topic partition, written in order so the stream reads them in order
+        t.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(land)
+        time.sleep(1.1)
+    got = streams.stream_dedup_first_seen(spark, small, source=TopicSource.files(land), max_files_per_trigger=1).collect()
+    d = decoded_topic(spark, small).where(F.col("application_id").isNotNull()).select("application_id", "partition").collect()
+    first_part = {}
+    for r in d:
+        first_part[r["application_id"]] = min(first_part.get(r["application_id"], 99), r["partition"])
+    assert sorted(r["application_id"] for r in got) == sorted(first_part)
+    assert all(r["partition"] == first_part[r["application_id"]] for r in got)
