@@ -73,11 +73,17 @@ def _trainer(spark, run, **kw) -> StreamTrainer:
     return StreamTrainer(store, f"{run}/staging", f"{run}/work", _name("stream_train"), **kw)
 
 
-def stream_train(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_train(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    source: TopicSource | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Train the default model from the topic stream, one daily batch at a time; returns the metrics table."""
     run = run_dir or new_run_dir(spark, "stream-train")
     trainer = _trainer(spark, run)
-    run_id = run_stream_trainer(spark, TopicSource.table(data_dir), run, trainer)
+    run_id = run_stream_trainer(spark, source or TopicSource.table(data_dir), run, trainer, max_files_per_trigger=max_files_per_trigger)
     return final_metrics(trainer.store, run_id)
 
 

@@ -98,3 +98,21 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
         first_part[r["application_id"]] = min(first_part.get(r["application_id"], 99), r["partition"])
     assert sorted(r["application_id"] for r in got) == sorted(first_part)
     assert all(r["partition"] == first_part[r["application_id"]] for r in got)
+
+
+def test_trainer_over_time_ordered_micro_batches(spark, small, tmp_path):
+    import time
+
+    from lendflow.sources.topic import TopicSource
+
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet"))
+    lo, hi = t.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    cuts = [lo + (hi - lo) * k // 4 for k in range(5)]
+    cuts[-1] += 1
+    land = str(tmp_path / "landed")
+    for a, b in zip(cuts, cuts[1:]):  # four files of consecutive create-time ranges, written in order
+        t.where((F.unix_micros("timestamp") >= a) & (F.unix_micros("timestamp") < b)).coalesce(1).write.mode("append").parquet(land)
+        time.sleep(1.1)
+    one = sorted(tuple(r) for r in streams.stream_train(spark, small).collect())
+    many = sorted(tuple(r) for r in streams.stream_train(spark, small, source=TopicSource.files(land), max_files_per_trigger=1).collect())
+    assert one == many
