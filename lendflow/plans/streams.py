@@ -244,14 +244,20 @@ def _update_log(spark: SparkSession, agg: DataFrame, run: str, name: str) -> Epo
     return log
 
 
-def daily_label_rate(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def daily_label_rate(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    source: TopicSource | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Running per-event-day counts of applications, labelled rows and defaults, late arrivals included.
 
     The aggregation state lives in the stream's checkpoint; each micro-batch
     logs the days it updated, and the current table is the latest row per day.
     """
     run = run_dir or new_run_dir(spark, "daily-label-rate")
-    d = decode_messages(stream_topic(spark, TopicSource.table(data_dir))).where(F.col("event_timestamp").isNotNull())
+    d = decode_messages(stream_topic(spark, source or TopicSource.table(data_dir), max_files_per_trigger=max_files_per_trigger)).where(F.col("event_timestamp").isNotNull())
     agg = d.groupBy(utc_date(F.col("event_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("label").isin(0, 1), 1).otherwise(0)).alias("labelled"),
@@ -264,7 +270,13 @@ def daily_label_rate(spark: SparkSession, data_dir: str, run_dir: str | None = N
     )
 
 
-def hourly_application_counts(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def hourly_application_counts(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    source: TopicSource | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Tumbling one-hour event-time windows: messages, exact distinct ids and requested amount.
 
     The stream keeps one state row per (window, application id) with no
@@ -272,7 +284,7 @@ def hourly_application_counts(spark: SparkSession, data_dir: str, run_dir: str |
     then the number of id rows per window.
     """
     run = run_dir or new_run_dir(spark, "hourly-counts")
-    d = decode_messages(stream_topic(spark, TopicSource.table(data_dir))).where(F.col("event_timestamp").isNotNull())
+    d = decode_messages(stream_topic(spark, source or TopicSource.table(data_dir), max_files_per_trigger=max_files_per_trigger)).where(F.col("event_timestamp").isNotNull())
     agg = d.groupBy(F.window("event_timestamp", "1 hour").alias("w"), "application_id").agg(
         F.count(F.lit(1)).alias("n"), F.sum("loan_amnt").alias("amount")
     )
@@ -371,7 +383,13 @@ def stream_dedup_first_seen(
     return log.read().select("application_id", "partition", "offset", "event_timestamp")
 
 
-def stream_application_upsert(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+def stream_application_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    source: TopicSource | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Keep the latest state of each application by merging decoded stream messages by application id.
 
     Each micro-batch reduces itself to one winner per id and logs it; the
@@ -387,7 +405,7 @@ def stream_application_upsert(spark: SparkSession, data_dir: str, run_dir: str |
         best = d.groupBy("application_id").agg(F.max(F.struct("msg_timestamp", "partition", "offset", *rest)).alias("v"))
         log.write(best.select("application_id", "v.*"), epoch_id)
 
-    writer = stream_topic(spark, TopicSource.table(data_dir)).writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(handle)
+    writer = stream_topic(spark, source or TopicSource.table(data_dir), max_files_per_trigger=max_files_per_trigger).writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(handle)
     run_until_caught_up(writer.queryName(_name("application_upsert")))
     cur = log.current(["application_id"], ["msg_timestamp", "partition", "offset"])
     return cur.select(*RECORD_FIELDS, "event_timestamp", "partition", "offset", "msg_timestamp")

@@ -116,3 +116,22 @@ def test_trainer_over_time_ordered_micro_batches(spark, small, tmp_path):
     one = sorted(tuple(r) for r in streams.stream_train(spark, small).collect())
     many = sorted(tuple(r) for r in streams.stream_train(spark, small, source=TopicSource.files(land), max_files_per_trigger=1).collect())
     assert one == many
+
+
+def test_merged_views_over_several_micro_batches(spark, small, tmp_path):
+    import time
+
+    from lendflow.sources.topic import TopicSource
+
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet"))
+    land = str(tmp_path / "landed")
+    for p in range(4):  # each file spans the whole period, so keys are updated in several micro-batches
+        t.where(F.col("partition") == p).coalesce(1).write.mode("append").parquet(land)
+        time.sleep(1.1)
+    src = TopicSource.files(land)
+    from tests.compare import canonical
+
+    for fn in (streams.daily_label_rate, streams.hourly_application_counts, streams.stream_application_upsert):
+        one = canonical(map(tuple, fn(spark, small).collect()))
+        many = canonical(map(tuple, fn(spark, small, source=src, max_files_per_trigger=1).collect()))
+        assert one == many, fn.__name__
