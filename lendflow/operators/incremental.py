@@ -44,7 +44,7 @@ def stage_by_batch(rows: DataFrame, batch_col: str, path: str) -> DataFrame:
     par = spark.sparkContext.defaultParallelism
     if rows.rdd.getNumPartitions() < par:
         rows = rows.repartition(par)
-    rows.write.mode("overwrite").partitionBy(batch_col).parquet(path)
+    rows.write.partitionBy(batch_col).parquet(path)  # ``path`` must be a new folder
     return spark.read.parquet(path)
 
 
@@ -53,7 +53,7 @@ def stage_encoded(rows: DataFrame, batch_col: str, label: str, features: FittedF
     slots = [f"s{i}" for i in range(features.width)]
     cols = [f"{e} AS {n}" for e, n in zip(slot_sql(features), slots)]
     enc = rows.selectExpr(f"CAST(`{batch_col}` AS BIGINT) AS `{batch_col}`", f"CAST(`{label}` AS INT) AS `{label}`", *cols)
-    enc.write.mode("overwrite").partitionBy(batch_col).parquet(path)
+    enc.write.partitionBy(batch_col).parquet(path)  # ``path`` must be a new folder
     spark = rows.sparkSession
     return spark.read.parquet(path), slots
 

@@ -169,7 +169,7 @@ def latest_application_state(spark: SparkSession, data_dir: str, output: str | N
     )
     out = g.select(*[F.col(f"r.{c}").alias(c) if c != "application_id" else F.col(c) for c in RECORD_FIELDS], "versions")
     path = output or f"{new_run_dir(spark, 'latest-application-state')}/table"
-    out.write.mode("overwrite").parquet(path)
+    out.write.parquet(path)  # a new table: never replaces an existing folder
     return spark.read.parquet(path)
 
 
@@ -198,5 +198,5 @@ def application_publish(spark: SparkSession, data_dir: str, output: str | None =
     a = archive(spark, data_dir)
     msgs = encode_keyed_json(a, "application_id", RECORD_FIELDS)
     path = output or f"{new_run_dir(spark, 'application-publish')}/messages"
-    msgs.write.mode("overwrite").parquet(path)
+    msgs.write.parquet(path)  # a new folder: never replaces existing messages
     return spark.read.parquet(path)

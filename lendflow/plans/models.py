@@ -354,8 +354,8 @@ def invalid_category_quarantine(spark: SparkSession, data_dir: str, query_id: st
         bad = "CASE " + " ".join(cases_v) + " END"
     tagged = a.selectExpr("*", f"{reason} AS reason", f"{bad} AS bad_value")
     path = output or f"{new_run_dir(spark, 'category-quarantine')}"
-    tagged.where("reason IS NULL").drop("reason", "bad_value").write.mode("overwrite").parquet(f"{path}/clean")
-    tagged.where("reason IS NOT NULL").write.mode("overwrite").parquet(f"{path}/quarantine")
+    tagged.where("reason IS NULL").drop("reason", "bad_value").write.parquet(f"{path}/clean")
+    tagged.where("reason IS NOT NULL").write.parquet(f"{path}/quarantine")
     return spark.read.parquet(f"{path}/quarantine")
 
 

@@ -38,4 +38,4 @@ class EpochLog:
         return best.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in order + rest])
 
     def compact(self, keys: list[str], order: list[str], target: str) -> None:
-        self.current(keys, order).write.mode("overwrite").parquet(target)
+        self.current(keys, order).write.parquet(target)  # a new folder; an existing one is refused
