@@ -132,31 +132,24 @@ def _versions(spark: SparkSession, data_dir: str, query_id: str | None) -> list[
 def _multi_model_pass(rows: DataFrame, versions: list[Snapshot], per_version_aggs, chunk: int = 32) -> list:
     """Score every version in one projection per chunk of versions and aggregate in the same pass.
 
-    Each version contributes a 'scorable' flag and a margin column computed
-    from its own vocabularies and moments, so the archive is read once per
-    chunk instead of once per version, and nothing is joined.
+    Each version contributes one margin expression, built from its own
+    vocabularies and moments over the raw columns and NULL where the version
+    cannot encode the row, so the archive is read once per chunk instead of
+    once per version, and nothing is joined.
     """
     out = []
     for start in range(0, len(versions), chunk):
         part = versions[start : start + chunk]
-        cols = []
+        exprs = ["label"]
         for j, v in enumerate(part):
             finite = " AND ".join(finite_sql(n) for n, _, _ in v.features.numerics) or "true"
             ok = f"({vocabulary_sql(v.features)} AND {finite})"
-            slots = slot_sql(v.features)
-            names = [f"_v{j}s{i}" for i in range(len(slots))]
-            cols.append((ok, slots, names, v))
-        proj_exprs = ["label"]
-        for j, (ok, slots, names, v) in enumerate(cols):
-            proj_exprs.append(f"{ok} AS _ok{j}")
-            proj_exprs += [f"CASE WHEN {ok} THEN {e} END AS {n}" for e, n in zip(slots, names)]
-        proj = rows.selectExpr(*proj_exprs)
-        proj = proj.selectExpr(
-            "label", *[f"_ok{j}" for j in range(len(cols))],
-            *[f"CASE WHEN _ok{j} THEN {margin_sql(names, v.model)} END AS _m{j}" for j, (_, _, names, v) in enumerate(cols)],
-        )
+            terms = [f"({float(v.model.intercept)!r}D)"]
+            terms += [f"({float(w)!r}D) * ({e})" for w, e in zip(v.model.weights, slot_sql(v.features)) if w != 0.0]
+            exprs.append(f"CASE WHEN {ok} THEN {' + '.join(terms)} END AS _m{j}")
+        proj = rows.selectExpr(*exprs)
         aggs = []
-        for j in range(len(cols)):
+        for j in range(len(part)):
             aggs += per_version_aggs(j)
         res = proj.selectExpr(*aggs).collect()[0]
         out.append((part, res))
