@@ -106,7 +106,8 @@ class StreamTrainer:
         self._resolve_run_id()
         par = self.spark.sparkContext.defaultParallelism
         if batch.rdd.getNumPartitions() < par:
-            batch = batch.repartition(par)  # a micro-batch from one small file: use every core
+            # a small micro-batch: spread it over the cores by broker day, so each day is written by one task
+            batch = batch.repartition(par, utc_day_number(F.col("timestamp")))
         decoded = decode_messages(batch).select(*STAGED_COLUMNS)
         staged = decoded.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).withColumn(
             "day", utc_day_number(F.col("msg_timestamp"))
