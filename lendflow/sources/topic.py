@@ -127,9 +127,12 @@ def offset_range_filter(ranges: dict[int, tuple] | None) -> Column:
 def read_offset_range(spark: SparkSession, src: TopicSource, ranges: dict[int, tuple] | None) -> DataFrame:
     """A bounded slice of the topic between start (inclusive) and end (exclusive) offsets."""
     if src.kind == "kafka" and ranges is not None:
+        import json
+
         opts = kafka_offset_options(ranges, src.pattern)
+        assign = json.dumps({src.pattern: sorted(int(p) for p in ranges)})  # only the named partitions
         r = spark.read.format("kafka").option("kafka.bootstrap.servers", src.location)
-        return r.option("subscribe", src.pattern).options(**opts).load()
+        return r.option("assign", assign).options(**opts).load()
     return read_topic(spark, src).where(offset_range_filter(ranges))
 
 

@@ -86,3 +86,13 @@ def test_heavy_hitter_bounds(topic_df, topic_rows):
             assert k not in got
         if k in got:
             assert abs(got[k] - c) <= s * n
+
+
+def test_kafka_offset_options_name_only_given_partitions():
+    import json
+
+    from lendflow.sources.topic import kafka_offset_options
+
+    opts = kafka_offset_options({0: ("earliest", 120), 3: (50, "latest")}, "apps")
+    assert json.loads(opts["startingOffsets"]) == {"apps": {"0": -2, "3": 50}}
+    assert json.loads(opts["endingOffsets"]) == {"apps": {"0": 120, "3": -1}}
