@@ -135,3 +135,28 @@ def test_merged_views_over_several_micro_batches(spark, small, tmp_path):
         one = canonical(map(tuple, fn(spark, small).collect()))
         many = canonical(map(tuple, fn(spark, small, source=src, max_files_per_trigger=1).collect()))
         assert one == many, fn.__name__
+
+
+def test_rate_limited_read_covers_topic_in_bounded_batches(spark, small):
+    out = streams.rate_limited_stream_read(spark, small, max_offsets=150).collect()
+    n = spark.read.parquet(os.path.join(small, "app_messages.parquet")).count()
+    assert sum(r["messages"] for r in out) == n
+    assert len(out) >= n // 150 and all(r["messages"] <= 150 for r in out)
+
+
+def test_watermarked_windows_are_final_counts(spark, small):
+    got = streams.watermarked_window_counts(spark, small, delay="1 hour").collect()
+    d = decoded_topic(spark, small).where(F.col("event_timestamp").isNotNull())
+    want = {r[0]: r[1] for r in d.groupBy(F.window("event_timestamp", "1 hour").start).count().collect()}
+    latest = d.agg(F.max("event_timestamp")).first()[0]
+    assert got
+    for r in got:
+        assert r["messages"] == want[r["window_start"]]
+        assert r["window_end"].timestamp() <= latest.timestamp() - 3600
+
+
+def test_processing_time_trainer_takes_the_backlog_at_once(spark, small):
+    out = streams.processing_time_stream_train(spark, small).collect()
+    n = spark.read.parquet(os.path.join(small, "app_messages.parquet")).count()
+    assert len(out) == 1 and out[0]["model_id"] == 1 and out[0]["n_rows"] == n
+    assert 0.5 < out[0]["accuracy"] <= 1.0
