@@ -12,6 +12,10 @@ categories are numbered from 0 by descending count (ties by code point order),
 each categorical becomes k - 1 indicator slots (the last category encodes as
 all zeros), and each numeric becomes (x - mean) / std, 0.0 when std is 0 or
 NULL. Slots are concatenated in column order.
+
+Conditions and encodings come in two forms: Column expressions, for
+composing with other DataFrame code, and SQL text (``*_sql``), which builds a
+plan in one call however many slots or versions there are.
 """
 
 from __future__ import annotations
