@@ -7,11 +7,20 @@ import time
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+def _caught_up(progress: dict) -> bool:
+    """Every source's processed end offset equals the latest offset it reported."""
+    sources = progress.get("sources") or []
+    return bool(sources) and all(
+        src.get("latestOffset") is not None and src.get("endOffset") == src.get("latestOffset") for src in sources
+    )
+
+
 def _wait_caught_up(q: StreamingQuery, poll_seconds: float = 0.2) -> None:
-    """Block until the query has committed a batch and reports no pending input."""
+    """Block until the last committed batch reached every source's latest offset."""
     while q.isActive:
+        lp = q.lastProgress
         st = q.status
-        if q.lastProgress is not None and not st["isDataAvailable"] and not st["isTriggerActive"]:
+        if lp is not None and not st["isTriggerActive"] and (_caught_up(lp) or not st["isDataAvailable"]):
             return
         time.sleep(poll_seconds)
 

@@ -289,6 +289,9 @@ class EpochTrainer:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         run_id = next(str(q.id) for q in self.spark.streams.active if q.name == self.query_name)
+        par = self.spark.sparkContext.defaultParallelism
+        if batch.rdd.getNumPartitions() < par:
+            batch = batch.repartition(par)  # a small micro-batch: decode it on every core
         rows = decode_messages(batch).select(*RECORD_FIELDS).persist()
         try:
             fit_rows = fitting_condition(CATEGORICAL, NUMERIC, LABEL)
