@@ -9,7 +9,7 @@ from lendflow.functions.decode import encode_keyed_json
 from lendflow.functions.scoring import exact_ratio_cents, noise_percentile, rule_score, rules_fired, scorecard_rules
 from lendflow.loans import CATEGORICAL, NUMERIC, RECORD_FIELDS, SENDER_RANGES
 from lendflow.operators.features import finite_sql, sql_string
-from lendflow.plans.common import archive, with_day_batches
+from lendflow.plans.common import archive
 from lendflow.session import new_run_dir
 
 LABELLED = "coalesce(label IN (0, 1), false)"
@@ -130,16 +130,26 @@ def score_band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_baseline_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per daily batch of event time: accuracy of the score threshold alone and of the majority label."""
-    a = with_day_batches(archive(spark, data_dir), "event_timestamp").where(F.col("batch_id").isNotNull()).where(LABELLED)
-    a = a.select("batch_id", "label", F.when(rule_score() > 60, 1).otherwise(0).alias("rp"))
-    g = a.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum(F.when(F.col("rp") == F.col("label"), 1).otherwise(0)).alias("right"),
-        F.sum("label").alias("pos"),
+    """Per daily batch of event time: accuracy of the score threshold alone and of the majority label.
+
+    One pass: rows with an event time are grouped by absolute UTC day (days
+    without labelled rows included, since the first of all days numbers the
+    batches), then renumbered on the small per-day table.
+    """
+    from lendflow.functions.timecols import utc_day_number
+
+    a = archive(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    considered = F.coalesce(F.col("label").isin(0, 1), F.lit(False))
+    rp = F.when(rule_score() > 60, 1).otherwise(0)
+    g = a.groupBy(utc_day_number(F.col("event_timestamp")).alias("day")).agg(
+        F.sum(F.when(considered, 1).otherwise(0)).alias("rows"),
+        F.sum(F.when(considered & (rp == F.col("label")), 1).otherwise(0)).alias("right"),
+        F.sum(F.when(considered, F.col("label")).otherwise(0)).alias("pos"),
     )
-    return g.select(
-        F.col("batch_id").cast("bigint"),
+    # one row per day: the first day is a window minimum over this small table
+    g = g.withColumn("batch_id", (F.col("day") - F.min("day").over(Window.partitionBy())).cast("bigint"))
+    return g.where("rows > 0").select(
+        "batch_id",
         F.col("rows").cast("bigint"),
         (F.col("right") / F.col("rows")).alias("rule_accuracy"),
         (F.greatest(F.col("pos"), F.col("rows") - F.col("pos")) / F.col("rows")).alias("majority_accuracy"),

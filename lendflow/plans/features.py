@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.timecols import utc_day_number
@@ -63,12 +63,21 @@ def customer_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_shift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per daily topic batch, each categorical's refitted vocabulary and whether it matches the first batch's."""
-    dec = decoded_topic(spark, data_dir)
-    day = utc_day_number(F.col("msg_timestamp"))
-    d0 = dec.agg(F.min(day).alias("d")).collect()[0]["d"]
-    rows = dec.withColumn("batch_id", day - F.lit(d0 if d0 is not None else 0)).where(fitting_sql(CATEGORICAL, NUMERIC, LABEL))
-    ranked = index_counts(category_counts(rows, CATEGORICAL, ["batch_id"]), ["batch_id"])
+    """Per daily topic batch, each categorical's refitted vocabulary and whether it matches the first batch's.
+
+    One pass over the topic: each message is unpivoted into a day marker plus
+    one (column, value) pair per categorical when it is a fitting row, and a
+    single grouped count gives both the days present and the vocabularies.
+    Days are renumbered from the first day on that small aggregated table.
+    """
+    dec = decoded_topic(spark, data_dir).withColumn("day", utc_day_number(F.col("msg_timestamp")))
+    fit = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
+    pairs = ", ".join(f"{sql_string(c)}, CASE WHEN {fit} THEN CAST(`{c}` AS STRING) END" for c in CATEGORICAL)
+    stacked = dec.selectExpr("day", f"stack({len(CATEGORICAL) + 1}, '', '', {pairs}) AS (column_name, value)")
+    counts = stacked.where("value IS NOT NULL").groupBy("day", "column_name", "value").agg(F.expr("count(1) AS rows"))
+    # at most (days x distinct values) rows: the first day is a window minimum over this small table
+    counts = counts.withColumn("batch_id", (F.col("day") - F.min("day").over(Window.partitionBy())).cast("bigint"))
+    ranked = index_counts(counts.where("column_name != ''"), ["batch_id"])
     vocab = ranked.groupBy("batch_id", "column_name").agg(
         F.expr("transform(array_sort(collect_list(struct(idx, value))), x -> x.value) AS vocabulary")
     )
@@ -76,7 +85,7 @@ def vocabulary_shift_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     first = vocab.groupBy("column_name").agg(F.min_by("vocabulary", "batch_id").alias("first_vocabulary"))
     out = vocab.join(first, "column_name", "left")
     return out.select(
-        F.col("batch_id").cast("bigint"),
+        "batch_id",
         "column_name",
         "vocabulary",
         "width",
