@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.decode import decode_messages
-from lendflow.functions.timecols import utc_day_number
 from lendflow.session import table_path
 from lendflow.sources.archive import read_archive, with_event_time
 from lendflow.sources.store import Snapshot, candidate_writes, restore_points
@@ -32,18 +31,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def with_day_batches(df: DataFrame, ts_col: str, batch_col: str = "batch_id") -> DataFrame:
-    """Number UTC days of ``ts_col`` from 0 at the earliest day present; NULL times get no batch.
-
-    The earliest day is a single global minimum, computed as one aggregate.
-    """
-    day = utc_day_number(F.col(ts_col))
-    origin = df.agg(F.min(day).alias("d0")).collect()[0]["d0"]
-    if origin is None:
-        return df.withColumn(batch_col, F.lit(None).cast("bigint"))
-    return df.withColumn(batch_col, (day - F.lit(int(origin))).cast("bigint"))
-
-
 def default_run(snapshots: DataFrame) -> str | None:
     """The run whose model is used when none is named: the one with the most model versions.
 

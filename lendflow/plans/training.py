@@ -10,7 +10,8 @@ from lendflow.loans import CATEGORICAL, HOME_OWNERSHIP, LABEL, LOAN_INTENT, NUME
 from lendflow.operators.features import fit_features, fitting_sql, vocabulary_sql
 from lendflow.operators.incremental import outcomes_frame, run_incremental, stage_by_batch
 from lendflow.operators.linear import LinearModel, newton_fit, train_steps
-from lendflow.plans.common import archive, table, with_day_batches
+from lendflow.functions.timecols import utc_day_number
+from lendflow.plans.common import archive, table
 from lendflow.session import new_run_dir
 
 
@@ -69,15 +70,28 @@ def synthetic_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str) -> list:
-    """Stage rows by batch, fit features on batch 0 and freeze them, then train batch by batch."""
+def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str, renumber: bool = False) -> list:
+    """Stage rows by batch, fit features on batch 0 and freeze them, then train batch by batch.
+
+    With ``renumber`` the batch column holds absolute UTC day numbers; batches
+    are then numbered from the first staged day, so the source is read once,
+    by the staging write.
+    """
     work = new_run_dir(spark, name)
     cols = ["batch_id", LABEL, *CATEGORICAL, *NUMERIC]
     staged = stage_by_batch(rows.select(*cols), "batch_id", f"{work}/rows")
+    first = 0
+    if renumber:
+        first = staged.agg(F.min("batch_id")).first()[0]  # partition values only: no data columns are read
+        if first is None:
+            return []
     fit_rows = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
-    features = fit_features(staged.where(f"batch_id = 0 AND {fit_rows}"), CATEGORICAL, NUMERIC)
+    features = fit_features(staged.where(f"batch_id = {int(first)} AND {fit_rows}"), CATEGORICAL, NUMERIC)
     usable = F.expr(f"{fit_rows} AND {vocabulary_sql(features)}")
-    return run_incremental(staged, "batch_id", LABEL, features, usable, f"{work}/encoded", staged=True)
+    outs = run_incremental(staged, "batch_id", LABEL, features, usable, f"{work}/encoded", staged=True)
+    for o in outs:
+        o.batch_id -= int(first)
+    return outs
 
 
 def orders_yearly_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +107,9 @@ def orders_yearly_training(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_backfill_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the record archive in daily batches of event time, reporting per-batch accuracy."""
-    rows = with_day_batches(archive(spark, data_dir), "event_timestamp").where(F.col("batch_id").isNotNull())
-    outs = _frozen_backfill(spark, rows, "archive-backfill")
+    a = archive(spark, data_dir)
+    rows = a.where(F.col("event_timestamp").isNotNull()).withColumn("batch_id", utc_day_number(F.col("event_timestamp")))
+    outs = _frozen_backfill(spark, rows, "archive-backfill", renumber=True)
     return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "n_dropped", "accuracy")
 
 
@@ -134,8 +149,8 @@ def prequential_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-then-train over the topic's daily batches: accuracy before and after each update."""
     from lendflow.plans.common import decoded_topic
 
-    d = with_day_batches(decoded_topic(spark, data_dir), "msg_timestamp")
-    outs = _frozen_backfill(spark, d, "prequential")
+    d = decoded_topic(spark, data_dir).withColumn("batch_id", utc_day_number(F.col("msg_timestamp")))
+    outs = _frozen_backfill(spark, d, "prequential", renumber=True)
     return outcomes_frame(spark, outs).select(
         "batch_id", "model_id", "rows", "accuracy_before", F.col("accuracy").alias("accuracy_after")
     )
@@ -150,14 +165,20 @@ def snapshot_warm_start_training(spark: SparkSession, data_dir: str, query_id: s
     snap = restore_snapshot(spark, data_dir, query_id)
     if snap is None:
         return spark.createDataFrame([], schema)
-    rows = with_day_batches(archive(spark, data_dir), "event_timestamp").where(F.col("batch_id").isNotNull())
+    a = archive(spark, data_dir)
+    rows = a.where(F.col("event_timestamp").isNotNull()).withColumn("batch_id", utc_day_number(F.col("event_timestamp")))
     finite = " AND ".join(finite_sql(n) for n, _, _ in snap.features.numerics) or "true"
     usable = F.expr(f"{vocabulary_sql(snap.features)} AND {finite} AND coalesce(label IN (0, 1), false)")
     work = new_run_dir(spark, "warm-start")
     cols = ["batch_id", LABEL, *[n for n, _ in snap.features.categories], *[n for n, _, _ in snap.features.numerics]]
     staged = stage_by_batch(rows.select(*cols), "batch_id", f"{work}/rows")
+    first = staged.agg(F.min("batch_id")).first()[0]  # partition values only
+    if first is None:
+        return spark.createDataFrame([], schema)
     outs = run_incremental(
         staged, "batch_id", LABEL, snap.features, usable, f"{work}/encoded", model=snap.model,
         first_model_id=snap.model_id + 1, staged=True,
     )
+    for o in outs:
+        o.batch_id -= int(first)
     return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "n_dropped", "accuracy", "weights", "intercept")
