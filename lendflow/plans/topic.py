@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendflow.functions.decode import decode_json, is_json_object, json_object_map
-from lendflow.functions.timecols import lag_seconds, utc_date, utc_day_number
-from lendflow.loans import CATEGORICAL, LABEL, NUMERIC, RECORD_FIELDS, TOPIC_COLUMNS
-from lendflow.operators.features import fit_features, finite_sql, fitting_sql, sql_string, vocabulary_sql
+from lendflow.functions.timecols import lag_seconds, utc_date
+from lendflow.loans import CATEGORICAL, NUMERIC, RECORD_FIELDS, TOPIC_COLUMNS
+from lendflow.operators.features import finite_sql, sql_string
 from lendflow.operators.sketches import heavy_hitters
 from lendflow.operators.topic_audit import compact, drop_retries, offset_audit
 from lendflow.plans.common import decoded_topic, table, topic
@@ -162,33 +162,51 @@ def dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_retries(topic(spark, data_dir))
 
 
-def _day_batches(decoded: DataFrame) -> DataFrame:
-    day = utc_day_number(F.col("msg_timestamp"))
-    d0 = decoded.agg(F.min(day).alias("d")).collect()[0]["d"]
-    return decoded.withColumn("batch_id", (day - F.lit(d0 if d0 is not None else 0)).cast("bigint"))
-
-
 def daily_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages of each daily batch and how many each validation step removes."""
-    d = _day_batches(decoded_topic(spark, data_dir))
-    fit = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
-    features = fit_features(d.where(f"batch_id = 0 AND {fit}"), CATEGORICAL, NUMERIC)
-    cats_ok = vocabulary_sql(features)
+    """Messages of each daily batch and how many each validation step removes.
+
+    One pass over the topic: messages are counted per (day, decodable, the
+    three category values, numerics-and-label valid). That table is bounded by
+    the distinct category combinations per day, far below the message count;
+    the first day, the batch-0 vocabularies and the classification are all
+    computed from it.
+    """
+    d = decoded_topic(spark, data_dir)
     nums_ok = " AND ".join(finite_sql(c) for c in NUMERIC) + " AND coalesce(label IN (0, 1), false)"
-    cls = (
-        f"CASE WHEN {ALL_NULL} THEN 0 WHEN NOT ({cats_ok}) THEN 1 WHEN NOT ({nums_ok}) THEN 2 ELSE 3 END"
-    )
-    g = d.selectExpr("batch_id", f"{cls} AS c").groupBy("batch_id").agg(
-        *[F.sum(F.when(F.col("c") == i, 1).otherwise(0)).alias(n) for i, n in enumerate(["undecodable", "unknown_category", "bad_numeric_or_label", "usable"])],
-        F.count(F.lit(1)).alias("messages"),
-    )
-    last = g.agg(F.max("batch_id").alias("m")).collect()[0]["m"]
-    if last is None:
-        return spark.createDataFrame([], "batch_id bigint, messages bigint, undecodable bigint, unknown_category bigint, bad_numeric_or_label bigint, usable bigint")
-    days = spark.range(0, int(last) + 1).withColumnRenamed("id", "batch_id")
-    j = days.join(g, "batch_id", "left")
+    g = d.selectExpr(
+        "CAST(floor(unix_micros(msg_timestamp) / 86400000000) AS BIGINT) AS day",
+        f"({ALL_NULL}) AS undecodable",
+        *[f"`{c}`" for c in CATEGORICAL],
+        f"({nums_ok}) AS nums_ok",
+    ).groupBy("day", "undecodable", *CATEGORICAL, "nums_ok").agg(F.count(F.lit(1)).alias("n"))
+    g = g.persist()
+    try:
+        d0 = g.agg(F.min("day")).first()[0]
+        schema = "batch_id bigint, messages bigint, undecodable bigint, unknown_category bigint, bad_numeric_or_label bigint, usable bigint"
+        if d0 is None:
+            return spark.createDataFrame([], schema)
+        fit = " AND ".join(f"`{c}` IS NOT NULL" for c in CATEGORICAL) + " AND nums_ok"
+        first = g.where(f"day = {int(d0)} AND {fit}")
+        vocab = {}
+        for c in CATEGORICAL:
+            counts = first.groupBy(c).agg(F.sum("n").alias("rows")).collect()
+            vocab[c] = [r[c] for r in sorted(counts, key=lambda r: (-r["rows"], r[c]))]
+        cats_ok = " AND ".join(
+            f"coalesce(`{c}` IN ({', '.join(sql_string(v) for v in vocab[c])}), false)" if vocab[c] else "false" for c in CATEGORICAL
+        )
+        cls = f"CASE WHEN undecodable THEN 0 WHEN NOT ({cats_ok}) THEN 1 WHEN NOT nums_ok THEN 2 ELSE 3 END"
+        per_day = g.selectExpr(f"day - {int(d0)} AS batch_id", f"{cls} AS c", "n").groupBy("batch_id").agg(
+            *[F.sum(F.when(F.col("c") == i, F.col("n")).otherwise(0)).alias(k) for i, k in enumerate(["undecodable", "unknown_category", "bad_numeric_or_label", "usable"])],
+            F.sum("n").alias("messages"),
+        )
+        rows = per_day.collect()  # one row per day
+    finally:
+        g.unpersist()
+    last = max(r["batch_id"] for r in rows)
+    by_id = {r["batch_id"]: r for r in rows}
     cols = ["messages", "undecodable", "unknown_category", "bad_numeric_or_label", "usable"]
-    return j.select("batch_id", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in cols])
+    data = [(b, *[int(by_id[b][c]) if b in by_id else 0 for c in cols]) for b in range(int(last) + 1)]
+    return spark.createDataFrame(data, schema)
 
 
 def approx_distinct_applications_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
