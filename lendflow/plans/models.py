@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from lendflow.functions.timecols import utc_date
 from lendflow.loans import RECORD_FIELDS
@@ -347,8 +348,13 @@ def invalid_category_quarantine(spark: SparkSession, data_dir: str, query_id: st
         bad = "CASE " + " ".join(cases_v) + " END"
     tagged = a.selectExpr("*", f"{reason} AS reason", f"{bad} AS bad_value")
     path = output or f"{new_run_dir(spark, 'category-quarantine')}"
-    tagged.where("reason IS NULL").drop("reason", "bad_value").write.parquet(f"{path}/clean")
-    tagged.where("reason IS NOT NULL").write.parquet(f"{path}/quarantine")
+    # both tables come from one read of the archive: the tagged rows are kept (spilling to disk) for the two writes
+    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tagged.where("reason IS NULL").drop("reason", "bad_value").write.parquet(f"{path}/clean")
+        tagged.where("reason IS NOT NULL").write.parquet(f"{path}/quarantine")
+    finally:
+        tagged.unpersist()
     return spark.read.parquet(f"{path}/quarantine")
 
 
