@@ -7,7 +7,8 @@ day is trained once the stream has moved past its end by the allowed
 lateness (sender clocks lag by minutes), and at the end of the input every
 remaining day is trained.
 
-State lives in the model store, not in the Python process:
+Messages created before the run's first day (day numbers below 0) are not
+trained. State lives in the model store, not in the Python process:
 
 * every trained day writes its metrics record first and its snapshot last;
 * on restart the trainer restores the latest complete snapshot of its own run
@@ -88,6 +89,8 @@ class StreamTrainer:
         self.stop_between_writes_of = stop_between_writes_of
         self.run_id: str | None = None
         self._origin: int | None = None
+        self._latest: int | None = None  # latest broker create time seen, microseconds
+        self._first_day_seen: int | None = None
 
     # -- streaming entry points ------------------------------------------
     def bind(self, run_id: str) -> None:
@@ -118,6 +121,12 @@ class StreamTrainer:
             .partitionBy("epoch", "day")
             .parquet(self.staging_path)
         )
+        # bounds of this micro-batch only: its own epoch partition, not the whole staging history
+        part = self.spark.read.parquet(self.staging_path).where(F.col("epoch") == F.lit(int(epoch_id)))
+        b = part.agg(F.min("day").alias("d0"), F.max(F.unix_micros("msg_timestamp")).alias("t1")).first()
+        if b["t1"] is not None:
+            self._latest = max(self._latest or b["t1"], b["t1"])
+            self._first_day_seen = b["d0"] if self._first_day_seen is None else min(self._first_day_seen, b["d0"])
         self.advance(final=False)
 
     def finish(self) -> None:
@@ -143,16 +152,20 @@ class StreamTrainer:
         if staged is None:
             return
         origin = self._origin if self._origin is not None else self.store.origin(run_id)
-        stats = staged.agg(F.min("day").alias("d0"), F.max(F.unix_micros("msg_timestamp")).alias("t1")).collect()[0]
-        if stats["d0"] is None:
-            return
         if origin is None:
-            origin = int(stats["d0"])
+            first = self._first_day_seen
+            if first is None:  # finishing after a restart with nothing new: read the staged days once
+                first = staged.agg(F.min("day")).first()[0]
+            if first is None:
+                return
+            origin = int(first)
             self.store.write_origin(run_id, origin)
         self._origin = origin
         rows = staged.withColumn("batch_id", F.col("day") - F.lit(origin))
         if not final:
-            closed_through = (int(stats["t1"]) - self.lateness_micros) // MICROS_PER_DAY - 1 - origin
+            if self._latest is None:
+                return
+            closed_through = (int(self._latest) - self.lateness_micros) // MICROS_PER_DAY - 1 - origin
             rows = rows.where(F.col("batch_id") <= F.lit(closed_through))
         restored = self.store.restore(run_id)
         start_after = restored.batch_id if restored is not None else -1
