@@ -257,13 +257,14 @@ def daily_label_rate(
     logs the days it updated, and the current table is the latest row per day.
     """
     run = run_dir or new_run_dir(spark, "daily-label-rate")
-    d = decode_messages(stream_topic(spark, source or TopicSource.table(data_dir), max_files_per_trigger=max_files_per_trigger)).where(F.col("event_timestamp").isNotNull())
+    # no filter before the aggregation: messages without event time form a NULL day, dropped when read
+    d = decode_messages(stream_topic(spark, source or TopicSource.table(data_dir), max_files_per_trigger=max_files_per_trigger))
     agg = d.groupBy(utc_date(F.col("event_timestamp")).alias("day")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.sum(F.when(F.col("label").isin(0, 1), 1).otherwise(0)).alias("labelled"),
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("defaults"),
     )
-    cur = _update_log(spark, agg, run, "daily_label_rate").current(["day"], [])
+    cur = _update_log(spark, agg, run, "daily_label_rate").current(["day"], []).where(F.col("day").isNotNull())
     return cur.select(
         "day", F.col("messages").cast("bigint"), F.col("labelled").cast("bigint"), F.col("defaults").cast("bigint"),
         F.when(F.col("labelled") > 0, F.col("defaults") / F.col("labelled")).alias("default_rate"),
