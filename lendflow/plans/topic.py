@@ -211,11 +211,13 @@ def daily_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_applications_per_day(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
     """Exact messages and HyperLogLog++ distinct application ids per UTC event day."""
-    d = decoded_topic(spark, data_dir).where(F.col("application_id").isNotNull() & F.col("event_timestamp").isNotNull())
-    return d.groupBy(utc_date(F.col("event_timestamp")).alias("day")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("messages"),
+    # aggregate first and drop empty or NULL days afterwards, so no filter repeats the decoding
+    d = decoded_topic(spark, data_dir)
+    g = d.groupBy(utc_date(F.col("event_timestamp")).alias("day")).agg(
+        F.count("application_id").cast("bigint").alias("messages"),
         F.approx_count_distinct("application_id", rsd).cast("bigint").alias("approx_distinct_ids"),
     )
+    return g.where(F.col("day").isNotNull() & (F.col("messages") > 0))
 
 
 def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.001) -> DataFrame:
