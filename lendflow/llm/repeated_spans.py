@@ -21,8 +21,8 @@ from lendflow.session import stored
 
 MATCH, GRAM = 200, 40
 _SPAN = MATCH - GRAM + 1
-#: Pieces that are sorted together, about.
-COLLECTION = 3000
+#: Pieces that are sorted together, about, and pieces of one task.
+COLLECTION, TASK_PIECES = 400, 4000
 #: Different pieces of one hash; where there are more, their windows are counted one by one, by hash, all over the cluster.
 SORTED_TOGETHER = 20_000
 
@@ -93,54 +93,68 @@ def _cut_pieces(texts: pa.Array, ranges: pa.Array) -> pa.Array:
 _find_pieces, _cut_pieces = _find_pieces.asNondeterministic(), _cut_pieces.asNondeterministic()
 
 
+def _widened(values: np.ndarray, old: np.ndarray) -> np.ndarray:
+    """`values` in the marked places of a longer array; the other places are still to be filled."""
+    wide = np.empty(len(old), values.dtype)
+    wide[old] = values
+    return wide
+
+
 def repeated_windows(data: np.ndarray, starts: np.ndarray, times: np.ndarray, match: int = MATCH) -> np.ndarray:
     """Marks each byte of the strings data[starts[i]:starts[i + 1]] where a string of `match` bytes begins that occurs
-    more than once; string i counts times[i] times. `match` is below 255."""
+    more than once; string i counts times[i] times. `match` is below 255, and there are fewer than 2^24 bytes and strings."""
     if not len(data):
         return np.zeros(0, bool)
     size = np.diff(starts)
     count = len(size)
-    symbols = np.where(size > 0, data[np.maximum(starts[1:] - 1, 0)].astype(np.int16) + 1, 0).astype(np.uint8)  # 0 ends a string
-    place = np.arange(count)  # of each string's longest suffix so far
-    before = symbols  # the transform: what stands before each suffix, in the suffixes' order
+    low = np.uint32((1 << 24) - 1)
+    active = np.flatnonzero(size)
+    suffix = starts[1:].astype(np.int32)  # where each suffix begins, in the suffixes' order; the empty ones come first
     common = np.zeros(count + 1, np.uint8)  # the prefix that each suffix shares with the one before it, up to 255
-    suffix = starts[1:].copy()  # where each suffix begins
-    active = np.arange(count)
-    for length in range(1, int(size.max(initial=0)) + 1):
-        keep = size[active] >= length
-        active, at = active[keep], place[active[keep]]
-        order = np.argsort(before, kind="stable")
-        rank = np.empty(len(order), np.int64)
-        rank[order] = np.arange(len(order))
-        ended = int(np.count_nonzero(before == 0))
-        own = rank[at]
+    # The transform: the symbol before each suffix and the suffix's place, in order. A suffix's successor, the one that
+    # is longer by this symbol, has the same order among all successors.
+    keys = data[suffix[active] - 1].astype(np.uint32) << 24 | active.astype(np.uint32)
+    order = np.argsort(keys)
+    before, own = keys[order], np.empty(len(active), np.int64)
+    own[order] = np.arange(len(active))
+    at = active
+    while len(active):
+        order = np.argsort(at)
+        active, at, own = active[order], at[order], own[order]
 
         # What a new suffix shares with its neighbours is one more than what lies between their tails.
-        left = order[np.maximum(own - 1, 0)]
-        right = order[np.minimum(own + 1, len(order) - 1)]
-        has_left = (own > ended) & (before[left] == before[at])
-        has_right = (own + 1 < len(order)) & (before[right] == before[at])
-        low = np.where(has_left, left, at - 1) + 1
-        high = np.where(has_right, right, at) + 1
-        bounds = np.stack([low, np.where(has_left, at + 1, low), np.where(has_right, at + 1, 0), np.where(has_right, high, 0)], 1).reshape(-1)
-        shared = np.minimum.reduceat(common, np.minimum(bounds, len(common) - 1))
+        left, right = before[np.maximum(own - 1, 0)], before[np.minimum(own + 1, len(before) - 1)]
+        has_left = (own > 0) & (left >> 24 == before[own] >> 24)
+        has_right = (own + 1 < len(before)) & (right >> 24 == before[own] >> 24)
+        tail = at + 1
+        first, last = np.where(has_left, (left & low).astype(np.int64) + 1, tail), np.where(has_right, (right & low).astype(np.int64) + 1, tail)
+        bounds = np.stack([first, tail, tail, last], 1).reshape(-1)
+        shared = np.minimum.reduceat(common, np.minimum(bounds, len(common) - 1))  # in order of place, so the gaps between cost one pass
         with_left = np.where(has_left, np.minimum(shared[0::4], 254) + 1, 0)
         with_right = np.where(has_right, np.minimum(shared[2::4], 254) + 1, 0)
 
-        new = count + own - ended
-        total = len(before) + len(active)
-        old = np.ones(total, bool)
+        new = count + own
+        old = np.ones(len(suffix) + len(active), bool)
         old[new] = False
         fresh = suffix[at] - 1
-        previous = fresh - 1
-        symbol = np.where(size[active] > length, data[np.maximum(previous, 0)].astype(np.int16) + 1, 0).astype(np.uint8)
-        grown = [np.empty(total, np.uint8), np.zeros(total + 1, np.uint8), np.empty(total, suffix.dtype)]
-        for target, source, value in zip(grown, (before, common[:-1], suffix), (symbol, with_left, fresh), strict=True):
-            target[:total][old] = source
-        grown[1][new[has_right] + 1] = with_right[has_right]
-        grown[0][new], grown[1][new], grown[2][new] = symbol, with_left, fresh
-        before, common, suffix = grown
-        place[active] = new
+        moved = np.flatnonzero(old).astype(np.uint32)
+        suffix, common = _widened(suffix, old), np.append(_widened(common[:-1], old), np.uint8(0))
+        common[new[has_right] + 1] = with_right[has_right]
+        suffix[new], common[new] = fresh, with_left
+
+        places = before & low
+        before -= places
+        before += moved[places]
+        more = fresh > starts[active]
+        active, at = active[more], new[more]
+        keys = data[fresh[more] - 1].astype(np.uint32) << 24 | at.astype(np.uint32)
+        order = np.argsort(keys)
+        active, at, keys = active[order], at[order], keys[order]
+        own = np.searchsorted(before, keys) + np.arange(len(keys))
+        old = np.ones(len(before) + len(keys), bool)
+        old[own] = False
+        before = _widened(before, old)
+        before[own] = keys
 
     string = np.searchsorted(starts, suffix, "right") - 1
     string = np.minimum(string, count - 1)
@@ -153,15 +167,25 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, times: np.ndarray, ma
 
 
 def _sort_collection(rows: pa.Table) -> pa.Table:
-    (block,) = text_blocks(rows["content"], most=1 << 62)
-    marks = repeated_windows(block.data, block.starts, rows["times"].to_numpy())
-    edge = np.zeros(len(marks) + 1, np.int8)
-    edge[:-1] += marks
-    edge[1:] -= marks
-    begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)  # a piece's last bytes begin no window, so runs end within it
-    row = np.searchsorted(block.starts, begin, "right") - 1
-    base = block.starts[row]
-    return pa.table({"key": rows["key"].take(row), "digest": rows["digest"].take(row), "from": pa.array(begin - base, pa.int32()), "to": pa.array(end - base, pa.int32())})
+    """Repeated windows of pieces (key, digest, times, content), as ranges from, to in each piece. Pieces with different
+    keys have no window in common, so they are sorted some keys at a time."""
+    rows = rows.sort_by("key").combine_chunks()
+    keys = rows["key"].to_numpy()
+    heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    cuts = np.append(heads[np.append(True, heads[1:] // COLLECTION != heads[:-1] // COLLECTION)], len(keys))
+    made = []
+    for a, b in zip(cuts[:-1], cuts[1:], strict=True):
+        part = rows.slice(a, b - a)
+        (block,) = text_blocks(part["content"], most=1 << 62)
+        marks = repeated_windows(block.data, block.starts, part["times"].to_numpy())
+        edge = np.zeros(len(marks) + 1, np.int8)
+        edge[:-1] += marks
+        edge[1:] -= marks
+        begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)  # a piece's last bytes begin no window, so runs end within it
+        row = np.searchsorted(block.starts, begin, "right") - 1
+        base = block.starts[row]
+        made.append(pa.table({"key": part["key"].take(row), "digest": part["digest"].take(row), "from": pa.array(begin - base, pa.int32()), "to": pa.array(end - base, pa.int32())}))
+    return pa.concat_tables(made)
 
 
 @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("a", T.LongType()), T.StructField("b", T.LongType())])))
@@ -199,7 +223,7 @@ def repeats(docs: DataFrame) -> DataFrame:
     texts = texts.select(F.explode(F.arrays_zip("pieces", "contents")).alias("p")).select("p.pieces.key", "p.pieces.digest", "p.pieces.times", F.col("p.contents").alias("content"))
     crowded = different.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SORTED_TOGETHER).select("key", F.lit(True).alias("crowded"))
     texts = stored(texts.dropDuplicates(["key", "digest"]).join(crowded, "key", "left"), "piece-texts")
-    bins = texts.count() // COLLECTION + 1
+    bins = texts.count() // TASK_PIECES + 1
     sorted_ = texts.where("crowded IS NULL").groupBy(F.pmod(F.hash("key"), F.lit(bins)).alias("bin")).applyInArrow(_sort_collection, "key bigint, digest bigint, from int, to int")
     marks = sorted_.unionByName(_count_windows(texts.where("crowded")))
 
