@@ -35,24 +35,29 @@ def json_object_map(text: Column) -> Column:
     return F.from_json(text, T.MapType(T.StringType(), T.StringType()), JSON_OPTIONS)
 
 
+def _enclosed(text: Column) -> Column:
+    """The text as a member of a larger object. Only one complete JSON value leaves that object as it should be."""
+    return F.concat(F.lit('{"r":'), text, F.lit(',"z":1}'))
+
+
+def _stands_alone(text: Column) -> Column:
+    """True when the text starts like an object and adds no member of its own to the object around it. Only a text with
+    something after an inner closing brace can, so only such a text is parsed for this."""
+    members = F.map_keys(json_object_map(_enclosed(text)))
+    return F.btrim(text, F.lit(" \t\n\r")).startswith("{") & (~text.rlike(r"\}\s*[,\]]") | (members == F.array(F.lit("r"), F.lit("z"))))
+
+
 def is_json_object(text: Column) -> Column:
     """True when the text parses completely as one JSON object."""
-    trimmed = F.regexp_replace(text, r"^\s+|\s+$", "")
-    return F.coalesce(
-        json_object_map(text).isNotNull() & trimmed.startswith("{") & trimmed.endswith("}"),
-        F.lit(False),
-    )
-
+    whole = F.from_json(_enclosed(text), "r map<string,string>, z int", JSON_OPTIONS)
+    return F.coalesce(_stands_alone(text) & (whole["z"] == 1) & whole["r"].isNotNull(), F.lit(False))
 
-def object_shaped(text: Column) -> Column:
-    """True when the text, without outer JSON white space, starts with '{' and ends with '}'.
 
-    Together with a successful struct parse this means the text is one
-    complete JSON object: anything after the first object's closing brace
-    (other than white space) makes it false.
-    """
-    t = F.btrim(text, F.lit(" \t\n\r"))
-    return F.coalesce(t.startswith("{") & t.endswith("}"), F.lit(False))
+def decode_object(text: Column, schema: T.StructType | str) -> Column:
+    """As ``decode_json``, but NULL unless the text is one complete JSON object, with nothing after it."""
+    inner = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
+    whole = F.from_json(_enclosed(text), T.StructType([T.StructField("r", inner), T.StructField("z", T.IntegerType())]), JSON_OPTIONS)
+    return F.when(_stands_alone(text), F.transform(F.array(whole), lambda w: F.when(w["z"] == 1, w["r"]))[0])
 
 
 def key_text(key: Column) -> Column:
@@ -76,7 +81,6 @@ def decode_messages(messages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
     """
     fields = [f.name for f in schema.fields]
     text = value_text(F.col("value"))
-    record = F.when(object_shaped(text), decode_json(text, schema))
     parsed = messages.select(
         "topic",
         "partition",
@@ -85,10 +89,9 @@ def decode_messages(messages: DataFrame, schema: T.StructType = RECORD_SCHEMA) -
         key_text(F.col("key")).alias("key_text"),
         "value",
         F.col("timestamp").alias("msg_timestamp"),
-        record.alias("_rec"),
+        F.inline(F.array(decode_object(text, schema))).alias(*fields),  # filters stay above it, so a value is parsed once
     )
-    out = flatten_record(parsed, "_rec", fields)
-    return out.withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
+    return parsed.withColumn("event_timestamp", parse_event_time(F.col("timestamp")))
 
 
 def encode_keyed_json(records: DataFrame, key_col: str, fields: list[str]) -> DataFrame:

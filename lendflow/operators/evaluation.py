@@ -45,31 +45,32 @@ def mean_log_loss(margin: str = "margin", label: str = "label"):
     return F.avg(log_loss(F.col(margin), F.col(label)))
 
 
-def auc_by(scored: DataFrame, group: list[str], label: str = "label", score: str = "margin", partitions: int | None = None) -> DataFrame:
+#: Slices of the probability scale in which scores are ranked apart.
+AUC_SLICES = 4096
+
+
+def auc_by(scored: DataFrame, group: list[str], label: str = "label", score: str = "margin") -> DataFrame:
     """Area under the ROC curve per group, ties counting one half, without gathering a group into one task.
 
     AUC = sum over distinct scores of pos * (negatives below + tied negatives / 2), divided by P * N.
     Rows are reduced to one row per (group, score) with positive and negative
-    counts, then range-partitioned by (group, score), so a large group spans
-    several partitions. Running negative counts are computed within each
-    (partition, group) slice, and the negatives of the same group held by
-    earlier partitions are added from a table of per-slice totals, which has
-    at most one row per partition and group it touches.
+    counts. A fixed, rising function of the score deals them into ``AUC_SLICES``
+    slices. Running negative counts are computed within each (group, slice),
+    and the negatives of lower slices are added from a table of slice totals.
     """
-    spark = scored.sparkSession
     y = F.col(label)
+    share = 1 / (1 + F.exp(-F.col(score)))
+    cut = F.when(F.isnan(score), F.lit(AUC_SLICES)).otherwise(F.floor(share * AUC_SLICES)).cast("int")  # NaN sorts last
     per_score = scored.groupBy(*group, score).agg(
         F.sum(F.when(y == 1, 1).otherwise(0)).cast("bigint").alias("_pos"),
         F.sum(F.when(y == 0, 1).otherwise(0)).cast("bigint").alias("_neg"),
-    )
-    n = partitions or max(spark.sparkContext.defaultParallelism, 1)
-    ranged = per_score.repartitionByRange(n, *group, score).withColumn("_pid", F.spark_partition_id())
-    totals = ranged.groupBy("_pid", *group).agg(F.sum("_neg").alias("_slice_neg"))
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_pid", *group, F.coalesce(F.sum("_slice_neg").over(before), F.lit(0)).alias("_offset"))
-    w = Window.partitionBy("_pid", *group).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    local = ranged.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
-    ranked = local.join(F.broadcast(offsets), ["_pid", *group]).withColumn("_below", F.col("_below") + F.col("_offset"))
+    ).withColumn("_slice", cut)
+    totals = scored.select(*group, cut.alias("_slice"), F.when(y == 0, 1).otherwise(0).alias("_n")).groupBy(*group, "_slice").agg(F.sum("_n").alias("_slice_neg"))
+    before = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*group, "_slice", F.coalesce(F.sum("_slice_neg").over(before), F.lit(0)).alias("_offset"))
+    w = Window.partitionBy(*group, "_slice").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    local = per_score.withColumn("_below", F.coalesce(F.sum("_neg").over(w), F.lit(0)))
+    ranked = local.join(offsets, [*group, "_slice"]).withColumn("_below", F.col("_below") + F.col("_offset"))
     agg = ranked.groupBy(*group).agg(
         F.sum("_pos").cast("bigint").alias("positives"),
         F.sum("_neg").cast("bigint").alias("negatives"),

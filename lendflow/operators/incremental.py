@@ -36,16 +36,11 @@ def stage_by_batch(rows: DataFrame, batch_col: str, path: str) -> DataFrame:
     """Write rows partitioned by batch and return them re-read from storage.
 
     Later reads of one batch touch only that batch's files, and the lineage
-    back to the source is cut. Large inputs are written as they are scanned:
-    archives and topics land in time order, so each scan task holds few
-    batches and writes few files, with no shuffle. An input with fewer
-    partitions than the cluster's cores is small; it is hashed by batch, so
-    batches are written in parallel, one file each.
+    back to the source is cut. Rows are rebalanced by batch first, so a batch
+    gets few files, and a large batch is split over several tasks.
     """
     spark = rows.sparkSession
-    par = spark.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() < par:
-        rows = rows.repartition(par, F.col(batch_col))
+    rows = rows.hint("rebalance", batch_col)
     rows.write.partitionBy(batch_col).parquet(path)  # ``path`` must be a new folder
     return spark.read.parquet(path)
 

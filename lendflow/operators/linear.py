@@ -190,7 +190,6 @@ def train_batches(
     on_batch: Callable[[BatchOutcome], None] | None = None,
     batch_rows: dict[int, int] | None = None,
     rows_per_partition: int = 2_000_000,
-    local_rows_limit: int = 1_000_000,
 ) -> list[BatchOutcome]:
     """Update the model batch by batch, in the given order.
 
@@ -200,12 +199,9 @@ def train_batches(
     two batches are held at once; with ``batch_rows`` known, a cached batch
     is coalesced to about ``rows_per_partition`` rows per partition, which
     keeps task overhead low for small batches and parallelism for large ones.
-    When ``batch_rows`` shows all batches together at or below
-    ``local_rows_limit`` rows, the whole sequence runs in one task; when each
-    batch alone is at or below it, each batch's steps run in one task
-    (``local_steps``), one job per batch. Otherwise, the accuracy of batch d after its update and
-    the first gradient of batch d + 1 use the same weights, so one aggregate
-    computes both, as conditional sums. ``on_batch`` is called in batch order as
+    The accuracy of batch d after its update and the first gradient of batch
+    d + 1 use the same weights, so one aggregate computes both, as conditional
+    sums. ``on_batch`` is called in batch order as
     soon as a batch's outcome is final (for example to write metrics and a
     snapshot). Batches without rows are skipped and take no model id.
     """
@@ -213,36 +209,6 @@ def train_batches(
     prev: tuple[int, DataFrame, BatchOutcome] | None = None
     next_id = first_model_id
     cols = [F.col(label)] + [F.col(s) for s in slots]
-    if batch_rows is not None and sum(batch_rows.get(d, local_rows_limit + 1) for d in batch_ids) <= local_rows_limit:
-        from lendflow.operators.local_steps import sequence_in_one_task
-
-        rows = staged.where(F.col(batch_col).isin([int(d) for d in batch_ids]))
-        for d, n, before, after, w, b in sequence_in_one_task(rows, batch_col, slots, label, model.weights, model.intercept, steps, lr, alpha):
-            if n == 0:
-                continue
-            model = LinearModel(w, b)
-            out = BatchOutcome(d, next_id, n, before, after, model)
-            next_id += 1
-            outcomes.append(out)
-            if on_batch:
-                on_batch(out)
-        return outcomes
-    if batch_rows is not None and all(batch_rows.get(d, local_rows_limit + 1) <= local_rows_limit for d in batch_ids):
-        from lendflow.operators.local_steps import steps_in_one_task
-
-        for d in batch_ids:
-            rows = staged.where(F.col(batch_col) == F.lit(int(d)))
-            n, before, after, w, b = steps_in_one_task(rows, slots, label, model.weights, model.intercept, steps, lr, alpha)
-            if n == 0:
-                continue
-            model = LinearModel(w, b)
-            out = BatchOutcome(int(d), next_id, n, before, after, model)
-            next_id += 1
-            outcomes.append(out)
-            if on_batch:
-                on_batch(out)
-        return outcomes
-
     def finish(entry, correct_after):
         bid, df, out = entry
         out.correct_after = correct_after
@@ -290,19 +256,11 @@ def train_steps(
     steps: int,
     lr: float = LEARNING_RATE,
     alpha: float = L2_ALPHA,
-    local_rows_limit: int = 1_000_000,
 ) -> tuple[LinearModel, int, int]:
     """Run ``steps`` updates over one set of rows; returns (model, rows, right predictions after).
 
-    Up to ``local_rows_limit`` rows (counted first) the steps run in one task;
-    beyond it, each step is one distributed aggregate.
+    Each step is one distributed aggregate.
     """
-    n_rows = rows.count()
-    if n_rows <= local_rows_limit:
-        from lendflow.operators.local_steps import steps_in_one_task
-
-        n, _, after, w, b = steps_in_one_task(rows, slots, label, model.weights, model.intercept, steps, lr, alpha)
-        return LinearModel(w, b), n, after
     data = rows.select(F.col(label), *[F.col(s) for s in slots]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for _ in range(steps):
@@ -323,23 +281,14 @@ def newton_fit(
     penalty: float = 0.00005,
     max_iter: int = 50,
     tol: float = 1e-12,
-    local_rows_limit: int = 1_000_000,
 ) -> tuple[LinearModel, float, float, int]:
     """Minimise mean log loss + penalty * |w|^2 (intercept unpenalised) by damped Newton steps.
 
     Each iteration is one aggregate returning the loss, the gradient and the
     (d + 1) x (d + 1) Hessian sums; the driver solves the small linear system.
-    Up to ``local_rows_limit`` rows (counted first) the whole solve runs in
-    one task instead. Returns (model, objective, training accuracy, rows).
+    Returns (model, objective, training accuracy, rows).
     """
     d = len(slots)
-    if rows.count() <= local_rows_limit:
-        from lendflow.operators.local_steps import newton_in_one_task
-
-        n, obj, correct, theta = newton_in_one_task(rows, slots, label, penalty, max_iter, tol)
-        if n == 0:
-            return LinearModel.zeros(d), float("nan"), float("nan"), 0
-        return LinearModel(tuple(theta[1:]), theta[0]), obj, correct / n, n
     data = rows.selectExpr(f"CAST(`{label}` AS DOUBLE) AS _y", *[f"`{s}` AS _x{i}" for i, s in enumerate(slots)])
     data = data.persist(StorageLevel.MEMORY_AND_DISK)
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendflow.functions.decode import decode_json, is_json_object, json_object_map
+from lendflow.functions.decode import decode_object, is_json_object, json_object_map
 from lendflow.functions.timecols import lag_seconds, utc_date
 from lendflow.loans import CATEGORICAL, NUMERIC, RECORD_FIELDS, TOPIC_COLUMNS
 from lendflow.operators.features import finite_sql, sql_string
@@ -25,7 +25,7 @@ def events_props_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     ev = table(spark, data_dir, "events")
     return ev.select(
         "event_id", "ts", "event_type",
-        decode_json(F.col("props"), "k bigint").getField("k").alias("k"),
+        decode_object(F.col("props"), "k bigint").getField("k").alias("k"),
         is_json_object(F.col("props")).alias("props_object"),
     )
 

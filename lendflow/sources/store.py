@@ -179,8 +179,11 @@ class ModelStore:
             rows.append((int(b), int(m), query_id, [float(w) for w in model.weights], float(model.intercept), cols["categories"], cols["numerics"], now, True))
         _write_partitions(self.spark.createDataFrame(rows, SNAPSHOT_SCHEMA), f"{self.path}/snapshots")
 
-    def write_origin(self, query_id: str, origin_day: int):
-        _write_record(self.spark, f"{self.path}/origin", query_id, 0, [("origin_day", _sql_value(int(origin_day)))])
+    def write_progress(self, query_id: str, origin_day: int, epoch: int, from_batch: int):
+        """Record, before training, that the batches from ``from_batch`` on are (re)trained with all input up to
+        ``epoch``, and which day is batch 0."""
+        cols = [("origin_day", _sql_value(int(origin_day))), ("epoch", _sql_value(int(epoch))), ("from_batch", _sql_value(int(from_batch))), ("written_at", "current_timestamp()")]
+        _write_record(self.spark, f"{self.path}/progress", query_id, 0, cols)
 
     # -- reads ------------------------------------------------------------
     def metrics(self) -> DataFrame:
@@ -189,14 +192,24 @@ class ModelStore:
     def snapshots(self) -> DataFrame:
         return _read(self.spark, f"{self.path}/snapshots", SNAPSHOT_SCHEMA)
 
-    def origin(self, query_id: str) -> int | None:
-        if not path_exists(self.spark, f"{self.path}/origin/query_id={query_id}"):
+    def progress(self, query_id: str):
+        """The last record of ``write_progress`` for a run, or None."""
+        if not path_exists(self.spark, f"{self.path}/progress/query_id={query_id}"):
             return None
-        schema = T.StructType(
-            [T.StructField("query_id", T.StringType()), T.StructField("batch_id", T.LongType()), T.StructField("origin_day", T.LongType())]
-        )
-        rows = _read(self.spark, f"{self.path}/origin", schema).where(F.col("query_id") == query_id).collect()
-        return int(rows[0]["origin_day"]) if rows else None
+        schema = T.StructType([T.StructField("query_id", T.StringType()), *(T.StructField(c, T.LongType()) for c in ("batch_id", "origin_day", "epoch", "from_batch")), T.StructField("written_at", T.TimestampType())])
+        rows = _read(self.spark, f"{self.path}/progress", schema).where(F.col("query_id") == query_id).collect()
+        return rows[0] if rows else None
+
+    def restore_current(self, query_id: str) -> "Snapshot | None":
+        """As ``restore``, without snapshots that the run is about to train again."""
+        if not path_exists(self.spark, f"{self.path}/snapshots/query_id={query_id}"):
+            return None
+        last = self.progress(query_id)
+        found = self.snapshots().where(F.col("query_id") == query_id)
+        if last is not None:
+            found = found.where((F.col("batch_id") < last["from_batch"]) | (F.col("written_at") >= F.lit(last["written_at"])))
+        rows = restore_points(found).collect()
+        return Snapshot.from_row(rows[0]) if rows else None
 
     def restore(self, query_id: str, before_batch: int | None = None) -> "Snapshot | None":
         """The latest complete snapshot of a run, optionally only below a batch id."""

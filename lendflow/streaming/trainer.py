@@ -1,14 +1,17 @@
 """The stream trainer: incremental default-model training from the application topic.
 
 Training batches are UTC days of the broker create time, numbered from the
-first day of the run. Micro-batches from the stream do not line up with days,
-so each micro-batch is decoded and staged, partitioned by epoch and day; a
-day is trained once the stream has moved past its end by the allowed
-lateness (sender clocks lag by minutes), and at the end of the input every
-remaining day is trained.
+earliest day received. Micro-batches from the stream do not line up with days,
+so each micro-batch is decoded and staged, partitioned by epoch and day. A
+bounded run trains all days once everything is staged. A live run trains a day
+once the stream has moved past its end by ``lateness_seconds``.
 
-Messages created before the run's first day (day numbers below 0) are not
-trained. State lives in the model store, not in the Python process:
+Every message is trained on. When one arrives for a day that was trained
+before, the run goes back to the snapshot before that day and trains again
+from there; an earlier first day renumbers the batches and trains all of them
+again. Staged days are kept for this.
+
+State lives in the model store, not in the Python process:
 
 * every trained day writes its metrics record first and its snapshot last;
 * on restart the trainer restores the latest complete snapshot of its own run
@@ -70,6 +73,7 @@ class StreamTrainer:
         work_path: str,
         query_name: str,
         refit_each_batch: bool = False,
+        live: bool = False,
         lateness_seconds: int = 600,
         steps: int = STEPS_PER_BATCH,
         lr: float = LEARNING_RATE,
@@ -88,9 +92,8 @@ class StreamTrainer:
         self.stop_after_batch = stop_after_batch
         self.stop_between_writes_of = stop_between_writes_of
         self.run_id: str | None = None
-        self._origin: int | None = None
+        self.live = live
         self._latest: int | None = None  # latest broker create time seen, microseconds
-        self._first_day_seen: int | None = None
 
     # -- streaming entry points ------------------------------------------
     def bind(self, run_id: str) -> None:
@@ -107,10 +110,7 @@ class StreamTrainer:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         self._resolve_run_id()
-        par = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < par:
-            # a small micro-batch: spread it over the cores by broker day, so each day is written by one task
-            batch = batch.repartition(par, utc_day_number(F.col("timestamp")))
+        batch = batch.withColumn("_day", utc_day_number(F.col("timestamp"))).hint("rebalance", "_day").drop("_day")
         decoded = decode_messages(batch).select(*STAGED_COLUMNS)
         staged = decoded.withColumn("epoch", F.lit(int(epoch_id)).cast("bigint")).withColumn(
             "day", utc_day_number(F.col("msg_timestamp"))
@@ -121,13 +121,11 @@ class StreamTrainer:
             .partitionBy("epoch", "day")
             .parquet(self.staging_path)
         )
-        # bounds of this micro-batch only: its own epoch partition, not the whole staging history
-        part = self.spark.read.parquet(self.staging_path).where(F.col("epoch") == F.lit(int(epoch_id)))
-        b = part.agg(F.min("day").alias("d0"), F.max(F.unix_micros("msg_timestamp")).alias("t1")).first()
-        if b["t1"] is not None:
-            self._latest = max(self._latest or b["t1"], b["t1"])
-            self._first_day_seen = b["d0"] if self._first_day_seen is None else min(self._first_day_seen, b["d0"])
-        self.advance(final=False)
+        if self.live:
+            part = self.spark.read.parquet(self.staging_path).where(F.col("epoch") == F.lit(int(epoch_id)))
+            latest = part.agg(F.max(F.unix_micros("msg_timestamp"))).first()[0]
+            self._latest = max(filter(None, (self._latest, latest)), default=None)
+            self.advance(final=False)
 
     def finish(self) -> None:
         """Train every staged day that is still open: the input has ended."""
@@ -151,23 +149,27 @@ class StreamTrainer:
         staged = self._staged()
         if staged is None:
             return
-        origin = self._origin if self._origin is not None else self.store.origin(run_id)
-        if origin is None:
-            first = self._first_day_seen
-            if first is None:  # finishing after a restart with nothing new: read the staged days once
-                first = staged.agg(F.min("day")).first()[0]
-            if first is None:
-                return
-            origin = int(first)
-            self.store.write_origin(run_id, origin)
-        self._origin = origin
+        staged = staged.where("day IS NOT NULL")
+        days = {int(r["day"]): int(r["epoch"]) for r in staged.groupBy("day").agg(F.max("epoch").alias("epoch")).collect()}
+        if not days:
+            return
+        origin, newest = min(days), max(days.values())
+        last = self.store.progress(run_id)
+        if last is None or last["origin_day"] != origin:
+            self.store.write_progress(run_id, origin, newest, 0)
+        elif newest > last["epoch"]:
+            trained = self.store.restore_current(run_id)
+            next_batch = trained.batch_id + 1 if trained is not None else 0
+            changed = min(day - origin for day, epoch in days.items() if epoch > last["epoch"])
+            self.store.write_progress(run_id, origin, newest, min(changed, next_batch))
         rows = staged.withColumn("batch_id", F.col("day") - F.lit(origin))
         if not final:
             if self._latest is None:
                 return
             closed_through = (int(self._latest) - self.lateness_micros) // MICROS_PER_DAY - 1 - origin
             rows = rows.where(F.col("batch_id") <= F.lit(closed_through))
-        restored = self.store.restore(run_id)
+        self._origin = origin
+        restored = self.store.restore_current(run_id)
         start_after = restored.batch_id if restored is not None else -1
         rows = rows.where(F.col("batch_id") > F.lit(start_after))
         if self.refit:
@@ -272,6 +274,16 @@ def run_stream_trainer(spark: SparkSession, source: TopicSource, run_dir: str, t
     return str(q.id)
 
 
+def start_stream_trainer(spark: SparkSession, source: TopicSource, run_dir: str, trainer: StreamTrainer, interval: str = "30 seconds"):
+    """Start a trainer that keeps running, with a micro-batch each ``interval``; returns the streaming query.
+
+    ``trainer`` must be live: it trains days as they close and leaves the open
+    day for later micro-batches, of this start or the next one on ``run_dir``.
+    """
+    writer = stream_topic(spark, source).writeStream.queryName(trainer.query_name).option("checkpointLocation", f"{run_dir}/checkpoint")
+    return writer.trigger(processingTime=interval).foreachBatch(trainer).start()
+
+
 def final_metrics(store: ModelStore, run_id: str) -> DataFrame:
     """The run's metrics table: the last record written for each batch."""
     m = store.metrics().where(F.col("query_id") == F.lit(run_id))
@@ -302,9 +314,7 @@ class EpochTrainer:
 
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         run_id = next(str(q.id) for q in self.spark.streams.active if q.name == self.query_name)
-        par = self.spark.sparkContext.defaultParallelism
-        if batch.rdd.getNumPartitions() < par:
-            batch = batch.repartition(par)  # a small micro-batch: decode it on every core
+        batch = batch.hint("rebalance")
         rows = decode_messages(batch).select(*RECORD_FIELDS).persist()
         try:
             fit_rows = fitting_condition(CATEGORICAL, NUMERIC, LABEL)

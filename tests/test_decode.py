@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lendflow.functions.decode import decode_json, encode_keyed_json, is_json_object
+from lendflow.functions.decode import decode_json, decode_object, encode_keyed_json, is_json_object
 from lendflow.functions.timecols import parse_event_time, utc_date
 from lendflow.loans import RECORD_FIELDS, RECORD_SCHEMA
 
@@ -99,3 +99,12 @@ def test_publish_round_trip(spark):
         for i, f in enumerate(RECORD_FIELDS):
             a, b = orig[i], got[f]
             assert (a != a and b != b) or a == b, f
+
+
+def test_only_one_complete_object_is_decoded(spark):
+    # made up: texts that only begin like a record
+    texts = ['{"k":5}', ' {"k":5} \n', '{"k":5} junk', '{"k":5}{"k":6}', '{"k":5}}', '{"k":5} junk }', '{"k":5},"y":{"k":6}', '{"k":5},"z":{"k":6}', "[1]", "5", "", None]
+    df = spark.createDataFrame([(t,) for t in texts], "v string")
+    rows = df.select(decode_object(F.col("v"), "k bigint")["k"].alias("k"), is_json_object(F.col("v")).alias("whole")).collect()
+    assert [r["k"] for r in rows] == [5, 5] + [None] * 10
+    assert [r["whole"] for r in rows] == [True, True] + [False] * 10

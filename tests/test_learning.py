@@ -31,11 +31,10 @@ def test_gradient_matches_numpy(spark):
     assert np.allclose(st.sum_rx, x.T @ r, atol=1e-9) and abs(st.sum_r - r.sum()) < 1e-9
 
 
-@pytest.mark.parametrize("local_limit", [0, 200, 10**6])
-def test_batches_match_numpy_on_every_path(spark, local_limit):
+def test_batches_match_numpy(spark):
     df, x, y, b, slots = _data(spark)
     counts = {k: int((b == k).sum()) for k in range(3)}
-    outs = train_batches(df, "batch", slots, "label", LinearModel.zeros(4), [0, 1, 2], batch_rows=counts, local_rows_limit=local_limit)
+    outs = train_batches(df, "batch", slots, "label", LinearModel.zeros(4), [0, 1, 2], batch_rows=counts)
     w, c = np.zeros(4), 0.0
     for o, k in zip(outs, [0, 1, 2]):
         xb, yb = x[b == k], y[b == k]
@@ -49,15 +48,14 @@ def test_batches_match_numpy_on_every_path(spark, local_limit):
 
 def test_partitioning_does_not_change_result(spark):
     df, *_, slots = _data(spark)
-    a = train_steps(df.repartition(1), slots, "label", LinearModel.zeros(4), 5, local_rows_limit=0)[0]
-    b = train_steps(df.repartition(7), slots, "label", LinearModel.zeros(4), 5, local_rows_limit=0)[0]
+    a = train_steps(df.repartition(1), slots, "label", LinearModel.zeros(4), 5)[0]
+    b = train_steps(df.repartition(7), slots, "label", LinearModel.zeros(4), 5)[0]
     assert np.allclose(a.weights, b.weights, atol=1e-12)
 
 
-@pytest.mark.parametrize("local_limit", [0, 10**6])
-def test_newton_reaches_the_minimum(spark, local_limit):
+def test_newton_reaches_the_minimum(spark):
     df, x, y, _, slots = _data(spark)
-    model, obj, acc, n = newton_fit(df, slots, "label", local_rows_limit=local_limit)
+    model, obj, acc, n = newton_fit(df, slots, "label")
     theta = np.array([model.intercept, *model.weights])
     xx = np.hstack([np.ones((len(y), 1)), x])
 
@@ -71,8 +69,7 @@ def test_newton_reaches_the_minimum(spark, local_limit):
     assert n == len(y)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_auc_with_groups_split_across_partitions(spark, partitions):
+def test_auc_with_ties(spark):
     from lendflow.operators.evaluation import auc_by
 
     rng = np.random.default_rng(11)
@@ -82,9 +79,32 @@ def test_auc_with_groups_split_across_partitions(spark, partitions):
         for _ in range(n):
             rows.append((g, int(rng.integers(0, 2)), float(np.round(rng.normal(), 1))))  # rounding makes ties
     df = spark.createDataFrame(rows, "g int, label int, margin double")
-    got = {r["g"]: r["auc"] for r in auc_by(df, ["g"], partitions=partitions).collect()}
+    got = {r["g"]: r["auc"] for r in auc_by(df, ["g"]).collect()}
     for g in range(3):
         pos = [m for gg, y, m in rows if gg == g and y == 1]
         neg = [m for gg, y, m in rows if gg == g and y == 0]
         want = sum((a > b) + 0.5 * (a == b) for a in pos for b in neg) / (len(pos) * len(neg))
         assert abs(got[g] - want) < 1e-12
+
+
+@pytest.mark.parametrize("partitions", [4, 200])
+def test_auc_of_many_distinct_scores_is_exact(spark, partitions):
+    from lendflow.operators.evaluation import auc_by
+
+    rng = np.random.default_rng(4)
+    g, y = rng.integers(0, 3, 400_000), rng.integers(0, 2, 400_000)
+    m = rng.normal(size=400_000) * 3 + y
+    import pandas as pd
+
+    df = spark.createDataFrame(pd.DataFrame({"g": g, "label": y, "margin": m}))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = {r["g"]: r["auc"] for r in auc_by(df, ["g"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    for k in range(3):
+        ranks = np.argsort(np.argsort(m[g == k])) + 1
+        pos = y[g == k] == 1
+        want = (ranks[pos].sum() - pos.sum() * (pos.sum() + 1) / 2) / (pos.sum() * (~pos).sum())
+        assert abs(got[k] - want) < 1e-12

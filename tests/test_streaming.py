@@ -118,6 +118,50 @@ def test_trainer_over_time_ordered_micro_batches(spark, small, tmp_path):
     assert one == many
 
 
+@pytest.mark.parametrize("order", ["partition", "reverse"])
+def test_trainer_uses_every_message_in_any_order(spark, small, tmp_path, order):
+    import time
+
+    from lendflow.sources.topic import TopicSource
+
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet"))
+    middle = t.selectExpr("percentile(unix_micros(timestamp), 0.5)").first()[0]
+    late = F.unix_micros("timestamp") >= middle
+    land = str(tmp_path / "landed")
+    for part in [F.col("partition") == p for p in range(4)] if order == "partition" else [late, ~late]:
+        t.where(part).coalesce(1).write.mode("append").parquet(land)
+        time.sleep(1.1)
+    one = sorted(tuple(r) for r in streams.stream_train(spark, small).collect())
+    many = sorted(tuple(r) for r in streams.stream_train(spark, small, source=TopicSource.files(land), max_files_per_trigger=1).collect())
+    assert one == many
+
+
+def test_live_trainer_goes_back_for_late_messages(spark, small, tmp_path):
+    import time
+
+    from lendflow.sources.store import ModelStore
+    from lendflow.sources.topic import TopicSource
+    from lendflow.streaming.trainer import StreamTrainer, final_metrics, run_stream_trainer, start_stream_trainer
+
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet"))
+    land, run = str(tmp_path / "landed"), str(tmp_path / "run")
+    t.where("partition = 0").coalesce(1).write.parquet(land)
+    make = lambda live: StreamTrainer(ModelStore(spark, f"{run}/store"), f"{run}/staging", f"{run}/work", "live_trainer_test", live=live)
+    query = start_stream_trainer(spark, TopicSource.files(land), run, make(True), interval="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    closed = final_metrics(ModelStore(spark, f"{run}/store"), str(query.id)).count()
+    time.sleep(1.1)
+    t.where("partition > 0").coalesce(1).write.mode("append").parquet(land)
+    last = make(False)
+    run_stream_trainer(spark, TopicSource.files(land), run, last)
+    got = sorted(tuple(r) for r in final_metrics(last.store, str(query.id)).collect())
+    want = sorted(tuple(r) for r in streams.stream_train(spark, small).collect())
+    assert 0 < closed < len(want) and got == want
+
+
 def test_merged_views_over_several_micro_batches(spark, small, tmp_path):
     import time
 
