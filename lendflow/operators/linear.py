@@ -20,9 +20,10 @@ A prediction is 1 when w . x + b > 0.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from typing import Callable
+from typing import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.storagelevel import StorageLevel
@@ -101,51 +102,36 @@ def gradient_stats(
     with_loss: bool = False,
     groups: list[int] | None = None,
 ) -> dict:
-    """Per group: n, right predictions, sum(r) and sum(r * x_i), for one model, in one aggregate.
+    """Per group: n, right predictions, sum(r) and sum(r * x_i), for one model, in one pass without a shuffle.
 
-    The aggregate needs no shuffle: with ``groups`` given, each group's sums
-    are conditional sums of the same pass; otherwise all rows form one group
-    (key None). Expressions are built as SQL text, so planning cost does not
-    grow with the number of Python calls.
+    Each task sums its rows and returns one row for each of ``groups`` (without
+    them, all rows form one group, key None). The weights travel with the
+    function, not in the plan, so every step of a training runs the same
+    compiled plan.
     """
-    proj = rows.selectExpr(
-        *([f"`{group}` AS _b"] if group else []),
-        f"{margin_sql(slots, model)} AS _m",
-        f"CAST(`{label}` AS DOUBLE) AS _y",
-        *[f"`{s}` AS _x{i}" for i, s in enumerate(slots)],
-    )
-    proj = proj.selectExpr(
-        *(["_b"] if group else []),
-        "1.0D / (1.0D + exp(-_m)) - _y AS _r",
-        "CASE WHEN (CASE WHEN _m > 0 THEN 1.0D ELSE 0.0D END) = _y THEN 1 ELSE 0 END AS _c",
-        "CASE WHEN _y = 1.0D THEN greatest(-_m, 0.0D) + log1p(exp(-abs(_m))) "
-        "ELSE greatest(_m, 0.0D) + log1p(exp(-abs(_m))) END AS _l",
-        *[f"_x{i}" for i in range(len(slots))],
-    )
-    keys = list(groups) if group else [None]
-    aggs = []
-    for k, key in enumerate(keys):
-        def cond(e: str) -> str:
-            return e if key is None else f"CASE WHEN _b = {int(key)} THEN {e} END"
-
-        aggs += [f"count({cond('1')}) AS n{k}", f"sum({cond('_c')}) AS c{k}", f"sum({cond('_r')}) AS r{k}"]
-        aggs += [f"sum({cond(f'_r * _x{i}')}) AS g{k}_{i}" for i in range(len(slots))]
-        if with_loss:
-            aggs.append(f"sum({cond('_l')}) AS l{k}")
-    row = proj.selectExpr(*aggs).collect()[0]
-    out = {}
-    for k, key in enumerate(keys):
-        n = int(row[f"n{k}"] or 0)
-        if n == 0:
-            continue
-        out[key] = GradientStats(
-            n=n,
-            correct=int(row[f"c{k}"] or 0),
-            sum_r=float(row[f"r{k}"] or 0.0),
-            sum_rx=np.array([float(row[f"g{k}_{i}"] or 0.0) for i in range(len(slots))]),
-            sum_loss=float(row[f"l{k}"] or 0.0) if with_loss else 0.0,
-        )
-    return out
+    weights, intercept, keys, width = np.array(model.weights, dtype=float), float(model.intercept), list(groups) if group else [None], len(slots)
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(keys), width + 4))
+        for batch in batches:
+            columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
+            y, x = columns[0], np.column_stack(columns[1 : width + 1]) if width else np.zeros((len(batch), 0))
+            m = x @ weights + intercept
+            r = 1.0 / (1.0 + np.exp(-np.clip(m, -700.0, 700.0))) - y
+            each = np.column_stack([np.ones(len(y)), (m > 0) == (y == 1.0), r, np.logaddexp(0.0, m) - y * m, x * r[:, None]])
+            for k, key in enumerate(keys):
+                total[k] += each.sum(axis=0) if key is None else each[columns[-1] == key].sum(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(keys)), pa.int32()), pa.array(total.tolist(), pa.list_(pa.float64()))], ["k", "total"])
+
+    data = rows.selectExpr(f"CAST(`{label}` AS DOUBLE) AS _y", *[f"CAST(`{s}` AS DOUBLE) AS _x{i}" for i, s in enumerate(slots)], *([f"`{group}` AS _b"] if group else []))
+    total = np.zeros((len(keys), width + 4))
+    for row in data.mapInArrow(sums, "k int, total array<double>").collect():
+        total[row["k"]] += row["total"]
+    return {
+        key: GradientStats(n=int(t[0]), correct=int(t[1]), sum_r=float(t[2]), sum_rx=t[4:], sum_loss=float(t[3]) if with_loss else 0.0)
+        for key, t in zip(keys, total)
+        if t[0] > 0
+    }
 
 
 def gradient_step(model: LinearModel, st: GradientStats, lr: float, alpha: float) -> LinearModel:
