@@ -106,7 +106,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     is 0. The labels are sampled first, so that only the sample's texts are moved."""
     rows = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
     counts = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    weight = F.expr("CASE label " + " ".join(f"WHEN {k} THEN {max(1.0, n / SAMPLE)}D" for k, n in counts.items()) + " ELSE 1D END")
+    weight = F.expr("CASE label WHEN -1 THEN 1D " + " ".join(f"WHEN {k} THEN {max(1.0, n / SAMPLE)}D" for k, n in counts.items()) + " ELSE 1D END")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / F.lit(1_000_003)
     chosen = rows.withColumn("weight", weight).where(chance * F.col("weight") < 1)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label", "weight")  # about 2 * SAMPLE rows
