@@ -1,67 +1,20 @@
-"""Bounded-memory summaries: heavy hitters by mergeable Misra-Gries summaries.
-
-Each Spark partition keeps at most ``k`` counters. Arrow batches of keys are
-counted with pandas and folded into the partition's summary; summaries from
-all partitions are then merged with Spark (sum per key, subtract the
-(k + 1)-th largest count, keep what stays positive). A merged summary
-under-counts any key by at most N / (k + 1), where N is the number of keys
-summarised, so with k = ceil(2 / s) every key above 2sN is found, no key
-below sN is reported and every estimate is within sN/2.
-"""
+"""Bounded-memory summaries."""
 
 from __future__ import annotations
 
 import math
-import sys
-from typing import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Ship this module's task functions by value, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def _prune(counts: pd.Series, k: int) -> pd.Series:
-    """Misra-Gries reduction: keep at most k counters."""
-    if len(counts) <= k:
-        return counts
-    cut = counts.nlargest(k + 1).iloc[-1]
-    kept = counts - cut
-    return kept[kept > 0]
-
-
-def _summaries(k: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        for b in batches:
-            keys = b["key"].dropna()
-            if keys.empty:
-                continue
-            counts = keys.map(bytes).value_counts()
-            summary = _prune(summary.add(counts, fill_value=0).astype("int64"), k)
-        yield pd.DataFrame({"key": list(summary.index), "c": summary.values.astype("int64")})
-
-    return run
-
 
 def heavy_hitters(df: DataFrame, key: str, share: float) -> DataFrame:
-    """Keys whose share of non-NULL keys may exceed ``share``, with approximate counts.
+    """Binary keys that may hold more than ``share`` of the N non-NULL keys, with approximate counts, in one pass.
 
-    Reports keys whose estimated count is at least 1.5 * share * N.
+    The sketch tracks 8 / share keys, so a count is off by less than half of share * N. Keys counted at least
+    1.5 * share * N times are reported: all above twice the share, none below it.
     """
-    k = int(math.ceil(2.0 / share))
-    keys = df.select(F.col(key).alias("key"))
-    n = keys.where(F.col("key").isNotNull()).count()
-    if n == 0:
-        return df.sparkSession.createDataFrame([], "key binary, approx_messages bigint")
-    parts = keys.mapInPandas(_summaries(k), "key binary, c bigint")
-    merged = parts.groupBy("key").agg(F.sum("c").alias("c"))
-    top = merged.orderBy(F.desc("c")).limit(k + 1).collect()
-    cut = top[k]["c"] if len(top) > k else 0
-    threshold = 1.5 * share * n
-    return merged.select("key", (F.col("c") - F.lit(cut)).alias("approx_messages")).where(
-        F.col("approx_messages") >= F.lit(threshold)
-    )
+    keys = df.where(F.col(key).isNotNull()).select(F.hex(key).alias("k"))
+    top = f"approx_top_k(k, {math.ceil(1 / share)}, {math.ceil(8 / share)})"
+    found = keys.selectExpr("count(*) AS n", f"{top} AS top").selectExpr("n", "inline(top) AS (k, c)")
+    return found.where(F.col("c") >= 1.5 * share * F.col("n")).select(F.unhex("k").alias("key"), F.col("c").alias("approx_messages"))

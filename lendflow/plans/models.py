@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from lendflow.functions.timecols import utc_date
-from lendflow.loans import RECORD_FIELDS
+from lendflow.loans import CATEGORICAL, NUMERIC, RECORD_FIELDS
 from lendflow.operators.evaluation import accuracy_by, auc_by, calibration_bins, confusion_by, labelled
 from lendflow.operators.features import slot_sql, sql_string, vocabulary_sql, finite_sql
-from lendflow.operators.linear import margin_sql
 from lendflow.operators.scoring import score_records
+from lendflow.operators.versions import changes_to_next, version_sums
 from lendflow.plans.common import archive, default_run, restore_snapshot, snapshots, table
 from lendflow.session import new_run_dir
 from lendflow.sources.store import Snapshot, candidate_writes, latest_version_per_batch, restore_points
@@ -130,31 +129,11 @@ def _versions(spark: SparkSession, data_dir: str, query_id: str | None) -> list[
     return [Snapshot.from_row(r) for r in rows]
 
 
-def _multi_model_pass(rows: DataFrame, versions: list[Snapshot], per_version_aggs, chunk: int = 32) -> list:
-    """Score every version in one projection per chunk of versions and aggregate in the same pass.
-
-    Each version contributes one margin expression, built from its own
-    vocabularies and moments over the raw columns and NULL where the version
-    cannot encode the row, so the archive is read once per chunk instead of
-    once per version, and nothing is joined.
-    """
-    out = []
-    for start in range(0, len(versions), chunk):
-        part = versions[start : start + chunk]
-        exprs = ["label"]
-        for j, v in enumerate(part):
-            finite = " AND ".join(finite_sql(n) for n, _, _ in v.features.numerics) or "true"
-            ok = f"({vocabulary_sql(v.features)} AND {finite})"
-            terms = [f"({float(v.model.intercept)!r}D)"]
-            terms += [f"({float(w)!r}D) * ({e})" for w, e in zip(v.model.weights, slot_sql(v.features)) if w != 0.0]
-            exprs.append(f"CASE WHEN {ok} THEN {' + '.join(terms)} END AS _m{j}")
-        proj = rows.selectExpr(*exprs)
-        aggs = []
-        for j in range(len(part)):
-            aggs += per_version_aggs(j)
-        res = proj.selectExpr(*aggs).collect()[0]
-        out.append((part, res))
-    return out
+def _quality(rows: DataFrame, versions: list[Snapshot]) -> list[tuple]:
+    """(scored rows, accuracy, log loss) of each version on labelled rows, all from one scan."""
+    sums = {r["version"]: r for r in version_sums(rows, versions).where("n > 0").collect()}
+    found = [sums.get(j) for j in range(len(versions))]
+    return [(r["n"], r["hits"] / r["n"], r["loss"] / r["n"]) if r else (0, None, None) for r in found]
 
 
 def version_backtest(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
@@ -163,23 +142,8 @@ def version_backtest(spark: SparkSession, data_dir: str, query_id: str | None =
     versions = _versions(spark, data_dir, query_id)
     if not versions:
         return _empty(spark, schema)
-    rows = labelled(archive(spark, data_dir))
-
-    def aggs(j):
-        m = f"_m{j}"
-        loss = f"CASE WHEN label = 1 THEN greatest(-{m}, 0.0D) + log1p(exp(-abs({m}))) ELSE greatest({m}, 0.0D) + log1p(exp(-abs({m}))) END"
-        return [
-            f"count({m}) AS n{j}",
-            f"sum(CASE WHEN {m} IS NOT NULL AND (CASE WHEN {m} > 0 THEN 1 ELSE 0 END) = label THEN 1 ELSE 0 END) AS c{j}",
-            f"sum(CASE WHEN {m} IS NOT NULL THEN {loss} END) AS l{j}",
-        ]
-
-    data = []
-    for part, res in _multi_model_pass(rows, versions, aggs):
-        for j, v in enumerate(part):
-            n = int(res[f"n{j}"] or 0)
-            data.append((v.batch_id, v.model_id, n, (res[f"c{j}"] / n) if n else None, (res[f"l{j}"] / n) if n else None))
-    return spark.createDataFrame(data, schema)
+    found = _quality(labelled(archive(spark, data_dir)), versions)
+    return spark.createDataFrame([(v.batch_id, v.model_id, *q) for v, q in zip(versions, found, strict=True)], schema)
 
 
 def version_disagreement(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
@@ -188,30 +152,35 @@ def version_disagreement(spark: SparkSession, data_dir: str, query_id: str | Non
     versions = _versions(spark, data_dir, query_id)
     if len(versions) < 2:
         return _empty(spark, schema)
-    rows = archive(spark, data_dir)
+    sums = {r["version"]: (r["n"], r["hits"]) for r in version_sums(archive(spark, data_dir), versions, changes_to_next).collect()}
     data = []
-    # chunks overlap by one version so every consecutive pair shares a pass
-    for start in range(0, len(versions) - 1, 31):
-        part = versions[start : start + 32]
-
-        def aggs(j, n=len(part)):
-            if j + 1 >= n:
-                return []
-            a, b = f"_m{j}", f"_m{j + 1}"
-            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
-            return [
-                f"sum(CASE WHEN {both} THEN 1 ELSE 0 END) AS n{j}",
-                f"sum(CASE WHEN {both} AND ({a} > 0) != ({b} > 0) THEN 1 ELSE 0 END) AS c{j}",
-            ]
-
-        (_, res), = _multi_model_pass(rows, part, aggs, chunk=len(part))
-        for j in range(len(part) - 1):
-            n = int(res[f"n{j}"] or 0)
-            c = int(res[f"c{j}"] or 0)
-            data.append((part[j].model_id, part[j + 1].model_id, n, c, (c / n) if n else None))
+    for j, (a, b) in enumerate(zip(versions, versions[1:])):
+        n, c = sums.get(j, (0, 0))
+        data.append((a.model_id, b.model_id, n, c, (c / n) if n else None))
     return spark.createDataFrame(data, schema)
 
 
+def score_explanations(spark: SparkSession, data_dir: str, query_id: str | None = None) -> DataFrame:
+    """Each scored application's margin split by feature column, and the column that raises its risk most.
+
+    A column's effect is what its slots add to the margin, less the mean of that over all scored rows. A row's margin is
+    the mean margin plus its effects.
+    """
+    columns = [*CATEGORICAL, *NUMERIC]
+    snap = restore_snapshot(spark, data_dir, query_id)
+    if snap is None:
+        return _empty(spark, f"application_id string, margin double, {', '.join(f'{c}_effect double' for c in columns)}, main_reason string")
+    terms = {c: ["0.0D"] for c in columns}
+    for (name, _), weight, slot in zip(snap.features.slots(), snap.model.weights, slot_sql(snap.features)):
+        terms[name].append(f"({float(weight)!r}D) * ({slot})")
+    scored = score_records(archive(spark, data_dir), snap, ["application_id", *columns])
+    parts = scored.selectExpr("application_id", "margin", *[f"{' + '.join(t)} AS {c}" for c, t in terms.items()])
+    means = parts.selectExpr(*[f"coalesce(avg({c}), 0.0D) AS {c}" for c in columns]).first()
+    effects = parts.selectExpr("application_id", "margin", *[f"{c} - ({means[c]!r}D) AS {c}_effect" for c in columns])
+    largest = "array_max(array(" + ", ".join(f"named_struct('effect', {c}_effect, 'name', '{c}')" for c in columns) + ")).name"
+    return effects.selectExpr("*", f"{largest} AS main_reason")
+
+
 def snapshot_slot_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per feature slot of every complete saved version: column, category and weight."""
     s = candidate_writes(snapshots(spark, data_dir))
@@ -334,7 +303,10 @@ def replay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invalid_category_quarantine(spark: SparkSession, data_dir: str, query_id: str | None = None, output: str | None = None) -> DataFrame:
-    """Split the archive by a saved model's vocabularies into a clean table and a quarantine with reasons."""
+    """Split the archive by a saved model's vocabularies into valid rows and a quarantine with reasons.
+
+    One write lays both out as partitions (``valid``) of a table; the quarantine is returned.
+    """
     snap = restore_snapshot(spark, data_dir, query_id)
     a = archive(spark, data_dir).select(*RECORD_FIELDS)
     reason, bad = "CAST(NULL AS STRING)", "CAST(NULL AS STRING)"
@@ -347,22 +319,16 @@ def invalid_category_quarantine(spark: SparkSession, data_dir: str, query_id: st
         reason = "CASE " + " ".join(cases_r) + " END"
         bad = "CASE " + " ".join(cases_v) + " END"
     tagged = a.selectExpr("*", f"{reason} AS reason", f"{bad} AS bad_value")
-    path = output or f"{new_run_dir(spark, 'category-quarantine')}"
-    # both tables come from one read of the archive: the tagged rows are kept (spilling to disk) for the two writes
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        tagged.where("reason IS NULL").drop("reason", "bad_value").write.parquet(f"{path}/clean")
-        tagged.where("reason IS NOT NULL").write.parquet(f"{path}/quarantine")
-    finally:
-        tagged.unpersist()
-    return spark.read.parquet(f"{path}/quarantine")
+    tagged = tagged.withColumn("valid", F.col("reason").isNull())
+    path = output or f"{new_run_dir(spark, 'category-quarantine')}/rows"
+    tagged.write.partitionBy("valid").parquet(path)
+    return spark.read.schema(tagged.schema).parquet(path).where("NOT valid").drop("valid")
 
 
 def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank every run's restore point by its log loss on the labelled archive rows it can score.
 
-    All restore points are scored in one pass over the archive (each is a
-    column expression of the same projection). Ranking is by log loss
+    All restore points are scored in one pass over the archive. Ranking is by log loss
     ascending, then accuracy descending, then run id; runs whose model scores
     no row are ranked last.
     """
@@ -370,22 +336,8 @@ def champion_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     points = [Snapshot.from_row(r) for r in restore_points(snapshots(spark, data_dir)).orderBy("query_id").collect()]
     if not points:
         return _empty(spark, schema)
-    rows = labelled(archive(spark, data_dir))
-
-    def aggs(j):
-        m = f"_m{j}"
-        loss = f"CASE WHEN label = 1 THEN greatest(-{m}, 0.0D) + log1p(exp(-abs({m}))) ELSE greatest({m}, 0.0D) + log1p(exp(-abs({m}))) END"
-        return [
-            f"count({m}) AS n{j}",
-            f"sum(CASE WHEN {m} IS NOT NULL AND (CASE WHEN {m} > 0 THEN 1 ELSE 0 END) = label THEN 1 ELSE 0 END) AS c{j}",
-            f"sum(CASE WHEN {m} IS NOT NULL THEN {loss} END) AS l{j}",
-        ]
-
-    stats = []
-    for part, res in _multi_model_pass(rows, points, aggs):
-        for j, v in enumerate(part):
-            n = int(res[f"n{j}"] or 0)
-            stats.append((v.query_id, v.batch_id, v.model_id, n, (res[f"c{j}"] / n) if n else None, (res[f"l{j}"] / n) if n else None))
+    found = _quality(labelled(archive(spark, data_dir)), points)
+    stats = [(v.query_id, v.batch_id, v.model_id, *q) for v, q in zip(points, found, strict=True)]
     stats.sort(key=lambda s: (s[5] is None, s[5] if s[5] is not None else 0.0, -(s[4] or 0.0), s[0]))
     return spark.createDataFrame([(i + 1, *s) for i, s in enumerate(stats)], schema)
 

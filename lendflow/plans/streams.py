@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.decode import decode_messages
 from lendflow.functions.timecols import utc_date, utc_day_number
-from lendflow.loans import RECORD_FIELDS, TOPIC_COLUMNS
+from lendflow.loans import HOME_OWNERSHIP, LOAN_INTENT, NUMERIC, PRIOR_DEFAULT, RECORD_FIELDS, TOPIC_COLUMNS
 from lendflow.operators.evaluation import labelled
+from lendflow.operators.features import finite_sql, sql_string
 from lendflow.operators.scoring import score_records
 from lendflow.plans.common import restore_snapshot
 from lendflow.session import new_run_dir
@@ -68,6 +69,30 @@ def message_source(spark: SparkSession, data_dir: str, run_dir: str | None = Non
     return spark.read.parquet(f"{run}/landed")
 
 
+def route_messages(messages: DataFrame) -> DataFrame:
+    """Messages fit for training addressed to the topic ``clean``, all others to ``dead-letter`` with the first reason
+    that applies: no_record, bad_category, bad_number or bad_label. Values stay as they are."""
+    allowed = {"person_home_ownership": HOME_OWNERSHIP, "loan_intent": LOAN_INTENT, "previous_loan_defaults_on_file": PRIOR_DEFAULT}
+    empty = " AND ".join(f"`{c}` IS NULL" for c in RECORD_FIELDS)
+    known = " AND ".join(f"coalesce(`{c}` IN ({', '.join(sql_string(x) for x in values)}), false)" for c, values in allowed.items())
+    finite = " AND ".join(finite_sql(c) for c in NUMERIC)
+    reason = f"CASE WHEN {empty} THEN 'no_record' WHEN NOT ({known}) THEN 'bad_category' WHEN NOT ({finite}) THEN 'bad_number' WHEN NOT coalesce(label IN (0, 1), false) THEN 'bad_label' END"
+    routed = decode_messages(messages).withColumn("reason", F.expr(reason))
+    return routed.selectExpr(
+        "topic AS source_topic", "partition", "offset", "CASE WHEN reason IS NULL THEN 'clean' ELSE 'dead-letter' END AS topic",
+        "CASE WHEN reason IS NULL THEN CAST(nullif(application_id, '') AS BINARY) ELSE key END AS key", "value", "reason",
+    )
+
+
+def dead_letter_routing(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Publish the topic onward: a folder of messages fit for training, and one of dead letters with their reasons."""
+    run = run_dir or new_run_dir(spark, "message-routing")
+    routed = route_messages(stream_topic(spark, TopicSource.table(data_dir)))
+    writer = routed.writeStream.format("parquet").partitionBy("topic").option("path", f"{run}/topics").option("checkpointLocation", f"{run}/checkpoint")
+    run_until_caught_up(writer.queryName(_name("message_routing")))
+    return spark.read.schema(routed.schema).parquet(f"{run}/topics").select(*routed.columns)
+
+
 def _trainer(spark, run, **kw) -> StreamTrainer:
     store = ModelStore(spark, f"{run}/store")
     return StreamTrainer(store, f"{run}/staging", f"{run}/work", _name("stream_train"), **kw)

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.scoring import md5_bucket, noise_percentile, rule_score, threshold_label
 from lendflow.loans import CATEGORICAL, HOME_OWNERSHIP, LABEL, LOAN_INTENT, NUMERIC, PRIOR_DEFAULT
-from lendflow.operators.features import fit_features, fitting_sql, vocabulary_sql
+from lendflow.operators.features import FittedFeatures, fit_features, fitting_sql, vocabulary_sql
 from lendflow.operators.incremental import outcomes_frame, run_incremental, stage_by_batch
 from lendflow.operators.linear import LinearModel, newton_fit, train_steps
+from lendflow.operators.versions import version_sums
 from lendflow.functions.timecols import utc_day_number
 from lendflow.plans.common import archive, table
 from lendflow.session import new_run_dir
+from lendflow.sources.store import ModelStore, Snapshot
 
 
 def _pick(values: list[str], idx) -> F.Column:
@@ -70,7 +74,16 @@ def synthetic_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str, renumber: bool = False) -> list:
+@dataclass(frozen=True)
+class Backfill:
+    """What a backfill trained, with its frozen features and the usable rows of every batch."""
+
+    outcomes: list
+    features: FittedFeatures | None = None
+    usable: DataFrame | None = None
+
+
+def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str, renumber: bool = False) -> Backfill:
     """Stage rows by batch, fit features on batch 0 and freeze them, then train batch by batch.
 
     With ``renumber`` the batch column holds absolute UTC day numbers; batches
@@ -84,14 +97,14 @@ def _frozen_backfill(spark: SparkSession, rows: DataFrame, name: str, renumber:
     if renumber:
         first = staged.agg(F.min("batch_id")).first()[0]  # partition values only: no data columns are read
         if first is None:
-            return []
+            return Backfill([])
     fit_rows = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
     features = fit_features(staged.where(f"batch_id = {int(first)} AND {fit_rows}"), CATEGORICAL, NUMERIC)
     usable = F.expr(f"{fit_rows} AND {vocabulary_sql(features)}")
     outs = run_incremental(staged, "batch_id", LABEL, features, usable, f"{work}/encoded", staged=True)
     for o in outs:
         o.batch_id -= int(first)
-    return outs
+    return Backfill(outs, features, staged.where(usable).withColumn("batch_id", F.col("batch_id") - int(first)))
 
 
 def orders_yearly_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,18 +114,39 @@ def orders_yearly_training(spark: SparkSession, data_dir: str) -> DataFrame:
     year and frozen, and each year updates the model with the default steps.
     """
     apps = derive_applications(table(spark, data_dir, "orders"))
-    outs = _frozen_backfill(spark, apps, "orders-yearly")
+    outs = _frozen_backfill(spark, apps, "orders-yearly").outcomes
     return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "accuracy")
 
 
+def _archive_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive rows with an event time, and its UTC day number as batch_id."""
+    timed = archive(spark, data_dir).where(F.col("event_timestamp").isNotNull())
+    return timed.withColumn("batch_id", utc_day_number(F.col("event_timestamp")))
+
+
 def archive_backfill_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill from the record archive in daily batches of event time, reporting per-batch accuracy."""
-    a = archive(spark, data_dir)
-    rows = a.where(F.col("event_timestamp").isNotNull()).withColumn("batch_id", utc_day_number(F.col("event_timestamp")))
-    outs = _frozen_backfill(spark, rows, "archive-backfill", renumber=True)
+    outs = _frozen_backfill(spark, _archive_days(spark, data_dir), "archive-backfill", renumber=True).outcomes
     return outcomes_frame(spark, outs).select("batch_id", "model_id", "n_rows", "n_dropped", "accuracy")
 
 
+def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train through the archive day by day, save a model version per day, and score each version on later days only.
+
+    One row per version and later day with usable rows. All versions are scored in one scan of the staged rows.
+    """
+    schema = "batch_id bigint, model_id bigint, holdout_batch_id bigint, rows bigint, accuracy double, log_loss double"
+    trained = _frozen_backfill(spark, _archive_days(spark, data_dir), "holdout-backtest", renumber=True)
+    if not trained.outcomes:
+        return spark.createDataFrame([], schema)
+    store = ModelStore(spark, f"{new_run_dir(spark, 'holdout-backtest')}/store")
+    store.write_snapshots_many("holdout", [(o.batch_id, o.model_id, o.model, trained.features) for o in trained.outcomes])
+    versions = [Snapshot.from_row(r) for r in store.snapshots().orderBy("model_id").collect()]
+    names = spark.createDataFrame([(j, v.batch_id, v.model_id) for j, v in enumerate(versions)], "version int, batch_id bigint, model_id bigint")
+    scored = version_sums(trained.usable, versions, group="batch_id").join(names, "version").where("grp > batch_id AND n > 0")
+    return scored.selectExpr("batch_id", "model_id", "grp AS holdout_batch_id", "n AS rows", "hits / n AS accuracy", "loss / n AS log_loss")
+
+
 def full_batch_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     """The L2-regularised logistic default model trained to convergence on all usable archive rows.
 
@@ -150,7 +184,7 @@ def prequential_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     from lendflow.plans.common import decoded_topic
 
     d = decoded_topic(spark, data_dir).withColumn("batch_id", utc_day_number(F.col("msg_timestamp")))
-    outs = _frozen_backfill(spark, d, "prequential", renumber=True)
+    outs = _frozen_backfill(spark, d, "prequential", renumber=True).outcomes
     return outcomes_frame(spark, outs).select(
         "batch_id", "model_id", "rows", "accuracy_before", F.col("accuracy").alias("accuracy_after")
     )

@@ -4,7 +4,10 @@ import os
 
 import pytest
 
+from lendflow.operators.evaluation import labelled
+from lendflow.operators.versions import version_sums
 from lendflow.plans import archive, models, topic
+from lendflow.plans.common import archive as archive_rows
 
 
 def _plan(df) -> str:
@@ -41,3 +44,14 @@ def test_scans_read_only_needed_columns(spark, d):
     assert "person_income" not in scan and "application_id" not in scan
     p = _plan(topic.offset_range_read(spark, d, {0: (0, "latest")}))
     assert "EqualTo(partition,0)" in p  # the partition predicate reaches the Parquet scan
+
+
+def test_all_versions_are_scored_in_one_scan(spark, d):
+    versions = models._versions(spark, d, None)
+    assert len(versions) > 1
+    p = _plan(version_sums(labelled(archive_rows(spark, d)), versions))
+    assert p.count("FileScan parquet") == 1 and p.count("Exchange") == 1
+
+
+def test_heavy_keys_read_the_topic_once(spark, d):
+    assert _plan(topic.approx_heavy_keys(spark, d)).count("FileScan parquet") == 1
