@@ -2,8 +2,9 @@
 
 Numbers, names and units become typed placeholders. Windows of WORDS words of these templates are joined by hash
 between benchmark and documents. Where the windows of a document line up with an item, the changed values must also
-agree: wherever the item repeats a value, the document repeats the one that stands for it. A document leaks an item
-if at least SHARE of the item's windows are found so.
+agree: wherever the item repeats a value, the document repeats the one that stands for it. Windows of the words
+themselves, without regard to case, are joined too: they find copies in capitals, whose names don't look like names, and
+text that is mostly placeholders. A document leaks an item if at least SHARE of the item's windows are found either way.
 
 Items shorter than a window count as one window of their own length. Null texts have no windows. Rows with the same
 doc_id, or none, count as one document. A fixed-size bit filter of the benchmark's windows spares most document windows
@@ -29,13 +30,24 @@ _NUMBER, _NAME, _UNIT = np.uint64(11), np.uint64(12), np.uint64(13)
 
 
 def _hashes(words: list[str]) -> np.ndarray:
-    block = next(text_blocks(pa.array(words)))
-    return block.hashes(block.starts[:-1], block.starts[1:])
+    return np.concatenate([block.hashes(block.starts[:-1], block.starts[1:]) for block in text_blocks(pa.array(words))])
 
 
 _UNIT_KEYS = np.sort(_hashes(UNITS))
 
 
+def _folded(block: TextBlock, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word, equal for words that differ only in case."""
+    own = block.lowered().hashes(begin, end)
+    beyond = np.concatenate([[0], np.cumsum(block.data >= 0x80)])
+    wide = np.flatnonzero(beyond[end] > beyond[begin])  # only these need more than A to Z
+    if len(wide):
+        _, first, same = np.unique(own[wide], return_index=True, return_inverse=True)
+        words = b"\n".join(block.data[a:b].tobytes() for a, b in zip(begin[wide[first]], end[wide[first]], strict=True))
+        own[wide] = _hashes(words.decode("utf-8", "replace").casefold().split("\n"))[same]
+    return own
+
+
 def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Of each word its template symbol, its own hash and whether it is a slot; and each row's first word."""
     data = block.data
@@ -43,7 +55,7 @@ def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     point = np.flatnonzero((data[1:-1] == 46) | (data[1:-1] == 44)) + 1 if len(data) > 2 else np.zeros(0, int)
     solid[point[_DIGIT[data[point - 1]] & _DIGIT[data[point + 1]]]] = True  # 1,000.5 is one number
     begin, end, firsts = block.runs(solid)
-    own = block.lowered().hashes(begin, end)
+    own = _folded(block, begin, end)
     first = data[begin]
     second = data[np.minimum(begin + 1, len(data) - 1)] if len(data) else first
     accent = (first == 0xC3) & (second >= 0x80) & (second <= 0x9E)
@@ -58,24 +70,33 @@ def _windows(block: TextBlock, sizes: list[int], whole: bool, bits: np.ndarray |
     symbol, own, slot, firsts = _template(block)
     count, row = np.diff(firsts), owners(firsts)
     literal = np.concatenate([[0], np.cumsum(~slot)])
-    keys, places, length = [], [], []
-    for size in sizes:
-        key, at = windows(symbol, firsts, size)
-        key = mix(key + np.uint64(size))
-        use = literal[at + size] - literal[at] >= min(LITERALS, size)
-        if whole and size < WORDS:
-            use &= count[row[at]] == size
+    keys, places, length, exact = [], [], [], []
+
+    def add(key: np.ndarray, at: np.ndarray, size: np.ndarray, plain: bool) -> None:
+        key = mix(key + size.astype(np.uint64) * np.uint64(2) + np.uint64(plain))
         if bits is not None:
             place = (key % np.uint64(FILTER_BITS)).astype(np.int64)
-            use &= (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
-        keys.append(key[use])
-        places.append(at[use])
-        length.append(np.full(int(use.sum()), size))
-    keys, places, length = np.concatenate(keys), np.concatenate(places), np.concatenate(length)
+            use = (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+            key, at, size = key[use], at[use], size[use]
+        keys.append(key)
+        places.append(at)
+        length.append(size)
+        exact.append(np.full(len(at), plain))
+
+    for size in sizes:
+        for plain, words in ((True, own), (False, symbol)):
+            key, at = windows(words, firsts, size)
+            use = count[row[at]] == size if whole and size < WORDS else np.ones(len(at), bool)
+            if not plain:
+                literals = literal[at + size] - literal[at]
+                use &= (literals >= LITERALS) & (literals < size)  # without slots, it is the plain one
+            add(key[use], at[use], np.full(int(use.sum()), size), plain)
+    keys, places, length, exact = (np.concatenate(x) for x in (keys, places, length, exact))
     order = np.argsort(places, kind="stable")
-    keys, places, length = keys[order], places[order], length[order]
+    keys, places, length, exact = keys[order], places[order], length[order], exact[order]
     slots = np.flatnonzero(slot)
-    a, b = np.searchsorted(slots, places), np.searchsorted(slots, places + length)
+    a = np.searchsorted(slots, places)
+    b = np.where(exact, a, np.searchsorted(slots, places + length))
     values = lists(own[slots[ragged(a, b - a)]].view(np.int64), np.concatenate([[0], np.cumsum(b - a)]), pa.int64())
     found = pa.StructArray.from_arrays([pa.array(keys.view(np.int64)), pa.array(places - firsts[row[places]], pa.int32()), pa.array(length, pa.int32()), values], ["key", "place", "size", "slots"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(places, firsts), pa.int32()), found)
@@ -86,7 +107,7 @@ _TYPE = T.ArrayType(T.StructType([T.StructField("key", T.LongType()), T.StructFi
 
 
 def template_windows(rows: DataFrame, row_id: str, sizes: list[int], whole: bool = False, bits: np.ndarray | None = None) -> DataFrame:
-    """The template windows of each text: row_id, key, place, size, slots. With `whole`, only texts of just that length have
+    """The windows of each text: row_id, key, place, size, slots; those of the words themselves have no slots. With `whole`, only texts of just that length have
     windows shorter than WORDS; with `bits`, only windows that the filter knows are returned."""
     find = F.arrow_udf(lambda texts: joined([_windows(b, sizes, whole, bits) for b in text_blocks(texts)], _KIND), _TYPE).asNondeterministic()
     return rows.select(F.col(row_id), F.explode(find("text")).alias("w")).select(row_id, "w.*")
@@ -105,11 +126,13 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     asked = items.select("key", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
     hits = found.join(asked, "key").withColumn("values", F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")))
     lined = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")
+        F.collect_set(F.when(F.size("item_slots") == 0, F.col("item_place"))).alias("exact"),
+        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
-    agreeing = lined.where(F.size(F.array_distinct(F.transform("values", lambda v: v["a"]))) == F.size("values"))
-    whole = agreeing.groupBy("doc_id", "item_id").agg(
-        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.max(F.size(F.filter("values", lambda v: v["a"] != v["b"]))).alias("changed")
+    agree = F.size(F.array_distinct(F.transform("values", lambda v: v["a"]))) == F.size("values")
+    changed = F.when(agree, F.size(F.filter("values", lambda v: v["a"] != v["b"]))).otherwise(0)
+    whole = lined.select("doc_id", "item_id", F.when(agree, F.col("places")).otherwise(F.col("exact")).alias("places"), changed.alias("changed")).groupBy("doc_id", "item_id").agg(
+        F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("n"), F.max("changed").alias("changed")
     )
     windows_of = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
     share = whole.join(windows_of, "item_id").withColumn("share", F.col("n") / F.col("windows"))

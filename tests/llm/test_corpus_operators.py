@@ -131,6 +131,14 @@ def test_leaks_with_changed_names_and_numbers(spark):
     assert {(r["doc_id"], r["item_id"]): r["changed"] > 0 for r in found if r["share"] == 1.0} == {(1, 7): True, (3, 7): False}
 
 
+def test_leaks_in_other_letter_case(spark):
+    # made up for the test
+    item = "Zoë Doesbo und Émile Straßer kauften 12 Äpfel in Köln, und Doesbo zahlte ÉMILE 5 Euro"
+    docs = spark.createDataFrame([(1, f"SO. {item.upper()} TODAY"), (2, item.lower()), (3, item.title()), (4, _prose(5, 60))], PLAIN)
+    found = template_leaks.leaks(docs, spark.createDataFrame([(7, item)], "item_id bigint, text string")).collect()
+    assert sorted((r["doc_id"], r["share"], r["changed"]) for r in found) == [(1, 1.0, 0), (2, 1.0, 0), (3, 1.0, 0)]
+
+
 def test_archives_round_trip_and_reject_damage(spark):
     pages = [(1, "http://a/é\r\nX: y", "z" * 100), (2, "q", "z" * 100), (3, None, None), (4, "x", "z" * 99), (5, "x", "z" * 99), (6, "y", "\x00é" * 80), (None, "n", "z" * 100)]
     folder = new_run_dir(spark, "warc-test") + "/archive"
