@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders. Windows of WORDS words of th
 between benchmark and documents. Where the windows of a document line up with an item, the changed values must also
 agree: wherever the item repeats a value, the document repeats the one that stands for it. Windows of the words
 themselves, without regard to case, are joined too: they find copies in capitals, whose names don't look like names, and
-text that is mostly placeholders. A document leaks an item if at least SHARE of the item's windows are found either way.
+text that is mostly placeholders. A template window with fewer than LITERALS other words grows until it has them, if the
+text does; it stands for all windows inside it. A document leaks an item if at least SHARE of the item's windows are found either way.
 
 Items shorter than a window count as one window of their own length. Null texts have no windows. Rows with the same
 doc_id, or none, count as one document. A fixed-size bit filter of the benchmark's windows spares most document windows
@@ -17,7 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from lendflow.llm.textarrays import TextBlock, joined, lists, mix, owners, ragged, text_blocks, windows
+from lendflow.llm.textarrays import TextBlock, joined, lists, mix, owners, ragged, spans, text_blocks, windows
 
 WORDS, SHARE, LITERALS = 8, 0.5, 4
 FILTER_BITS = 1 << 23
@@ -66,6 +67,28 @@ def _template(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return symbol, own, symbol <= _UNIT, firsts
 
 
+def _longer(literal: np.ndarray, slot: np.ndarray, firsts: np.ndarray, row: np.ndarray, whole: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the windows that grew, to the right or to the left, from WORDS words with too few literals. With
+    `whole`, only as many as it takes to cover each text, so that their total length follows the text's."""
+    at = np.arange(max(0, len(slot) - WORDS + 1))
+    at = at[(at + WORDS <= firsts[row[at] + 1]) & (literal[at + WORDS] - literal[at] < LITERALS)]
+    literals = np.flatnonzero(~slot)
+    if len(literals) < LITERALS:
+        return at[:0], at[:0]
+    last, first = literal[at] + LITERALS - 1, literal[at + WORDS] - LITERALS
+    end = literals[np.minimum(last, len(literals) - 1)] + 1
+    right = (last < len(literals)) & (end <= firsts[row[at] + 1])
+    begin = literals[np.maximum(first, 0)]
+    left = (first >= 0) & (begin >= firsts[row[at]])
+    if whole:
+        left &= at + WORDS == firsts[row[at] + 1]
+        reach = 0
+        for k in np.flatnonzero(right).tolist():
+            right[k] = at[k] + WORDS > reach
+            reach = end[k] if right[k] else reach
+    return np.concatenate([at[right], begin[left]]), np.concatenate([end[right], at[left] + WORDS])
+
+
 def _windows(block: TextBlock, sizes: list[int], whole: bool, bits: np.ndarray | None) -> pa.Array:
     symbol, own, slot, firsts = _template(block)
     count, row = np.diff(firsts), owners(firsts)
@@ -83,7 +106,7 @@ def _windows(block: TextBlock, sizes: list[int], whole: bool, bits: np.ndarray |
         length.append(size)
         exact.append(np.full(len(at), plain))
 
-    for size in sizes:
+    for size in (s for s in sizes if s <= WORDS):
         for plain, words in ((True, own), (False, symbol)):
             key, at = windows(words, firsts, size)
             use = count[row[at]] == size if whole and size < WORDS else np.ones(len(at), bool)
@@ -91,6 +114,11 @@ def _windows(block: TextBlock, sizes: list[int], whole: bool, bits: np.ndarray |
                 literals = literal[at + size] - literal[at]
                 use &= (literals >= LITERALS) & (literals < size)  # without slots, it is the plain one
             add(key[use], at[use], np.full(int(use.sum()), size), plain)
+    begin, end = _longer(literal, slot, firsts, row, whole)
+    if not whole:
+        known = np.isin(end - begin, sizes)
+        begin, end = begin[known], end[known]
+    add(spans(symbol, begin, end), begin, end - begin, False)
     keys, places, length, exact = (np.concatenate(x) for x in (keys, places, length, exact))
     order = np.argsort(places, kind="stable")
     keys, places, length, exact = keys[order], places[order], length[order], exact[order]
@@ -120,14 +148,14 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     places = items.select(F.pmod("key", F.lit(FILTER_BITS)).cast("int").alias("bit")).distinct().toPandas()  # at most FILTER_BITS rows
     marked = np.zeros(FILTER_BITS, bool)
     marked[places["bit"].to_numpy(np.int64)] = True
-    sizes = [r["size"] for r in items.select("size").distinct().orderBy("size").collect()]  # at most WORDS rows
+    sizes = [r["size"] for r in items.select("size").distinct().orderBy("size").collect()]  # no more than the longest item has words
     found = template_windows(docs, "doc_id", sizes or [WORDS], bits=np.packbits(marked, bitorder="little"))
 
-    asked = items.select("key", "item_id", F.col("place").alias("item_place"), F.col("slots").alias("item_slots"))
+    asked = items.select("key", "item_id", F.col("place").alias("item_place"), F.sequence("place", F.col("place") + F.greatest(F.col("size") - WORDS, F.lit(0))).alias("covers"), F.col("slots").alias("item_slots"))
     hits = found.join(asked, "key").withColumn("values", F.arrays_zip(F.col("item_slots").alias("a"), F.col("slots").alias("b")))
     lined = hits.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(
-        F.collect_set(F.when(F.size("item_slots") == 0, F.col("item_place"))).alias("exact"),
-        F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
+        F.flatten(F.collect_set(F.when(F.size("item_slots") == 0, F.col("covers")))).alias("exact"),
+        F.flatten(F.collect_set("covers")).alias("places"), F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"),
     )
     agree = F.size(F.array_distinct(F.transform("values", lambda v: v["a"]))) == F.size("values")
     changed = F.when(agree, F.size(F.filter("values", lambda v: v["a"] != v["b"]))).otherwise(0)

@@ -131,6 +131,13 @@ def windows(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarr
     return mix(total[at]), at
 
 
+def spans(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each run hashes[begin:end] of any length, equal for equal runs."""
+    powers, inverse = _power_tables(len(hashes) + 1)
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[: len(hashes)], dtype=np.uint64)])
+    return mix((total[end] - total[begin]) * inverse[begin])
+
+
 def lists(values: np.ndarray, firsts: np.ndarray, kind: pa.DataType | None = None) -> pa.Array:
     """One list per row of `values`."""
     return pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(values, kind))

@@ -139,6 +139,16 @@ def test_leaks_in_other_letter_case(spark):
     assert sorted((r["doc_id"], r["share"], r["changed"]) for r in found) == [(1, 1.0, 0), (2, 1.0, 0), (3, 1.0, 0)]
 
 
+def test_leaks_of_items_full_of_numbers_and_names(spark):
+    # made up for the test
+    short = ["What is 12 times 7?", "Solve 3x + 5 = 20", "Convert 5 km to miles.", "Who wrote Hamlet?"]
+    row = "Sort these numbers {} 7 8 9 10 11 12 13 14 15 16 17 from small to large 21 22 23 24 25 26 27 28"
+    items = [*enumerate(short), (10, row.format(6))]
+    docs = [(k, f"so: {t} and more") for k, t in items] + [(20, f"so: {row.format(5).replace('1', '3')} and more"), (21, "so: 7 8 9 10 11 12 13 14 15 16 17 18 19 20")]
+    found = template_leaks.leaks(spark.createDataFrame(docs, PLAIN), spark.createDataFrame(items, "item_id bigint, text string")).collect()
+    assert {(r["doc_id"], r["item_id"]): (r["share"], r["changed"] > 0) for r in found} == {**{(k, k): (1.0, False) for k, _ in items}, (20, 10): (1.0, True)}
+
+
 def test_archives_round_trip_and_reject_damage(spark):
     pages = [(1, "http://a/é\r\nX: y", "z" * 100), (2, "q", "z" * 100), (3, None, None), (4, "x", "z" * 99), (5, "x", "z" * 99), (6, "y", "\x00é" * 80), (None, "n", "z" * 100)]
     folder = new_run_dir(spark, "warc-test") + "/archive"
