@@ -172,6 +172,16 @@ def test_url_rules_and_empty_tables(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_tokens_common_outside_the_list_block_nothing(spark):
+    # made up for the test
+    rules = [url_rules.HostRule("a.com", "/en/", "block"), url_rules.HostRule("b.com", "/", "allow")]
+    urls = [f"http://a.com/en/{('casino', 'x')[k % 2]}/{k}" for k in range(100)] + [f"http://b.com/{k}" for k in range(50)]
+    urls += [f"http://c{k}.org/en/{k}" for k in range(60)] + ["http://d.org/casino/1", "http://d.org/casino/2"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r["page"]["url"]: r["verdict"] for r in url_rules.judge(pages, rules).collect()}
+    assert all(v == ("block" if "a.com" in u or "casino" in u else "allow") for u, v in got.items())
+
+
 def test_empty_tables_give_empty_results(spark):
     none = spark.createDataFrame([], PLAIN)
     assert minmax_dedup.groups(none).count() == line_dedup.drop_shared_lines(none, "cut").count() == repeated_spans.cut_repeats(none, "cut").count() == 0
