@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, functions as F, types as T
 
-from lendflow.llm.textarrays import TextBlock, joined, lists, ragged, strings, text_blocks
+from lendflow.llm.textarrays import Remembered, TextBlock, joined, lists, ragged, strings, text_blocks
 
 _NONE = np.int32(2**31 - 1)
 _MARK = "▁"  # stands for a space in pieces
@@ -68,7 +68,7 @@ class Vocabulary:
         self.piece_bytes = np.frombuffer(b"".join(raw), np.uint8)
         self.piece_length = np.array([len(r) for r in raw], np.int64)
         self.piece_start = np.cumsum(self.piece_length) - self.piece_length
-        self.memory = _Memory()
+        self.memory = Remembered()
         self.opens_with_space = np.array([r[:1] == b" " and not sp.is_unknown(i) for i, r in zip(ids, raw, strict=True)])
 
     def look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -145,36 +145,6 @@ def _encode_block(vocabulary: Vocabulary, block: TextBlock) -> pa.Array:
     return lists(memory.ids[ragged(start[same], count[same])], total[np.searchsorted(begin, block.starts)], pa.int32())
 
 
-class _Memory:
-    """Ids of the segments met so far, by hash. It starts anew once it holds `most` segments."""
-
-    def __init__(self, most: int = 1 << 20):
-        self.most = most
-        self.clear()
-
-    def clear(self) -> None:
-        self.hashes, self.start, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        self.ids = np.zeros(0, np.int32)
-
-    def has(self, hashes: np.ndarray) -> np.ndarray:
-        if len(self.hashes) > self.most:
-            self.clear()
-        if not len(self.hashes):
-            return np.zeros(len(hashes), bool)
-        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
-
-    def add(self, hashes: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
-        """`hashes` in order, and not yet here."""
-        at = np.searchsorted(self.hashes, hashes)
-        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(count) - count)
-        self.count, self.hashes = np.insert(self.count, at, count), np.insert(self.hashes, at, hashes)
-        self.ids = np.concatenate([self.ids, ids])
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        at = np.searchsorted(self.hashes, hashes)
-        return self.start[at], self.count[at]
-
-
 def _encode_segments(vocabulary: Vocabulary, data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of every data[begin:end], one segment after the other, and how many each has."""
     size = end - begin

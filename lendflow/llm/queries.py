@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendflow.llm import line_dedup, minmax_dedup, piece_encoding, quality_ledger, repeated_spans, template_leaks, toxicity, url_rules, warc_archive
+from lendflow.llm import byte_encoding, line_dedup, minmax_dedup, phrase_mining, piece_encoding, quality_ledger, repeated_spans, template_leaks, toxicity, url_rules, warc_archive
+from lendflow.llm.textarrays import round_trips
 from lendflow.session import new_run_dir, table_path
 
 URL_RULES = [
@@ -68,13 +70,24 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return template_leaks.leaks(_table(spark, data_dir, "documents", "doc_id", "text"), _table(spark, data_dir, "benchmark", "item_id", "text"))
 
 
+def _coded(spark: SparkSession, data_dir: str, encode, decode) -> DataFrame:
+    """Digests of every document's ids and of what they decode to. One function does it all, a small block at a time, so
+    that ids and decoded texts neither leave the Python process nor need a second one."""
+    kind = "struct<n_tokens: bigint, ids_sha256: string, decoded_sha256: string>"
+    coded = F.arrow_udf(round_trips(encode, decode), kind).asNondeterministic()
+    return _table(spark, data_dir, "documents", "doc_id", "text").select("doc_id", coded("text").alias("coded")).select("doc_id", "coded.*")
+
+
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text that they decode to."""
-    model = tokenizer_model()
-    encoded = _table(spark, data_dir, "documents", "doc_id", "text").select("doc_id", piece_encoding.encode(F.col("text"), model).alias("ids"))
-    decoded = encoded.withColumn("text", piece_encoding.decode(F.col("ids"), model))
-    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+    model = Path(tokenizer_model()).read_bytes()
+    return _coded(spark, data_dir, piece_encoding.encoder(model), piece_encoding.decoder(model))
+
+
+def byte_encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's byte-level BPE ids and of the bytes that they decode to."""
+    ranks = Path(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken").read_bytes()
+    return _coded(spark, data_dir, byte_encoding.encoder(ranks), byte_encoding.decoder(ranks))
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +100,9 @@ def documents_without_shared_lines(spark: SparkSession, data_dir: str) -> DataFr
     """What remains of each document without lines that many documents share."""
     cut = line_dedup.drop_shared_lines(_table(spark, data_dir, "documents", "doc_id", "text"), "cut")
     return cut.select("doc_id", "cut.n_lines", "cut.n_dropped", F.sha2("cut.text", 256).alias("kept_sha256"))
+
+
+def strongest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words are most closely bound to each other."""
+    found = phrase_mining.strongest(phrase_mining.collocations(_table(spark, data_dir, "documents", "lang", "text")), 2000)
+    return found.select(F.col("language").alias("lang"), F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")

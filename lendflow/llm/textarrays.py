@@ -6,7 +6,8 @@ Hashes depend on the bytes alone, never on where a text stands, so they agree be
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 from functools import cached_property
 
 import numpy as np
@@ -172,3 +173,72 @@ def distinct(hashes: np.ndarray, row: np.ndarray, rows: int) -> tuple[np.ndarray
     new = np.ones(len(hashes), bool)
     new[1:] = (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1])
     return hashes[new], np.searchsorted(row[new], np.arange(rows + 1))
+
+
+class Remembered:
+    """Lists of ids by hash, such as the token ids of words met before. It starts anew once it holds `most` lists."""
+
+    def __init__(self, most: int = 1 << 20):
+        self.most = most
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.start, self.count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.ids = np.zeros(0, np.int32)
+
+    def has(self, hashes: np.ndarray) -> np.ndarray:
+        if len(self.hashes) > self.most:
+            self.clear()
+        if not len(self.hashes):
+            return np.zeros(len(hashes), bool)
+        return self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes
+
+    def add(self, hashes: np.ndarray, ids: np.ndarray, count: np.ndarray) -> None:
+        """`hashes` in order, and not yet here."""
+        at = np.searchsorted(self.hashes, hashes)
+        self.start = np.insert(self.start, at, len(self.ids) + np.cumsum(count) - count)
+        self.count, self.hashes = np.insert(self.count, at, count), np.insert(self.hashes, at, hashes)
+        self.ids = np.concatenate([self.ids, ids])
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.searchsorted(self.hashes, hashes)
+        return self.start[at], self.count[at]
+
+
+def digests(data: np.ndarray, starts: np.ndarray) -> list[str]:
+    """The SHA-256 of every row data[starts[r]:starts[r + 1]], in hex."""
+    view = memoryview(np.ascontiguousarray(data)).cast("B")
+    return [hashlib.sha256(view[a:b]).hexdigest() for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)]
+
+
+def id_digests(ids: np.ndarray, starts: np.ndarray) -> list[str]:
+    """The SHA-256 of every row's ids in decimal, with commas between them."""
+    values, which = np.unique(ids, return_inverse=True)
+    spelled = [f"{v},".encode() for v in values.tolist()]
+    length = np.array([len(s) for s in spelled], np.int64)
+    size, begin = length[which], (np.cumsum(length) - length)[which]
+    total = np.concatenate([[0], np.cumsum(size)])[starts]
+    text = np.frombuffer(b"".join(spelled), np.uint8)[ragged(begin, size)]
+    commas = np.diff(total) > 0  # the last comma of a row does not count
+    view = memoryview(text).cast("B") if len(text) else memoryview(b"")
+    return [hashlib.sha256(view[a : b - c]).hexdigest() for a, b, c in zip(total[:-1].tolist(), total[1:].tolist(), commas.tolist(), strict=True)]
+
+
+def round_trips(encode: Callable[[pa.Array], pa.Array], decode: Callable[[pa.Array], pa.Array], most: int = BLOCK_BYTES) -> Callable[[pa.Array], pa.Array]:
+    """A function from texts to the count and digest of their ids and the digest of what the ids decode to. Ids and decoded
+    texts of about `most` bytes of text are held at a time; a null counts as an empty text."""
+
+    def trips(texts: pa.Array) -> pa.Array:
+        counts, coded, back, row = [], [], [], 0
+        for block in text_blocks(texts, most):
+            ids = encode(texts.slice(row, block.rows))
+            firsts = np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            counts.append(np.diff(firsts))
+            coded += id_digests(ids.flatten().to_numpy(zero_copy_only=False), firsts)
+            for part in text_blocks(decode(ids), most):
+                back += digests(part.data, part.starts)
+            row += block.rows
+        n = np.concatenate(counts) if counts else np.zeros(0, np.int64)
+        return pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(coded, pa.string()), pa.array(back, pa.string())], ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return trips
