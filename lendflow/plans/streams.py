@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from lendflow.functions.decode import decode_messages
 from lendflow.functions.timecols import utc_date, utc_day_number
 from lendflow.loans import HOME_OWNERSHIP, LOAN_INTENT, NUMERIC, PRIOR_DEFAULT, RECORD_FIELDS, TOPIC_COLUMNS
-from lendflow.operators.evaluation import labelled
 from lendflow.operators.features import finite_sql, sql_string
-from lendflow.operators.scoring import score_records
+from lendflow.operators.linear import predict
+from lendflow.operators.scoring import score_records, snapshot_margin
 from lendflow.plans.common import restore_snapshot
 from lendflow.session import new_run_dir
 from lendflow.sources.store import ModelStore
@@ -193,64 +193,39 @@ def stream_scoring(spark: SparkSession, data_dir: str, query_id: str | None = No
     return spark.read.parquet(f"{run}/predictions")
 
 
-class _DayOrigin:
-    """Day 0 of a run: the earliest broker day of its first non-empty micro-batch, kept in a store."""
-
-    def __init__(self, store: ModelStore, run_key: str):
-        self.store, self.key, self.day = store, run_key, None
-
-    def get(self, batch: DataFrame) -> int | None:
-        if self.day is None:
-            self.day = self.store.origin(self.key)
-        if self.day is None:
-            d = batch.agg(F.min(utc_day_number(F.col("msg_timestamp")))).collect()[0][0]
-            if d is None:
-                return None
-            self.store.write_origin(self.key, int(d))
-            self.day = int(d)
-        return self.day
-
-
 def stream_accuracy_monitor(spark: SparkSession, data_dir: str, query_id: str | None = None, run_dir: str | None = None) -> DataFrame:
     """Per daily batch of the stream: a fixed saved model's accuracy and predicted versus observed default rate.
 
-    Every micro-batch appends one partial-sum row per daily batch it touches;
-    the monitoring view adds them up.
+    Every micro-batch logs one row of sums for each day it touches, also for days without a scored message, since
+    batch 0 is the earliest day of all messages. The monitoring view adds the sums up and numbers the days.
     """
     run = run_dir or new_run_dir(spark, "accuracy-monitor")
     snap = restore_snapshot(spark, data_dir, query_id)
-    schema = "batch_id bigint, rows bigint, accuracy double, predicted_rate double, default_rate double"
     if snap is None:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], "batch_id bigint, rows bigint, accuracy double, predicted_rate double, default_rate double")
     log = EpochLog(spark, f"{run}/monitor")
-    origin = _DayOrigin(ModelStore(spark, f"{run}/state"), "monitor")
+    encodable, margin = snapshot_margin(snap)
+    scored = F.when(encodable & F.coalesce(F.col("label").isin(0, 1), F.lit(False)), margin)
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        decoded = decode_messages(batch).persist()
-        try:
-            d0 = origin.get(decoded)
-            if d0 is None:
-                return
-            scored = labelled(score_records(decoded, snap, ["msg_timestamp", "label"]))
-            part = scored.groupBy((utc_day_number(F.col("msg_timestamp")) - F.lit(d0)).alias("batch_id")).agg(
-                F.count(F.lit(1)).alias("rows"),
-                F.sum(F.when(F.col("prediction") == F.col("label"), 1).otherwise(0)).alias("right"),
-                F.sum("prediction").alias("predicted"),
-                F.sum("label").alias("defaults"),
-            )
-            log.write(part, epoch_id)
-        finally:
-            decoded.unpersist()
+        found = decode_messages(batch).select(utc_day_number(F.col("msg_timestamp")).alias("day"), "label", scored.alias("margin"))
+        prediction = predict(F.col("margin"))
+        sums = found.groupBy("day").agg(
+            F.count("margin").alias("rows"),
+            F.sum(F.when(F.col("margin").isNotNull() & (prediction == F.col("label")), 1).otherwise(0)).alias("right"),
+            F.sum(F.when(F.col("margin").isNotNull(), prediction).otherwise(0)).alias("predicted"),
+            F.sum(F.when(F.col("margin").isNotNull(), F.col("label")).otherwise(0)).alias("defaults"),
+        )
+        log.write(sums, epoch_id)
 
     writer = stream_topic(spark, TopicSource.table(data_dir)).writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(handle)
     run_until_caught_up(writer.queryName(_name("accuracy_monitor")))
-    try:
-        parts = log.read()
-    except Exception:
-        return spark.createDataFrame([], schema)
-    g = parts.groupBy("batch_id").agg(*[F.sum(c).alias(c) for c in ["rows", "right", "predicted", "defaults"]])
-    return g.select(
-        F.col("batch_id").cast("bigint"), F.col("rows").cast("bigint"),
+    parts = log.read("day bigint, rows bigint, right bigint, predicted bigint, defaults bigint, _epoch bigint")
+    first = parts.agg(F.min("day")).first()[0]
+    days = parts.groupBy("day").agg(*[F.sum(c).alias(c) for c in ["rows", "right", "predicted", "defaults"]]).where("rows > 0")
+    return days.select(
+        (F.col("day") - F.lit(first)).cast("bigint").alias("batch_id"),
+        "rows",
         (F.col("right") / F.col("rows")).alias("accuracy"),
         (F.col("predicted") / F.col("rows")).alias("predicted_rate"),
         (F.col("defaults") / F.col("rows")).alias("default_rate"),

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendflow.sources.store import path_exists
+
 
 class EpochLog:
     def __init__(self, spark: SparkSession, path: str):
@@ -27,8 +29,13 @@ class EpochLog:
             .parquet(self.path)
         )
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+    def read(self, schema: str | None = None) -> DataFrame:
+        """All logged rows. With their ``schema`` given, a log that no micro-batch has written to reads as empty."""
+        if schema is None:
+            return self.spark.read.parquet(self.path)
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
 
     def current(self, keys: list[str], order: list[str]) -> DataFrame:
         """The greatest version of every key by ``order`` (then by epoch), as a partial aggregate."""
