@@ -2,7 +2,7 @@ r"""Phrases of two or three words that stand together more often than their word
 
 A to Z count in lower case. Texts are cut into pieces at . , ; : ! ? and line breaks, and pieces into words at spaces and
 tabs; a phrase lies within one piece. Every word begins a suffix of up to three words. Suffixes are routed by their first
-two words to buckets of about a million, equal ones of a block of text as one with a count. In its bucket, a multikey
+two words to buckets of about half a million, equal ones that stand near each other as one with a count. In its bucket, a multikey
 three-way quicksort moves pointers to suffixes: by the first word, then within equal ones by the second, then by the
 third. The size of an equal partition is the phrase's count. A partition with fewer suffixes than a phrase needs is
 abandoned. The sort works on all partitions of a bucket at once, one pivot each.
@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 from lendflow.llm.textarrays import SPACE, TextBlock, mix, owners, ragged, strings, text_blocks
 from lendflow.session import stored
 
-BLOCK_BYTES = 1 << 23
-BUCKET_WORDS = 1 << 20
+BUCKET_WORDS = 1 << 19
+#: Suffixes that are compared, and blocks whose words are added up, before they leave their task.
+ROUTED_TOGETHER = 1 << 20
+COUNTED_TOGETHER = 8
 #: The bytes that end a piece; space and tab only end a word.
 BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _KEYS = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
@@ -35,7 +37,7 @@ _KEYS = [np.uint64(k) for k in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667
 def _words(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[TextBlock, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """For each block of rows: the block, begin and end of every word, its row, its piece and its key."""
     row = 0
-    for block in text_blocks(texts, BLOCK_BYTES):
+    for block in text_blocks(texts):
         block = block.lowered()
         begin, end, firsts = block.runs(~(SPACE | BREAKS)[block.data])
         named = next(text_blocks(languages.slice(row, block.rows), 1 << 40))
@@ -47,14 +49,26 @@ def _words(texts: pa.Array, languages: pa.Array) -> Iterator[tuple[TextBlock, np
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    names = ["language", "word", "key"]
+
+    def added(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = pa.Table.from_batches(parts).group_by(names).aggregate([("n", "sum")])
+        yield from total.select([*names, "n_sum"]).rename_columns([*names, "n"]).to_batches()
+
+    parts = []
     for batch in batches:
         languages, row = batch["language"], 0
         for block, begin, end, owner, _, key in _words(batch["text"], languages):
             key, first, count = np.unique(key, return_index=True, return_counts=True)
             size = (end - begin)[first]
             words = strings(block.data[ragged(begin[first], size)], np.concatenate([[0], np.cumsum(size)]))
-            yield pa.RecordBatch.from_arrays([languages.take(pa.array(owner[first] + row)), words, pa.array(key.view(np.int64)), pa.array(count, pa.int64())], ["language", "word", "key", "n"])
+            parts.append(pa.RecordBatch.from_arrays([languages.take(pa.array(owner[first] + row)), words, pa.array(key.view(np.int64)), pa.array(count, pa.int64())], [*names, "n"]))
             row += block.rows
+            if len(parts) == COUNTED_TOGETHER:
+                yield from added(parts)
+                parts = []
+    if parts:
+        yield from added(parts)
 
 
 def _mixed(*keys: np.ndarray) -> np.ndarray:
@@ -65,40 +79,49 @@ def _route(buckets: int, hot: np.ndarray):
     """Suffixes of a table's texts as one row of packed arrays for each block and bucket. Buckets from `buckets` on hold
     the suffixes that are spread by all three words."""
 
+    def pack(first: np.ndarray, second: np.ndarray, third: np.ndarray) -> Iterator[pa.RecordBatch]:
+        _, one, count = np.unique(_mixed(first, second, third), return_index=True, return_counts=True)
+        first, second, third = first[one], second[one], third[one]
+        bucket = (_mixed(first, second) % np.uint64(buckets)).astype(np.int64)
+        crowded = np.flatnonzero(np.isin(first, hot) & np.isin(second, hot)) if len(hot) else np.zeros(0, np.int64)
+        if len(crowded):
+            # Each pair of hot words goes to its bucket once, and what follows it is spread.
+            spread = crowded[third[crowded] != 0]
+            apart = (_mixed(first[spread], second[spread], third[spread]) % np.uint64(buckets)).astype(np.int64) + buckets
+            _, at, same = np.unique(_mixed(first[crowded], second[crowded]), return_index=True, return_inverse=True)
+            pairs, times = crowded[at], np.bincount(same, weights=count[crowded]).astype(np.int64)
+            rest = np.delete(np.arange(len(first)), crowded)
+            pick = np.concatenate([rest, pairs, spread])
+            third = np.concatenate([third[rest], np.zeros(len(pairs), np.uint64), third[spread]])
+            count = np.concatenate([count[rest], times, count[spread]])
+            bucket = np.concatenate([bucket[rest], bucket[pairs], apart])
+            first, second = first[pick], second[pick]
+        near = first >> np.uint64(32) << np.uint64(32) | second >> np.uint64(32)
+        order = np.lexsort((near, bucket))  # equal words side by side compress well
+        bucket = bucket[order]
+        heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
+        packed = [a[order] for a in (first, second, third, count.astype(np.uint32))]
+        ranges = list(zip(heads.tolist(), [*heads[1:].tolist(), len(bucket)], strict=True))
+        for some in range(0, len(ranges), 256):
+            part = ranges[some : some + 256]
+            columns = [pa.array([a[i:j].tobytes() for i, j in part], pa.binary()) for a in packed]
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[[i for i, _ in part]]), *columns], ["bucket", "first", "second", "third", "n"])
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
         for batch in batches:
             for _, _, _, owner, piece, key in _words(batch["text"], batch["language"]):
                 joins = np.zeros(len(key) + 2, bool)  # whether a word and the next one share a piece
                 joins[: max(len(key) - 1, 0)] = (owner[1:] == owner[:-1]) & (piece[1:] == piece[:-1])
-                at = np.flatnonzero(joins[:-2])
-                if not len(at):
-                    continue
-                first, second = key[at], key[at + 1]
-                third = np.where(joins[at + 1], np.append(key, np.uint64(0))[np.minimum(at + 2, len(key))], np.uint64(0))
-                _, one, count = np.unique(_mixed(first, second, third), return_index=True, return_counts=True)
-                first, second, third = first[one], second[one], third[one]
-                bucket = (_mixed(first, second) % np.uint64(buckets)).astype(np.int64)
-                crowded = np.flatnonzero(np.isin(first, hot) & np.isin(second, hot)) if len(hot) else np.zeros(0, np.int64)
-                if len(crowded):
-                    spread = crowded[third[crowded] != 0]
-                    apart = (_mixed(first[spread], second[spread], third[spread]) % np.uint64(buckets)).astype(np.int64) + buckets
-                    pair, at, same = np.unique(_mixed(first[crowded], second[crowded]), return_index=True, return_inverse=True)
-                    pairs, times = crowded[at], np.bincount(same, weights=count[crowded], minlength=len(pair)).astype(np.int64)
-                    rest = np.delete(np.arange(len(first)), crowded)
-                    pick = np.concatenate([rest, pairs, spread])
-                    ends = np.concatenate([third[rest], np.zeros(len(pairs), np.uint64), third[spread]])
-                    count = np.concatenate([count[rest], times, count[spread]])
-                    bucket = np.concatenate([bucket[rest], bucket[pairs], apart])
-                    first, second, third = first[pick], second[pick], ends
-                order = np.lexsort((second >> np.uint64(32) | first >> np.uint64(32) << np.uint64(32), bucket))  # equal words side by side compress well
-                bucket = bucket[order]
-                heads = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]]))
-                packed = [a[order] for a in (first, second, third, np.minimum(count, 2**32 - 1).astype(np.uint32))]
-                ranges = list(zip(heads.tolist(), [*heads[1:].tolist(), len(bucket)], strict=True))
-                for some in range(0, len(ranges), 256):
-                    part = ranges[some : some + 256]
-                    columns = [pa.array([a[i:j].tobytes() for i, j in part], pa.binary()) for a in packed]
-                    yield pa.RecordBatch.from_arrays([pa.array(bucket[[i for i, _ in part]]), *columns], ["bucket", "first", "second", "third", "n"])
+                at, after = np.flatnonzero(joins[:-2]), np.append(key, np.uint64(0))
+                if len(at):
+                    waiting.append((key[at], key[at + 1], np.where(joins[at + 1], after[np.minimum(at + 2, len(key))], np.uint64(0))))
+                    size += len(at)
+                if size >= ROUTED_TOGETHER:
+                    yield from pack(*(np.concatenate(part) for part in zip(*waiting, strict=True)))
+                    waiting, size = [], 0
+        if waiting:
+            yield from pack(*(np.concatenate(part) for part in zip(*waiting, strict=True)))
 
     return route
 
