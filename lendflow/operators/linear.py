@@ -1,11 +1,10 @@
 """Logistic regression trained with distributed aggregates.
 
-Every gradient step is one Spark aggregate over the training rows: the
-executors compute sigmoid residuals and their products with each feature
-slot, Spark sums them with partial (map-side) aggregation, and only the
-(d + 1)-value gradient reaches the driver, which updates the weights. The
-weights enter the next step as literals, so the rows never leave the
-executors and driver memory does not depend on the batch size.
+Every gradient step is one pass over the training rows: the executors compute
+sigmoid residuals and their products with each feature slot, every task returns
+its sums, and the driver adds them up and updates the weights. The weights travel
+with the next pass, so the rows never leave the executors and driver memory does
+not depend on the batch size.
 
 The incremental update applied per batch (defaults: 5 steps, learning rate 1,
 L2 strength 1e-4, intercept unpenalised):
@@ -134,6 +133,61 @@ def gradient_stats(
     }
 
 
+class TrainingRows:
+    """Labels and feature slots as numpy blocks that stay on the executors between passes.
+
+    A pass is one small job without SQL planning, so a training may make many. Each task returns one array of sums. Lost
+    blocks are built again from the rows.
+    """
+
+    def __init__(self, rows: DataFrame, slots: list[str], label: str):
+        columns = [f"CAST(`{label}` AS DOUBLE) AS y", *[f"CAST(`{s}` AS DOUBLE) AS x{i}" for i, s in enumerate(slots)]]
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                block = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
+                yield pa.RecordBatch.from_arrays([pa.array([block.tobytes()], pa.binary())], ["block"])
+
+        self.width = len(slots)
+        self.blocks = rows.selectExpr(*columns).mapInArrow(pack, "block binary").rdd.map(lambda r: bytes(r[0])).persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        self.blocks.unpersist()
+
+    def total(self, sums: Callable[[np.ndarray, np.ndarray], np.ndarray], other: "TrainingRows | None" = None) -> tuple[np.ndarray, np.ndarray]:
+        """What ``sums`` gives for labels and slots, added up over all blocks; the second array is that of ``other``."""
+        width = self.width
+
+        def added(blocks: Iterator[bytes]) -> Iterator[np.ndarray | float]:
+            total = 0.0
+            for block in blocks:
+                data = np.frombuffer(block).reshape(-1, width + 1)
+                total = total + sums(data[:, 0], data[:, 1:])
+            yield total
+
+        blocks, own = self.blocks, self.blocks.getNumPartitions()
+        if other is not None:
+            blocks = blocks.context.union([blocks, other.blocks])
+        parts = blocks.mapPartitions(added).collect()
+        return sum(parts[:own], np.zeros(1)), sum(parts[own:], np.zeros(1))
+
+
+def _gradient_sums(model: LinearModel) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Rows, right predictions, and the sums of residuals and of residuals times each slot."""
+    weights, intercept = np.array(model.weights, dtype=float), float(model.intercept)
+
+    def sums(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+        m = x @ weights + intercept
+        r = 1.0 / (1.0 + np.exp(-np.clip(m, -700.0, 700.0))) - y
+        return np.concatenate([[len(y), np.count_nonzero((m > 0) == (y == 1.0)), r.sum()], r @ x])
+
+    return sums
+
+
+def _stats(total: np.ndarray) -> GradientStats | None:
+    return GradientStats(n=int(total[0]), correct=int(total[1]), sum_r=float(total[2]), sum_rx=total[3:]) if total[0] > 0 else None
+
+
 def gradient_step(model: LinearModel, st: GradientStats, lr: float, alpha: float) -> LinearModel:
     """Apply one update from the aggregated sums."""
     w = np.array(model.weights, dtype=float)
@@ -181,56 +235,48 @@ def train_batches(
 
     ``staged`` holds the usable rows of every batch (ideally partitioned by
     ``batch_col`` on storage, so each batch reads only its own files). Each
-    batch is cached while it is worked on and released afterwards, so at most
-    two batches are held at once; with ``batch_rows`` known, a cached batch
-    is coalesced to about ``rows_per_partition`` rows per partition, which
-    keeps task overhead low for small batches and parallelism for large ones.
+    batch is cached as blocks while it is worked on and released afterwards, so
+    at most two batches are held at once; with ``batch_rows`` known, it is
+    coalesced to about ``rows_per_partition`` rows per partition, which keeps
+    task overhead low for small batches and parallelism for large ones.
     The accuracy of batch d after its update and the first gradient of batch
-    d + 1 use the same weights, so one aggregate computes both, as conditional
-    sums. ``on_batch`` is called in batch order as
+    d + 1 use the same weights, so one pass computes both. ``on_batch`` is called in batch order as
     soon as a batch's outcome is final (for example to write metrics and a
     snapshot). Batches without rows are skipped and take no model id.
     """
     outcomes: list[BatchOutcome] = []
-    prev: tuple[int, DataFrame, BatchOutcome] | None = None
+    prev: tuple[TrainingRows, BatchOutcome] | None = None
     next_id = first_model_id
-    cols = [F.col(label)] + [F.col(s) for s in slots]
-    def finish(entry, correct_after):
-        bid, df, out = entry
-        out.correct_after = correct_after
-        df.unpersist()
+
+    def finish(entry: tuple[TrainingRows, BatchOutcome], total: np.ndarray) -> None:
+        rows, out = entry
+        out.correct_after = int(total[1])
+        rows.release()
         outcomes.append(out)
         if on_batch:
             on_batch(out)
 
     for d in batch_ids:
-        cur = staged.where(F.col(batch_col) == F.lit(int(d))).select(*cols)
+        cur = staged.where(F.col(batch_col) == F.lit(int(d)))
         if batch_rows and d in batch_rows:
             cur = cur.coalesce(max(1, -(-batch_rows[d] // rows_per_partition)))
-        cur = cur.persist(StorageLevel.MEMORY_AND_DISK)
-        parts = cur.withColumn("_b", F.lit(int(d)))
-        keys = [int(d)]
+        cur = TrainingRows(cur, slots, label)
+        total, last = cur.total(_gradient_sums(model), prev[0] if prev else None)
         if prev is not None:
-            parts = prev[1].withColumn("_b", F.lit(int(prev[0]))).unionByName(parts)
-            keys = [int(prev[0]), int(d)]
-        stats = gradient_stats(parts, slots, label, model, group="_b", groups=keys)
-        if prev is not None:
-            finish(prev, stats[prev[0]].correct if prev[0] in stats else 0)
+            finish(prev, last)
             prev = None
-        st = stats.get(int(d))
+        st = _stats(total)
         if st is None:
-            cur.unpersist()
+            cur.release()
             continue
         before = st.correct
         model = gradient_step(model, st, lr, alpha)
         for _ in range(steps - 1):
-            st = gradient_stats(cur, slots, label, model)[None]
-            model = gradient_step(model, st, lr, alpha)
-        prev = (int(d), cur, BatchOutcome(int(d), next_id, st.n, before, 0, model))
+            model = gradient_step(model, _stats(cur.total(_gradient_sums(model))[0]), lr, alpha)
+        prev = (cur, BatchOutcome(int(d), next_id, st.n, before, 0, model))
         next_id += 1
     if prev is not None:
-        st = gradient_stats(prev[1], slots, label, model)
-        finish(prev, st[None].correct if st else 0)
+        finish(prev, prev[0].total(_gradient_sums(model))[0])
     return outcomes
 
 
@@ -245,19 +291,19 @@ def train_steps(
 ) -> tuple[LinearModel, int, int]:
     """Run ``steps`` updates over one set of rows; returns (model, rows, right predictions after).
 
-    Each step is one distributed aggregate.
+    Each step is one pass over the cached rows.
     """
-    data = rows.select(F.col(label), *[F.col(s) for s in slots]).persist(StorageLevel.MEMORY_AND_DISK)
+    data = TrainingRows(rows, slots, label)
     try:
         for _ in range(steps):
-            st = gradient_stats(data, slots, label, model).get(None)
+            st = _stats(data.total(_gradient_sums(model))[0])
             if st is None:
                 return model, 0, 0
             model = gradient_step(model, st, lr, alpha)
-        st = gradient_stats(data, slots, label, model).get(None)
-        return model, st.n, st.correct
+        st = _stats(data.total(_gradient_sums(model))[0])
+        return (model, st.n, st.correct) if st else (model, 0, 0)
     finally:
-        data.unpersist()
+        data.release()
 
 
 def newton_fit(
@@ -270,44 +316,31 @@ def newton_fit(
 ) -> tuple[LinearModel, float, float, int]:
     """Minimise mean log loss + penalty * |w|^2 (intercept unpenalised) by damped Newton steps.
 
-    Each iteration is one aggregate returning the loss, the gradient and the
-    (d + 1) x (d + 1) Hessian sums; the driver solves the small linear system.
+    Each iteration is one pass that returns the sums of the loss, the gradient
+    and the (d + 1) x (d + 1) Hessian; the driver solves the small linear system.
     Returns (model, objective, training accuracy, rows).
     """
     d = len(slots)
-    data = rows.selectExpr(f"CAST(`{label}` AS DOUBLE) AS _y", *[f"`{s}` AS _x{i}" for i, s in enumerate(slots)])
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
+    data = TrainingRows(rows, slots, label)
 
     def evaluate(theta: np.ndarray):
-        xs = ["1.0D"] + [f"_x{i}" for i in range(d)]
-        m = " + ".join([f"({float(theta[0])!r}D)"] + [f"({float(theta[i + 1])!r}D) * _x{i}" for i in range(d)])
-        proj = data.selectExpr(f"{m} AS _m", "_y", *[f"_x{i}" for i in range(d)])
-        proj = proj.selectExpr(
-            "_m", "_y", *[f"_x{i}" for i in range(d)],
-            "1.0D / (1.0D + exp(-_m)) AS _p",
-        )
-        aggs = [
-            "count(1) AS n",
-            "sum(CASE WHEN _y = 1.0D THEN greatest(-_m, 0.0D) + log1p(exp(-abs(_m))) "
-            "ELSE greatest(_m, 0.0D) + log1p(exp(-abs(_m))) END) AS loss",
-            "sum(CASE WHEN (CASE WHEN _m > 0 THEN 1.0D ELSE 0.0D END) = _y THEN 1 ELSE 0 END) AS correct",
-        ]
-        aggs += [f"sum((_p - _y) * {xs[i]}) AS g{i}" for i in range(d + 1)]
-        aggs += [f"sum(_p * (1.0D - _p) * {xs[i]} * {xs[j]}) AS h{i}_{j}" for i in range(d + 1) for j in range(i, d + 1)]
-        row = proj.selectExpr(*aggs).collect()[0]
-        n = int(row["n"])
+        def sums(y: np.ndarray, x: np.ndarray) -> np.ndarray:
+            x = np.column_stack([np.ones(len(y)), x])
+            m = x @ theta
+            p = 1.0 / (1.0 + np.exp(-np.clip(m, -700.0, 700.0)))
+            loss = np.logaddexp(0.0, np.where(y == 1.0, -m, m)).sum()
+            hessian = x.T @ (x * (p * (1.0 - p))[:, None])
+            return np.concatenate([[len(y), np.count_nonzero((m > 0) == (y == 1.0)), loss], (p - y) @ x, hessian.ravel()])
+
+        total = data.total(sums)[0]
+        n = int(total[0])
         if n == 0:
-            return n, 0.0, 0, None, None
+            return 0, 0.0, 0, None, None
         w = theta[1:]
-        obj = row["loss"] / n + penalty * float(w @ w)
-        g = np.array([row[f"g{i}"] for i in range(d + 1)]) / n
+        g, h = total[3 : d + 4] / n, total[d + 4 :].reshape(d + 1, d + 1) / n
         g[1:] += 2 * penalty * w
-        h = np.zeros((d + 1, d + 1))
-        for i in range(d + 1):
-            for j in range(i, d + 1):
-                h[i, j] = h[j, i] = row[f"h{i}_{j}"] / n
         h[1:, 1:] += 2 * penalty * np.eye(d)
-        return n, obj, int(row["correct"]), g, h
+        return n, float(total[2]) / n + penalty * float(w @ w), int(total[1]), g, h
 
     try:
         theta = np.zeros(d + 1)
@@ -329,4 +362,4 @@ def newton_fit(
             theta, obj, correct, g, h = cand, obj2, correct2, g2, h2
         return LinearModel(tuple(theta[1:].tolist()), float(theta[0])), obj, correct / n, n
     finally:
-        data.unpersist()
+        data.release()
