@@ -84,6 +84,11 @@ def fit_quality(margin: np.ndarray, valid: np.ndarray, label: np.ndarray) -> lis
     return [valid, valid & ((margin > 0) == (y == 1)), np.where(valid, np.logaddexp(0.0, np.where(y == 1, -margin, margin)), 0.0)]
 
 
+def quality_on_shared_rows(margin: np.ndarray, valid: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
+    """As ``fit_quality``, on the rows that all versions can score."""
+    return fit_quality(margin, np.broadcast_to(valid.all(axis=1, keepdims=True), valid.shape), label)
+
+
 def changes_to_next(margin: np.ndarray, valid: np.ndarray, label: np.ndarray) -> list[np.ndarray]:
     """Rows that a version and the next one both score, and those whose predicted class differs."""
     both = np.zeros_like(valid)

@@ -24,7 +24,7 @@ from lendflow.plans.common import restore_snapshot
 from lendflow.session import new_run_dir
 from lendflow.sources.store import ModelStore
 from lendflow.sources.topic import TopicSource, stream_topic
-from lendflow.streaming.runner import run_until_caught_up
+from lendflow.streaming.runner import run_until_caught_up, stop_when_caught_up
 from lendflow.streaming.tables import EpochLog
 from lendflow.streaming.trainer import (
     EpochTrainer,
@@ -33,6 +33,7 @@ from lendflow.streaming.trainer import (
     StreamTrainer,
     final_metrics,
     run_stream_trainer,
+    start_stream_trainer,
 )
 
 INGEST_COLUMNS = ["topic", "partition", "offset", "key_text", *RECORD_FIELDS, "event_timestamp"]
@@ -112,6 +113,27 @@ def stream_train(
     return final_metrics(trainer.store, run_id)
 
 
+def live_topic_training(
+    spark: SparkSession,
+    data_dir: str,
+    run_dir: str | None = None,
+    source: TopicSource | None = None,
+    interval: str = "30 seconds",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """The trainer on a live topic: each day is trained once a later one has begun, the open day is held back.
+
+    The job looks for new messages every ``interval``. Here it is stopped once it has caught up with the topic; started
+    again on the same ``run_dir``, it goes on where it stopped, with the open day's messages. Late messages train too.
+    Returns the metrics of all closed days. ``start_stream_trainer`` runs the same job until someone stops it.
+    """
+    run = run_dir or new_run_dir(spark, "live-train")
+    trainer = _trainer(spark, run, live=True)
+    query = start_stream_trainer(spark, source or TopicSource.table(data_dir), run, trainer, interval, max_files_per_trigger)
+    stop_when_caught_up(query)
+    return final_metrics(trainer.store, str(query.id))
+
+
 def stream_train_resume(
     spark: SparkSession,
     data_dir: str,

@@ -4,7 +4,8 @@ Layout under one store folder::
 
     metrics/query_id=<run>/batch_id=<n>/part-*.parquet
     snapshots/query_id=<run>/batch_id=<n>/part-*.parquet
-    origin/query_id=<run>/part-*.parquet
+    progress/query_id=<run>/batch_id=0/part-*.parquet
+    service/number=<n>/part-*.parquet
 
 Writes replace the (run, batch) partition they belong to (dynamic partition
 overwrite), so replaying a batch rewrites its records instead of adding to
@@ -58,6 +59,9 @@ METRICS_SCHEMA = T.StructType(
 )
 
 
+_CUTS = "array<struct<from_batch: bigint, at: bigint>>"
+
+
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -104,6 +108,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a glob pattern names."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return [str(f.getPath()) for f in p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(p) or []]
+
+
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
@@ -179,12 +189,26 @@ class ModelStore:
             rows.append((int(b), int(m), query_id, [float(w) for w in model.weights], float(model.intercept), cols["categories"], cols["numerics"], now, True))
         _write_partitions(self.spark.createDataFrame(rows, SNAPSHOT_SCHEMA), f"{self.path}/snapshots")
 
-    def write_progress(self, query_id: str, origin_day: int, epoch: int, from_batch: int):
-        """Record, before training, that the batches from ``from_batch`` on are (re)trained with all input up to
-        ``epoch``, and which day is batch 0."""
-        cols = [("origin_day", _sql_value(int(origin_day))), ("epoch", _sql_value(int(epoch))), ("from_batch", _sql_value(int(from_batch))), ("written_at", "current_timestamp()")]
+    def write_progress(self, query_id: str, origin_day: int, epoch: int, from_batch: int | None = None):
+        """Record, before training, which day is batch 0 and that all input up to ``epoch`` is in.
+
+        With ``from_batch``, what was written for that batch and later ones no longer counts; they are trained again.
+        """
+        last = self.progress(query_id)
+        cuts = [(c["from_batch"], c["at"]) for c in (last["cuts"] if last else []) if from_batch is None or c["from_batch"] < from_batch]
+        if from_batch is not None:
+            cuts.append((int(from_batch), int(_now().timestamp() * 1_000_000)))
+        listed = ", ".join(f"named_struct('from_batch', {_sql_value(b)}, 'at', {_sql_value(t)})" for b, t in cuts)
+        cols = [("origin_day", _sql_value(int(origin_day))), ("epoch", _sql_value(int(epoch))), ("cuts", f"CAST(array({listed}) AS {_CUTS})"), ("written_at", "current_timestamp()")]
         _write_record(self.spark, f"{self.path}/progress", query_id, 0, cols)
 
+    def promote(self, query_id: str, batch_id: int) -> None:
+        """Put a saved version in service. The switch is one file that appears whole: readers see the old version or the new."""
+        last = self._service_records().agg(F.max("number")).first()[0]
+        number = 0 if last is None else last + 1
+        cols = [("query_id", _sql_value(query_id)), ("batch_id", _sql_value(int(batch_id))), ("promoted_at", "current_timestamp()")]
+        self.spark.range(1).selectExpr(*[f"{expr} AS `{name}`" for name, expr in cols]).write.parquet(f"{self.path}/service/number={number}")
+
     # -- reads ------------------------------------------------------------
     def metrics(self) -> DataFrame:
         return _read(self.spark, f"{self.path}/metrics", METRICS_SCHEMA)
@@ -194,21 +218,37 @@ class ModelStore:
 
     def progress(self, query_id: str):
         """The last record of ``write_progress`` for a run, or None."""
-        if not path_exists(self.spark, f"{self.path}/progress/query_id={query_id}"):
+        path = f"{self.path}/progress/query_id={query_id}/batch_id=0"
+        if not path_exists(self.spark, path):
             return None
-        schema = T.StructType([T.StructField("query_id", T.StringType()), *(T.StructField(c, T.LongType()) for c in ("batch_id", "origin_day", "epoch", "from_batch")), T.StructField("written_at", T.TimestampType())])
-        rows = _read(self.spark, f"{self.path}/progress", schema).where(F.col("query_id") == query_id).collect()
-        return rows[0] if rows else None
+        return self.spark.read.schema(f"origin_day bigint, epoch bigint, cuts {_CUTS}, written_at timestamp").parquet(path).first()
+
+    def current(self, records: DataFrame, query_id: str) -> DataFrame:
+        """A run's metrics or snapshots without those that it has since withdrawn to train their batches again."""
+        last = self.progress(query_id)
+        found = records.where(F.col("query_id") == F.lit(query_id))
+        # Cuts ascend in both batch and time, so each one decides for the batches up to the next.
+        for cut in last["cuts"] if last else []:
+            found = found.where((F.col("batch_id") < cut["from_batch"]) | (F.unix_micros("written_at") >= cut["at"]))
+        return found
 
     def restore_current(self, query_id: str) -> "Snapshot | None":
-        """As ``restore``, without snapshots that the run is about to train again."""
+        """As ``restore``, without snapshots that the run has withdrawn."""
         if not path_exists(self.spark, f"{self.path}/snapshots/query_id={query_id}"):
             return None
-        last = self.progress(query_id)
-        found = self.snapshots().where(F.col("query_id") == query_id)
-        if last is not None:
-            found = found.where((F.col("batch_id") < last["from_batch"]) | (F.col("written_at") >= F.lit(last["written_at"])))
-        rows = restore_points(found).collect()
+        rows = restore_points(self.current(self.snapshots(), query_id)).collect()
+        return Snapshot.from_row(rows[0]) if rows else None
+
+    def _service_records(self) -> DataFrame:
+        schema = "query_id string, batch_id bigint, promoted_at timestamp, number bigint"
+        return _read(self.spark, f"{self.path}/service", T.StructType.fromDDL(schema))
+
+    def in_service(self) -> "Snapshot | None":
+        """The version that was promoted last, or None."""
+        chosen = self._service_records().agg(F.max(F.struct("number", "query_id", "batch_id"))).first()[0]
+        if chosen is None:
+            return None
+        rows = latest_version_per_batch(self.snapshots(), chosen["query_id"]).where(F.col("batch_id") == chosen["batch_id"]).collect()
         return Snapshot.from_row(rows[0]) if rows else None
 
     def restore(self, query_id: str, before_batch: int | None = None) -> "Snapshot | None":

@@ -37,11 +37,18 @@ def run_until_caught_up(writer: DataStreamWriter, processing_time: str | None =
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
     else:
-        q = writer.trigger(processingTime=processing_time).start()
-        try:
-            _wait_caught_up(q)
-        finally:
-            q.stop()
+        return stop_when_caught_up(writer.trigger(processingTime=processing_time).start())
+    if q.exception() is not None:
+        raise q.exception()
+    return q
+
+
+def stop_when_caught_up(q: StreamingQuery) -> StreamingQuery:
+    """Stop a running query once it has processed everything its sources hold; raise its error if it failed."""
+    try:
+        _wait_caught_up(q)
+    finally:
+        q.stop()
     if q.exception() is not None:
         raise q.exception()
     return q

@@ -2,14 +2,15 @@
 
 Training batches are UTC days of the broker create time, numbered from the
 earliest day received. Micro-batches from the stream do not line up with days,
-so each micro-batch is decoded and staged, partitioned by epoch and day. A
-bounded run trains all days once everything is staged. A live run trains a day
-once the stream has moved past its end by ``lateness_seconds``.
+so each micro-batch is decoded and staged, partitioned by day and epoch. A
+bounded run trains all days once everything is staged. A live run holds back the
+latest day seen, which is still open, and trains every earlier one.
 
 Every message is trained on. When one arrives for a day that was trained
 before, the run goes back to the snapshot before that day and trains again
 from there; an earlier first day renumbers the batches and trains all of them
-again. Staged days are kept for this.
+again. Staged days are kept for this. So after every micro-batch the metrics are
+those of a run that had received all messages so far at once.
 
 State lives in the model store, not in the Python process:
 
@@ -30,12 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendflow.functions.decode import decode_messages
-from lendflow.functions.timecols import MICROS_PER_DAY, utc_day_number
+from lendflow.functions.timecols import utc_day_number
 from lendflow.loans import CATEGORICAL, L2_ALPHA, LABEL, LEARNING_RATE, NUMERIC, RECORD_FIELDS, STEPS_PER_BATCH
 from lendflow.operators.features import FittedFeatures, fit_features, fitting_condition, in_vocabulary, slot_columns
 from lendflow.operators.incremental import count_batches, run_incremental
 from lendflow.operators.linear import BatchOutcome, LinearModel, train_steps
-from lendflow.sources.store import ModelStore
+from lendflow.sources.store import ModelStore, matching_paths
 from lendflow.sources.topic import TopicSource, stream_topic
 from lendflow.streaming.runner import run_until_caught_up
 
@@ -74,7 +75,6 @@ class StreamTrainer:
         query_name: str,
         refit_each_batch: bool = False,
         live: bool = False,
-        lateness_seconds: int = 600,
         steps: int = STEPS_PER_BATCH,
         lr: float = LEARNING_RATE,
         alpha: float = L2_ALPHA,
@@ -87,13 +87,11 @@ class StreamTrainer:
         self.work_path = work_path.rstrip("/")
         self.query_name = query_name
         self.refit = refit_each_batch
-        self.lateness_micros = int(lateness_seconds) * 1_000_000
         self.steps, self.lr, self.alpha = steps, lr, alpha
         self.stop_after_batch = stop_after_batch
         self.stop_between_writes_of = stop_between_writes_of
         self.run_id: str | None = None
         self.live = live
-        self._latest: int | None = None  # latest broker create time seen, microseconds
 
     # -- streaming entry points ------------------------------------------
     def bind(self, run_id: str) -> None:
@@ -118,64 +116,55 @@ class StreamTrainer:
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("epoch", "day")
+            .partitionBy("day", "epoch")
             .parquet(self.staging_path)
         )
         if self.live:
-            part = self.spark.read.parquet(self.staging_path).where(F.col("epoch") == F.lit(int(epoch_id)))
-            latest = part.agg(F.max(F.unix_micros("msg_timestamp"))).first()[0]
-            self._latest = max(filter(None, (self._latest, latest)), default=None)
-            self.advance(final=False)
+            self.advance(epoch_id)
 
     def finish(self) -> None:
         """Train every staged day that is still open: the input has ended."""
-        self.advance(final=True)
+        self.advance()
 
     # -- training ---------------------------------------------------------
-    def _staged(self) -> DataFrame | None:
-        from lendflow.sources.store import path_exists
-
-        if not path_exists(self.spark, self.staging_path):
-            return None
-        try:
-            return self.spark.read.parquet(self.staging_path)
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-
-    def advance(self, final: bool) -> None:
+    def _staged_days(self, epoch: int | None) -> dict[int, int]:
+        """Days with staged messages of one micro-batch, or of all, each with its latest micro-batch: from folder names alone."""
+        found: dict[int, int] = {}
+        for path in matching_paths(self.spark, f"{self.staging_path}/day=*/epoch={'*' if epoch is None else epoch}"):
+            day, number = (part.split("=")[1] for part in path.rsplit("/", 2)[1:])
+            if day.lstrip("-").isdigit():  # messages without a create time belong to no day
+                found[int(day)] = max(int(number), found.get(int(day), -1))
+        return found
+
+    def advance(self, epoch: int | None = None) -> None:
+        """Train the days that are due. With ``epoch``, that micro-batch alone is new and the latest day is still open."""
         run_id = self._resolve_run_id()
-        staged = self._staged()
-        if staged is None:
+        last = self.store.progress(run_id)
+        changed = self._staged_days(None if last is None else epoch)
+        if not changed:
             return
-        staged = staged.where("day IS NOT NULL")
-        days = {int(r["day"]): int(r["epoch"]) for r in staged.groupBy("day").agg(F.max("epoch").alias("epoch")).collect()}
-        if not days:
+        days = sorted(int(path.rsplit("=", 1)[1]) for path in matching_paths(self.spark, f"{self.staging_path}/day=[-0-9]*"))
+        origin, newest = days[0], max(changed.values())
+        restored = self.store.restore_current(run_id)
+        if last is not None and last["origin_day"] != origin:
+            self.store.write_progress(run_id, origin, newest, from_batch=0)
+            restored = None
+        elif last is None or newest > last["epoch"]:
+            late = min(day - origin for day, number in changed.items() if last is None or number > last["epoch"])
+            again = restored is not None and late <= restored.batch_id
+            self.store.write_progress(run_id, origin, newest, from_batch=late if again else None)
+            if again:
+                restored = self.store.restore_current(run_id)
+        due = [day for day in days if day - origin > (restored.batch_id if restored is not None else -1) and (epoch is None or day < days[-1])]
+        if not due:
             return
-        origin, newest = min(days), max(days.values())
-        last = self.store.progress(run_id)
-        if last is None or last["origin_day"] != origin:
-            self.store.write_progress(run_id, origin, newest, 0)
-        elif newest > last["epoch"]:
-            trained = self.store.restore_current(run_id)
-            next_batch = trained.batch_id + 1 if trained is not None else 0
-            changed = min(day - origin for day, epoch in days.items() if epoch > last["epoch"])
-            self.store.write_progress(run_id, origin, newest, min(changed, next_batch))
-        rows = staged.withColumn("batch_id", F.col("day") - F.lit(origin))
-        if not final:
-            if self._latest is None:
-                return
-            closed_through = (int(self._latest) - self.lateness_micros) // MICROS_PER_DAY - 1 - origin
-            rows = rows.where(F.col("batch_id") <= F.lit(closed_through))
         self._origin = origin
-        restored = self.store.restore_current(run_id)
-        start_after = restored.batch_id if restored is not None else -1
-        rows = rows.where(F.col("batch_id") > F.lit(start_after))
+        # Only the folders of these days are listed and read; the first day's are needed to fit the features.
+        read = lambda chosen: self.spark.read.option("basePath", self.staging_path).parquet(*[f"{self.staging_path}/day={day}" for day in chosen]).withColumn("batch_id", F.col("day") - F.lit(origin))
         if self.refit:
-            self._advance_refit(rows, restored, run_id)
+            self._advance_refit(read(due), restored, run_id)
         else:
-            self._advance_frozen(rows, staged.withColumn("batch_id", F.col("day") - F.lit(origin)), restored, run_id)
+            self._advance_frozen(read(due), read([origin]), restored, run_id)
 
     def _write(self, run_id: str, out: BatchOutcome, features: FittedFeatures) -> None:
         self.store.write_metrics(
@@ -207,12 +196,12 @@ class StreamTrainer:
             raise StopRequested(f"stopped after batch {self.stop_after_batch}")
         self.store.write_snapshots_many(run_id, snaps)
 
-    def _advance_frozen(self, rows: DataFrame, all_rows: DataFrame, restored, run_id: str) -> None:
+    def _advance_frozen(self, rows: DataFrame, first_day: DataFrame, restored, run_id: str) -> None:
         fit_rows = fitting_condition(CATEGORICAL, NUMERIC, LABEL)
         if restored is not None:
             features, model, first_id = restored.features, restored.model, restored.model_id + 1
         else:
-            features = fit_features(all_rows.where((F.col("batch_id") == 0) & fit_rows), CATEGORICAL, NUMERIC)
+            features = fit_features(first_day.where(fit_rows), CATEGORICAL, NUMERIC)
             model, first_id = LinearModel.zeros(features.width), 1
         usable = fit_rows & in_vocabulary(features)
         # Train on the staging folder's own day partitions, so each day reads only its files.
@@ -274,19 +263,21 @@ def run_stream_trainer(spark: SparkSession, source: TopicSource, run_dir: str, t
     return str(q.id)
 
 
-def start_stream_trainer(spark: SparkSession, source: TopicSource, run_dir: str, trainer: StreamTrainer, interval: str = "30 seconds"):
+def start_stream_trainer(spark: SparkSession, source: TopicSource, run_dir: str, trainer: StreamTrainer, interval: str = "30 seconds",
+                         max_files_per_trigger: int | None = None):
     """Start a trainer that keeps running, with a micro-batch each ``interval``; returns the streaming query.
 
     ``trainer`` must be live: it trains days as they close and leaves the open
     day for later micro-batches, of this start or the next one on ``run_dir``.
     """
-    writer = stream_topic(spark, source).writeStream.queryName(trainer.query_name).option("checkpointLocation", f"{run_dir}/checkpoint")
+    messages = stream_topic(spark, source, max_files_per_trigger=max_files_per_trigger)
+    writer = messages.writeStream.queryName(trainer.query_name).option("checkpointLocation", f"{run_dir}/checkpoint")
     return writer.trigger(processingTime=interval).foreachBatch(trainer).start()
 
 
 def final_metrics(store: ModelStore, run_id: str) -> DataFrame:
-    """The run's metrics table: the last record written for each batch."""
-    m = store.metrics().where(F.col("query_id") == F.lit(run_id))
+    """The run's metrics table: the last record written for each batch, without batches that were withdrawn."""
+    m = store.current(store.metrics(), run_id)
     best = m.groupBy("batch_id").agg(F.max(F.struct("written_at", "model_id", "n_rows", "n_dropped", "accuracy")).alias("r"))
     return best.select(
         F.col("batch_id").cast("bigint"),

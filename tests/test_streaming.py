@@ -162,6 +162,33 @@ def test_live_trainer_goes_back_for_late_messages(spark, small, tmp_path):
     assert 0 < closed < len(want) and got == want
 
 
+@pytest.mark.parametrize("order", ["by day", "newest first", "mixed"])
+def test_live_training_equals_all_messages_at_once(spark, small, tmp_path, order):
+    """After every portion and restart, the table has what a bounded run gives for the messages so far, without the open day."""
+    import time
+
+    from lendflow.functions.timecols import utc_day_number
+    from lendflow.sources.topic import TopicSource
+
+    day = utc_day_number(F.col("timestamp"))
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet")).withColumn("d", day)
+    first = t.agg(F.min("d")).first()[0]
+    t = t.where(F.col("d") < first + 5)  # a few days are enough here
+    portions = {
+        "by day": [F.col("d") < first + 2, F.col("d").between(first + 2, first + 3), F.col("d") > first + 3],
+        "newest first": [F.col("d") > first + 3, F.col("d") == first + 1, (F.col("d") <= first + 3) & (F.col("d") != first + 1)],
+        "mixed": [F.col("offset") % 3 == k for k in range(3)],
+    }[order]
+    land, run = str(tmp_path / "landed"), str(tmp_path / "run")
+    for k, portion in enumerate(portions):
+        t.where(portion).drop("d").coalesce(1).write.mode("append").parquet(land)
+        got = sorted(tuple(r) for r in streams.live_topic_training(spark, small, run, TopicSource.files(land), interval="1 second").collect())
+        whole = sorted(tuple(r) for r in streams.stream_train(spark, small, source=TopicSource.files(land)).collect())
+        latest = spark.read.parquet(land).agg(F.max(day) - F.min(day)).first()[0]
+        assert got == [r for r in whole if r[0] != latest], k
+        time.sleep(1.1)
+
+
 def test_merged_views_over_several_micro_batches(spark, small, tmp_path):
     import time
 
