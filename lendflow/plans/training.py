@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 
 from lendflow.functions.scoring import md5_bucket, noise_percentile, rule_score, threshold_label
 from lendflow.loans import CATEGORICAL, HOME_OWNERSHIP, LABEL, LOAN_INTENT, NUMERIC, PRIOR_DEFAULT
-from lendflow.operators.features import FittedFeatures, fit_features, fitting_sql, vocabulary_sql
+from lendflow.operators.daily_fit import DailyStatistics
+from lendflow.operators.features import FittedFeatures, fit_features, fitting_sql, slot_sql, vocabulary_sql
 from lendflow.operators.incremental import outcomes_frame, run_incremental, stage_by_batch
-from lendflow.operators.linear import LinearModel, newton_fit, train_steps
+from lendflow.operators.keyed import fit_keyed
+from lendflow.operators.linear import LinearModel, gradient_stats, newton_fit, train_steps
+from lendflow.operators.single_pass import single_pass_fit
 from lendflow.operators.versions import version_sums
 from lendflow.functions.timecols import utc_day_number
 from lendflow.plans.common import archive, table
@@ -156,8 +159,6 @@ def full_batch_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     fit = fitting_sql(CATEGORICAL, NUMERIC, LABEL)
     rows = archive(spark, data_dir).where(fit)
     features = fit_features(rows, CATEGORICAL, NUMERIC)
-    from lendflow.operators.features import slot_sql
-
     slots = [f"s{i}" for i in range(features.width)]
     enc = rows.where(vocabulary_sql(features)).selectExpr("label", *[f"{e} AS {n}" for e, n in zip(slot_sql(features), slots)])
     model, objective, acc, n = newton_fit(enc, slots, LABEL)
@@ -165,6 +166,53 @@ def full_batch_logreg(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(data, "slot int, weight double, objective double, train_accuracy double")
 
 
+def single_pass_training(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """The default model from one step per archive row in a single pass, saved as a complete version.
+
+    One row per weight slot and one with slot -1 for the intercept, each with the rows used and the objective that
+    ``full_batch_logreg`` minimises. Without usable rows the result is empty.
+    """
+    rows = archive(spark, data_dir).where(fitting_sql(CATEGORICAL, NUMERIC, LABEL))
+    features = fit_features(rows, CATEGORICAL, NUMERIC)
+    slots = [f"s{i}" for i in range(features.width)]
+    encoded = rows.selectExpr(LABEL, *[f"{e} AS {n}" for e, n in zip(slot_sql(features), slots)])
+    model, n = single_pass_fit(encoded, slots, LABEL)
+    if n == 0:
+        return spark.createDataFrame([], "slot int, weight double, rows bigint, objective double")
+    run = run_dir or new_run_dir(spark, "single-pass")
+    ModelStore(spark, f"{run}/store").write_snapshots_many("single-pass", [(0, 1, model, features)])
+    loss = gradient_stats(encoded, slots, LABEL, model, with_loss=True)[None].sum_loss
+    objective = loss / n + 0.00005 * sum(w * w for w in model.weights)
+    data = [(i, w, n, objective) for i, w in enumerate(model.weights)] + [(-1, model.intercept, n, objective)]
+    return spark.createDataFrame(data, "slot int, weight double, rows bigint, objective double")
+
+
+def return_risk_training(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """How likely a line item is to be returned, from its part, supplier and price, with one weight for every key.
+
+    One row per key value, numeric and the intercept: column_name, value, rows, weight, objective. The model is saved
+    under the run folder; ``keyed.KeyedModel.load`` reads it to score later rows.
+    """
+    keys, numerics = ["l_partkey", "l_suppkey"], ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
+    items = table(spark, data_dir, "lineitem").where(fitting_sql(["l_returnflag", *keys], numerics))
+    items = items.selectExpr("IF(l_returnflag = 'R', 1, 0) AS returned", *keys, *numerics)
+    model = fit_keyed(items, keys, numerics, "returned")
+    if model is None:
+        return spark.createDataFrame([], "column_name string, value string, rows bigint, weight double, objective double")
+    run = run_dir or new_run_dir(spark, "return-risk")
+    model.save(f"{run}/model")
+    return model.table()
+
+
+def incremental_feature_fit(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Vocabularies and scaling moments after each archive day, merged from stored daily statistics."""
+    run = run_dir or new_run_dir(spark, "daily-fit")
+    rows = _archive_days(spark, data_dir).where(fitting_sql(CATEGORICAL, NUMERIC, LABEL))
+    statistics = DailyStatistics(spark, f"{run}/statistics")
+    statistics.add(rows.withColumn("batch_id", F.col("batch_id").cast("int")), "batch_id", CATEGORICAL, NUMERIC, "archive")
+    return statistics.fits().withColumn("day", F.date_from_unix_date("day"))
+
+
 def embeddings_one_vs_rest(spark: SparkSession, data_dir: str, c: int = 0, steps: int = 50, dim: int = 64) -> DataFrame:
     """The same logistic update on raw 64-dimensional embeddings, class ``c`` against the rest."""
     emb = table(spark, data_dir, "embeddings").where(
