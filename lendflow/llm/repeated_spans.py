@@ -166,6 +166,19 @@ def repeated_windows(data: np.ndarray, starts: np.ndarray, times: np.ndarray, ma
     return marks
 
 
+def _trimmed(block: TextBlock, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pieces that may repeat, and where the part of each begins and ends that holds all windows whose hash occurs more
+    than once. Equal windows have equal hashes, so nothing that repeats is cut off."""
+    count = np.diff(block.starts) - MATCH + 1
+    at = ragged(block.starts[:-1], count)
+    piece = np.repeat(np.arange(block.rows), count)
+    _, same = np.unique(block.hashes(at, at + MATCH), return_inverse=True)
+    often = np.flatnonzero(np.bincount(same, times[piece])[same] > 1)
+    left = np.flatnonzero(np.diff(piece[often], prepend=-1))
+    right = np.append(left[1:], len(often)) - 1
+    return piece[often[left]], at[often[left]], at[often[right[: len(left)]]] + MATCH
+
+
 def _sort_collection(rows: pa.Table) -> pa.Table:
     """Repeated windows of pieces (key, digest, times, content), as ranges from, to in each piece. Pieces with different
     keys have no window in common, so they are sorted some keys at a time."""
@@ -177,13 +190,17 @@ def _sort_collection(rows: pa.Table) -> pa.Table:
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         part = rows.slice(a, b - a)
         (block,) = text_blocks(part["content"], most=1 << 62)
-        marks = repeated_windows(block.data, block.starts, part["times"].to_numpy())
+        piece, left, right = _trimmed(block, part["times"].to_numpy())
+        skipped = left - block.starts[piece]
+        block = TextBlock(block.data[ragged(left, right - left)], np.concatenate([[0], np.cumsum(right - left)]))
+        marks = repeated_windows(block.data, block.starts, part["times"].to_numpy()[piece])
         edge = np.zeros(len(marks) + 1, np.int8)
         edge[:-1] += marks
         edge[1:] -= marks
         begin, end = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)  # a piece's last bytes begin no window, so runs end within it
         row = np.searchsorted(block.starts, begin, "right") - 1
-        base = block.starts[row]
+        base = block.starts[row] - skipped[row]
+        row = piece[row]
         made.append(pa.table({"key": part["key"].take(row), "digest": part["digest"].take(row), "from": pa.array(begin - base, pa.int32()), "to": pa.array(end - base, pa.int32())}))
     return pa.concat_tables(made)
 
@@ -218,13 +235,14 @@ def repeats(docs: DataFrame) -> DataFrame:
     different = mixed.groupBy("key", "digest").agg(F.min(F.struct("row_key", "begin", "end")).alias("at"), F.count("*").alias("times"))
     different = stored(different.select("key", "digest", "times", "at.*"), "different-pieces")
     wanted = different.groupBy("row_key").agg(F.collect_list(F.struct("key", "digest", "times", "begin", "end")).alias("pieces"))
-    texts = wanted.join(docs.dropDuplicates(["row_key"]) if False else docs, "row_key")
+    texts = wanted.join(docs, "row_key")
     texts = texts.select("pieces", _cut_pieces("text", F.transform("pieces", lambda p: F.struct(p["begin"].alias("begin"), p["end"].alias("end")))).alias("contents"))
     texts = texts.select(F.explode(F.arrays_zip("pieces", "contents")).alias("p")).select("p.pieces.key", "p.pieces.digest", "p.pieces.times", F.col("p.contents").alias("content"))
     crowded = different.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > SORTED_TOGETHER).select("key", F.lit(True).alias("crowded"))
     texts = stored(texts.dropDuplicates(["key", "digest"]).join(crowded, "key", "left"), "piece-texts")
     bins = texts.count() // TASK_PIECES + 1
-    sorted_ = texts.where("crowded IS NULL").groupBy(F.pmod(F.hash("key"), F.lit(bins)).alias("bin")).applyInArrow(_sort_collection, "key bigint, digest bigint, from int, to int")
+    dealt = texts.where("crowded IS NULL").withColumn("bin", F.pmod(F.hash("key"), F.lit(bins))).repartition(bins, "bin")  # small but costly, so not to be merged
+    sorted_ = dealt.groupBy("bin").applyInArrow(_sort_collection, "key bigint, digest bigint, from int, to int")
     marks = sorted_.unionByName(_count_windows(texts.where("crowded")))
 
     some = mixed.join(marks, ["key", "digest"]).select("row_key", (F.col("begin") + F.col("from")).alias("begin"), (F.col("begin") + F.col("to")).alias("end"))
