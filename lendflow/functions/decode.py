@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,10 +55,18 @@ def is_json_object(text: Column) -> Column:
     return F.coalesce(_stands_alone(text) & (whole["z"] == 1) & whole["r"].isNotNull(), F.lit(False))
 
 
+def _last_of_each(text: Column, fields: list[str]) -> Column:
+    """The text with earlier members of a repeated field renamed, so that only the last one is read, whether it fits or not."""
+    earlier = f'(?s)"({"|".join(map(re.escape, fields))})"(\\s*:)(?=.*"\\1"\\s*:)'
+    keys = F.json_object_keys(text)
+    repeated = text.rlike(earlier) & (F.size(keys) > F.size(F.array_distinct(keys)))  # the name may also stand in a member's own object
+    return F.when(repeated, F.regexp_replace(text, earlier, '"-"$2')).otherwise(text)
+
+
 def decode_object(text: Column, schema: T.StructType | str) -> Column:
     """As ``decode_json``, but NULL unless the text is one complete JSON object, with nothing after it."""
     inner = schema if isinstance(schema, T.StructType) else T.StructType.fromDDL(schema)
-    whole = F.from_json(_enclosed(text), T.StructType([T.StructField("r", inner), T.StructField("z", T.IntegerType())]), JSON_OPTIONS)
+    whole = F.from_json(_enclosed(_last_of_each(text, inner.names)), T.StructType([T.StructField("r", inner), T.StructField("z", T.IntegerType())]), JSON_OPTIONS)
     return F.when(_stands_alone(text), F.transform(F.array(whole), lambda w: F.when(w["z"] == 1, w["r"]))[0])
 
 

@@ -208,5 +208,5 @@ def application_publish(spark: SparkSession, data_dir: str, output: str | None =
     a = archive(spark, data_dir)
     msgs = encode_keyed_json(a, "application_id", RECORD_FIELDS)
     path = output or f"{new_run_dir(spark, 'application-publish')}/messages"
-    msgs.write.parquet(path)  # a new folder: never replaces existing messages
+    publish(msgs, TopicSink.folder(path))  # a new folder: never replaces existing messages
     return spark.read.parquet(path)

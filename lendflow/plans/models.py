@@ -13,7 +13,7 @@ from lendflow.operators.scoring import score_records
 from lendflow.operators.versions import changes_to_next, version_sums
 from lendflow.plans.common import archive, default_run, restore_snapshot, snapshots, table
 from lendflow.session import new_run_dir
-from lendflow.sources.store import Snapshot, candidate_writes, latest_version_per_batch, restore_points
+from lendflow.sources.store import CommittedStore, Snapshot, candidate_writes, latest_version_per_batch, restore_points
 
 SCORED_SCHEMA = "application_id string, label int, margin double, probability double, prediction int"
 
@@ -371,3 +371,12 @@ def feature_drift_by_day(spark: SparkSession, data_dir: str, query_id: str | Non
     return per_day.selectExpr(
         "day", f"stack({len(parts)}, {', '.join(parts)}) AS (column_name, rows, mean, mean_shift, out_of_vocabulary_share)"
     ).selectExpr("day", "column_name", "CAST(rows AS BIGINT) AS rows", "mean", "mean_shift", "out_of_vocabulary_share")
+
+
+def model_store_repair(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """One matching pair of metrics and model for each batch of every run, published at once; other writes are set aside."""
+    store = CommittedStore(spark, f"{run_dir or new_run_dir(spark, 'store-repair')}/committed")
+    store.publish(snapshots(spark, data_dir), table(spark, data_dir, "batch_metrics"))
+    return store.pairs().select(
+        "query_id", "batch_id", "model_id", "accuracy", "n_rows", "n_dropped", "metrics_written_at", "weights", "intercept", "snapshot_written_at"
+    )

@@ -339,21 +339,20 @@ def watermarked_window_counts(spark: SparkSession, data_dir: str, delay: str = "
     return spark.read.parquet(f"{run}/windows")
 
 
-def rate_limited_stream_read(spark: SparkSession, data_dir: str, max_offsets: int = 2000, run_dir: str | None = None) -> DataFrame:
+def rate_limited_stream_read(
+    spark: SparkSession,
+    data_dir: str,
+    source: TopicSource | None = None,
+    max_offsets: int = 2000,
+    max_files: int = 1,
+    run_dir: str | None = None,
+) -> DataFrame:
     """Read the topic in bounded micro-batches and report each micro-batch's share of the backlog.
 
-    Against Kafka the cap is ``maxOffsetsPerTrigger``. A captured topic is
-    first landed in files of at most ``max_offsets`` messages, ordered by
-    partition and offset, and streamed one file per trigger. Output per
-    micro-batch: batch_id, messages, partitions, min_offset, max_offset.
+    Spark's own limits do it: a Kafka topic gives at most ``max_offsets`` messages per trigger, a captured one at most
+    ``max_files`` files. Output per micro-batch: batch_id, messages, partitions, min_offset, max_offset.
     """
     run = run_dir or new_run_dir(spark, "rate-limited-read")
-    from lendflow.plans.common import topic
-
-    t = topic(spark, data_dir)
-    t.repartitionByRange("partition", "offset").sortWithinPartitions("partition", "offset").write.option(
-        "maxRecordsPerFile", int(max_offsets)
-    ).parquet(f"{run}/landed")
     log = EpochLog(spark, f"{run}/batches")
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
@@ -365,10 +364,11 @@ def rate_limited_stream_read(spark: SparkSession, data_dir: str, max_offsets: in
         )
         log.write(s, epoch_id)
 
-    src = stream_topic(spark, TopicSource.files(f"{run}/landed"), max_files_per_trigger=1)
+    src = stream_topic(spark, source or TopicSource.table(data_dir), max_offsets_per_trigger=max_offsets, max_files_per_trigger=max_files)
     writer = src.writeStream.option("checkpointLocation", f"{run}/checkpoint").foreachBatch(handle)
     run_until_caught_up(writer.queryName(_name("rate_limited")))
-    return log.read().select(F.col("_epoch").alias("batch_id"), "messages", "partitions", "min_offset", "max_offset")
+    read = log.read("messages bigint, partitions bigint, min_offset bigint, max_offset bigint, _epoch bigint")
+    return read.select(F.col("_epoch").alias("batch_id"), "messages", "partitions", "min_offset", "max_offset")
 
 
 def stream_dedup_first_seen(

@@ -297,6 +297,51 @@ def latest_version_per_batch(snapshots: DataFrame, query_id: str | None = None)
     return cand.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
+def usable_writes(snapshots: DataFrame) -> DataFrame:
+    """Complete snapshot writes with fitted features and one weight for each of their slots."""
+    slots = "aggregate(categories, 0, (n, c) -> n + greatest(coalesce(size(c.labels), 0) - 1, 0)) + size(numerics)"
+    return snapshots.where(f"coalesce(complete AND size(weights) = {slots} AND forall(weights, w -> w IS NOT NULL), false)")
+
+
+def committed_pairs(snapshots: DataFrame, metrics: DataFrame) -> DataFrame:
+    """For each run and batch, the latest usable snapshot that has metrics of the same version, with the latest of those.
+
+    A later write that is unusable or without metrics does not replace an earlier pair. Batches without a pair are left out.
+    """
+    keys = ["query_id", "batch_id", "model_id"]
+    models = usable_writes(snapshots).select(*keys, F.col("written_at").alias("snapshot_written_at"), "weights", "intercept", "categories", "numerics")
+    records = metrics.select(*keys, F.col("written_at").alias("metrics_written_at"), "accuracy", "n_rows", "n_dropped")
+    both = models.join(records, keys)
+    rest = [c for c in both.columns if c not in ("query_id", "batch_id", "snapshot_written_at", "metrics_written_at")]
+    best = both.groupBy("query_id", "batch_id").agg(F.max(F.struct("snapshot_written_at", "metrics_written_at", *rest)).alias("p"))
+    return best.select("query_id", "batch_id", "p.*")
+
+
+class CommittedStore:
+    """Pairs of metrics and model that appear together. Each publication is a new folder, readable once it is complete; the
+    latest complete one counts, so a stop while writing leaves the one before it in place."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path.rstrip("/")
+
+    def publish(self, snapshots: DataFrame, metrics: DataFrame) -> None:
+        """Set aside all writes that belong to no pair, then publish all pairs at once."""
+        number = 1 + max([-1, *(int(p.rsplit("=", 1)[1]) for p in matching_paths(self.spark, f"{self.path}/*/publication=*"))])
+        pairs = committed_pairs(snapshots, metrics)
+        for name, rows, column in (("snapshots", snapshots, "snapshot_written_at"), ("metrics", metrics, "metrics_written_at")):
+            kept = pairs.select("query_id", "batch_id", "model_id", F.col(column).alias("written_at"))
+            rows.join(kept, kept.columns, "left_anti").write.parquet(f"{self.path}/aside-{name}/publication={number}")
+        pairs.write.parquet(f"{self.path}/pairs/publication={number}")
+
+    def pairs(self) -> DataFrame | None:
+        """The pairs published last, or None."""
+        complete = matching_paths(self.spark, f"{self.path}/pairs/publication=*/_SUCCESS")
+        if not complete:
+            return None
+        latest = max(complete, key=lambda p: int(p.rsplit("/", 2)[1].split("=")[1]))
+        return self.spark.read.parquet(latest.rsplit("/", 1)[0])
+
+
 class Snapshot:
     """A restored model version: weights, fitted features and ids."""
 

@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from lendflow.loans import TOPIC_SCHEMA
 
@@ -91,6 +92,51 @@ def stream_topic(
     return r.parquet(src.location)
 
 
+@dataclass(frozen=True)
+class TopicSink:
+    """Where to publish messages: a Kafka topic, or a folder of Parquet files with the same columns."""
+
+    kind: str
+    location: str
+    topic: str | None = None
+    options: dict = field(default_factory=dict)
+
+    @staticmethod
+    def kafka(bootstrap_servers: str, topic: str | None = None, **options: str) -> "TopicSink":
+        """A Kafka topic; without ``topic`` each message names its own in a column. Extra options pass through."""
+        return TopicSink("kafka", bootstrap_servers, topic, dict(options))
+
+    @staticmethod
+    def folder(path: str) -> "TopicSink":
+        return TopicSink("files", path.rstrip("/"))
+
+    def configured(self, writer):
+        """A batch or streaming writer set up for this sink."""
+        if self.kind != "kafka":
+            return writer.format("parquet").option("path", self.location)
+        options = {"kafka.bootstrap.servers": self.location, **({"topic": self.topic} if self.topic else {}), **self.options}
+        return writer.format("kafka").options(**options)
+
+
+def outgoing(messages: DataFrame, sink: TopicSink) -> DataFrame:
+    """The columns that a sink takes: key and value, and for Kafka also topic, partition and headers where given."""
+    if sink.kind != "kafka":
+        return messages
+    if "topic" not in messages.columns and not sink.topic:
+        raise ValueError("name a topic in the sink or in a column of the messages")
+    return messages.select(*[c for c in ("key", "value", "topic", "partition", "headers") if c in messages.columns])
+
+
+def publish(messages: DataFrame, sink: TopicSink) -> None:
+    """Send a table of messages to a topic or write it to a new folder."""
+    sink.configured(outgoing(messages, sink).write).save()
+
+
+def publish_stream(messages: DataFrame, sink: TopicSink, checkpoint: str) -> DataStreamWriter:
+    """A writer, not started yet, that publishes a stream of messages. Kafka may get a message twice after a failure."""
+    return sink.configured(outgoing(messages, sink).writeStream).option("checkpointLocation", checkpoint)
+
+
 def kafka_offset_options(ranges: dict[int, tuple], topic: str) -> dict[str, str]:
     """startingOffsets / endingOffsets JSON for a bounded Kafka read of given partitions.
 
@@ -146,7 +192,7 @@ def read_from_time(spark: SparkSession, src: TopicSource, start) -> DataFrame:
     if src.kind == "kafka":
         millis = int(start.timestamp() * 1000)
         r = spark.read.format("kafka").option("kafka.bootstrap.servers", src.location).option("subscribe", src.pattern)
-        return r.option("startingTimestamp", str(millis)).option("endingOffsets", "latest").load()
+        return r.option("startingTimestamp", str(millis)).option("startingOffsetsByTimestampStrategy", "latest").option("endingOffsets", "latest").load()
     from lendflow.operators.topic_audit import replay_from_time
 
     return replay_from_time(read_topic(spark, src), start)

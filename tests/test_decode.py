@@ -4,9 +4,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from lendflow.functions.decode import decode_json, decode_object, encode_keyed_json, is_json_object
+from lendflow.functions.decode import decode_json, decode_messages, decode_object, encode_keyed_json, is_json_object
 from lendflow.functions.timecols import parse_event_time, utc_date
 from lendflow.loans import RECORD_FIELDS, RECORD_SCHEMA
+from tests.pure import decode
 
 SCHEMA = "a int, d double, s string"
 
@@ -108,3 +109,15 @@ def test_only_one_complete_object_is_decoded(spark):
     rows = df.select(decode_object(F.col("v"), "k bigint")["k"].alias("k"), is_json_object(F.col("v")).alias("whole")).collect()
     assert [r["k"] for r in rows] == [5, 5] + [None] * 10
     assert [r["whole"] for r in rows] == [True, True] + [False] * 10
+
+
+def test_a_repeated_key_keeps_its_last_value_even_if_it_does_not_fit(spark):
+    # made-up texts
+    texts = [
+        '{"person_income":5,"person_income":"x"}', '{"person_income":5,"label":1,"person_income" : 7}', '{"person_income":"x","person_income":7,"label":0}',
+        '{"label":1,"loan_intent":"a \\"label\\": b"}', '{"label":1,"extra":{"label":2}}', '{"label":1,\n"label":null,"loan_intent":"A","loan_intent":"B"}',
+    ]
+    messages = spark.createDataFrame([(None, t.encode(), "t", 0, k, None) for k, t in enumerate(texts)], "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp")
+    for r in decode_messages(messages).collect():
+        want = decode(texts[r["offset"]].encode())
+        assert {f: r[f] for f in want} == want, texts[r["offset"]]

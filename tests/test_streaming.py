@@ -208,11 +208,14 @@ def test_merged_views_over_several_micro_batches(spark, small, tmp_path):
         assert one == many, fn.__name__
 
 
-def test_rate_limited_read_covers_topic_in_bounded_batches(spark, small):
-    out = streams.rate_limited_stream_read(spark, small, max_offsets=150).collect()
-    n = spark.read.parquet(os.path.join(small, "app_messages.parquet")).count()
-    assert sum(r["messages"] for r in out) == n
-    assert len(out) >= n // 150 and all(r["messages"] <= 150 for r in out)
+def test_rate_limited_read_covers_topic_in_bounded_batches(spark, small, tmp_path):
+    from lendflow.sources.topic import TopicSource
+
+    t = spark.read.parquet(os.path.join(small, "app_messages.parquet"))
+    t.repartition(5).write.parquet(str(tmp_path / "landed"))
+    out = streams.rate_limited_stream_read(spark, small, TopicSource.files(str(tmp_path / "landed")), max_files=2).collect()
+    assert len(out) == 3 and sum(r["messages"] for r in out) == t.count()
+    assert all(r["messages"] <= t.count() // 5 * 2 + 2 for r in out)
 
 
 def test_watermarked_windows_are_final_counts(spark, small):
