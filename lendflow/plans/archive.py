@@ -11,6 +11,7 @@ from lendflow.loans import CATEGORICAL, NUMERIC, RECORD_FIELDS, SENDER_RANGES
 from lendflow.operators.features import finite_sql, sql_string
 from lendflow.plans.common import archive
 from lendflow.session import new_run_dir
+from lendflow.sources.topic import TopicSink, publish
 
 LABELLED = "coalesce(label IN (0, 1), false)"
 
