@@ -184,7 +184,7 @@ def refit_per_batch_training(spark: SparkSession, data_dir: str, run_dir: str |
 
 
 def processing_time_stream_train(spark: SparkSession, data_dir: str, interval: str = "30 seconds", run_dir: str | None = None) -> DataFrame:
-    """The trainer as originally run: processing-time micro-batches, features refitted per micro-batch.
+    """Train on whole processing-time micro-batches, with features refitted for each.
 
     The first micro-batch holds the whole backlog. Returns one metrics row per
     trained micro-batch.

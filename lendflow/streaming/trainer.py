@@ -59,8 +59,8 @@ STAGED_COLUMNS = ["partition", "offset", "msg_timestamp", *RECORD_FIELDS]
 class StreamTrainer:
     """``foreachBatch`` handler that trains the default model day by day.
 
-    ``refit_each_batch`` refits vocabularies and moments on every batch (the
-    behaviour of the original consumer) and stops with ``FeatureWidthChanged``
+    ``refit_each_batch`` refits vocabularies and moments on every batch and
+    stops with ``FeatureWidthChanged``
     when the vector width changes; otherwise features are fitted on batch 0
     and frozen. ``stop_after_batch`` and ``stop_between_writes_of`` raise
     ``StopRequested`` after that batch's snapshot, or between its metrics and
@@ -289,7 +289,7 @@ def final_metrics(store: ModelStore, run_id: str) -> DataFrame:
 
 
 class EpochTrainer:
-    """``foreachBatch`` handler training on whole micro-batches, as the original consumer did.
+    """``foreachBatch`` handler training on whole micro-batches.
 
     Each non-empty micro-batch is one training batch: its features are refitted
     on its own rows, the carried-over weights are updated, and metrics and a
