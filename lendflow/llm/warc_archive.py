@@ -33,8 +33,15 @@ _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A compression dictionary from a fixed number of whole pages, chosen by hash."""
-    rows = pages.where(F.octet_length("html").between(1, SAMPLE_BYTES)).select("html").orderBy(F.xxhash64("html")).limit(SAMPLE).collect()
+    """A compression dictionary from at most SAMPLE different whole pages, chosen by hash.
+
+    Only pages with a low enough hash are compared, about four times as many as needed, so what the tasks hold and send
+    doesn't grow with the table.
+    """
+    highest = 2**64 * 4 * SAMPLE // max(4 * SAMPLE, pages.count()) - 1 - 2**63
+    page_hash = F.xxhash64("html")
+    chosen = pages.where(F.octet_length("html").between(1, SAMPLE_BYTES) & (page_hash <= highest))
+    rows = chosen.groupBy(page_hash.alias("hash")).agg(F.min("html").alias("html")).orderBy("hash").limit(SAMPLE).collect()
     samples = [r["html"].encode() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
