@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,8 +60,10 @@ def is_json_object(text: Column) -> Column:
 def _last_of_each(text: Column, fields: list[str]) -> Column:
     """The text with earlier members of a repeated field renamed, so that only the last one is read, whether it fits or not."""
     earlier = f'(?s)"({"|".join(map(re.escape, fields))})"(\\s*:)(?=.*"\\1"\\s*:)'
-    keys = F.json_object_keys(text)
-    repeated = text.rlike(earlier) & (F.size(keys) > F.size(F.array_distinct(keys)))  # the name may also stand in a member's own object
+    # The keys are named once, or Spark would list them for every text.
+    again = F.transform(F.array(F.json_object_keys(text)), lambda keys: F.size(keys) > F.size(F.array_distinct(keys)))[0]
+    twice = reduce(or_, (F.substring_index(text, f'"{f}"', 2) != text for f in fields))  # a plain search, cheap for the many texts without
+    repeated = twice & text.rlike(earlier) & again  # the name may also stand in a member's own object
     return F.when(repeated, F.regexp_replace(text, earlier, '"-"$2')).otherwise(text)
 
 
