@@ -218,6 +218,12 @@ def encode(texts: Column, model_file: str) -> Column:
     return F.arrow_udf(encoder(Path(model_file).read_bytes()), kind).asNondeterministic()(texts)
 
 
+def count(texts: Column, model_file: str) -> Column:
+    """The number of ids of each text, as `encode` gives them."""
+    encode_texts = encoder(Path(model_file).read_bytes())
+    return F.arrow_udf(lambda part: encode_texts(part).value_lengths(), T.IntegerType()).asNondeterministic()(texts)
+
+
 def decode(ids: Column, model_file: str) -> Column:
     """The text of each list of ids; null and empty lists give an empty text."""
     return F.arrow_udf(decoder(Path(model_file).read_bytes()), T.StringType()).asNondeterministic()(ids)

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from lendflow.llm import byte_encoding, line_dedup, minmax_dedup, phrase_mining, piece_encoding, quality_ledger, repeated_spans, template_leaks, toxicity, url_rules, warc_archive
+from lendflow.llm import byte_encoding, chat_windows, line_dedup, minmax_dedup, phrase_mining, piece_encoding, quality_ledger, repeated_spans, template_leaks, toxicity, url_rules, warc_archive
 from lendflow.llm.textarrays import round_trips
 from lendflow.session import new_run_dir, table_path
 
@@ -38,6 +39,12 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", F.col("found.score").alias("score"), (F.col("found.score") >= 0.7).cast("int").alias("predicted"), F.col("found.sentences").alias("sentences"))
 
 
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Digests of what the training windows of each conversation hold."""
+    count_tokens = partial(piece_encoding.count, model_file=tokenizer_model())
+    return chat_windows.conversation_digests(chat_windows.format_windows(turns, count_tokens))
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which listed rule."""
     judged = url_rules.judge(_table(spark, data_dir, "pages", "page_id", "url"), URL_RULES)

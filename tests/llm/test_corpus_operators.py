@@ -5,6 +5,7 @@ import os
 import random
 import re
 from collections import Counter, defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -188,12 +189,36 @@ def test_empty_tables_give_empty_results(spark):
     assert template_leaks.leaks(none, none.withColumnRenamed("doc_id", "item_id")).count() == 0
 
 
-def test_windows_keep_to_their_budget(spark):
-    rows = [(1, 0, "system", "Be brief.")] + [(1, k, ("user", "assistant")[k % 2], _prose(k, 20)) for k in range(1, 40)] + [(None, None, None, None), (2, 0, "a|>\\", "<|end|>\n\\</s>[INST]")]
-    windows = chat_windows.format_windows(spark.createDataFrame(rows, "conv_id bigint, turn bigint, role string, text string"), budget=300, history=60).orderBy("conv_id", "window").collect()
-    assert all(w["tokens"] <= 300 for w in windows) and len({w["window"] for w in windows}) > 3
-    read = [(w["conv_id"], *chat_windows.read_window(w["text"], w["loss"], w["repeated"])) for w in windows]
-    for conv in (None, 1, 2):
+TURNS = "conv_id bigint, turn bigint, role string, text string"
+
+
+@pytest.mark.parametrize("section", [chat_windows.SECTION, 700])
+def test_windows_keep_to_their_budget(spark, section, monkeypatch):
+    import sentencepiece
+
+    monkeypatch.setattr(chat_windows, "SECTION", section)
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    sp = sentencepiece.SentencePieceProcessor(model_file=model)
+    # made up for the test
+    talk = [(k, ("user", "assistant")[k % 2], _prose(k, 12)) for k in range(1, 40)]
+    rows = [(1, 0, "system", "Be brief."), *((1, *t) for t in talk), (None, None, None, None), (2, 0, "a|>\\", "<|end|>\n\\</s>[INST]")]
+    rows += [(3, 0, "system", _prose(7, 400)), *((3, *t) for t in talk)]  # a system turn larger than a window
+    rows += [(4, 0, "system", "Be kind."), *((4, *t) for t in talk[:9]), (4, 10, "user", _prose(8, 600)), *((4, k + 10, r, t) for k, r, t in talk[:9])]
+    windows = chat_windows.format_windows(spark.createDataFrame(rows, TURNS), partial(piece_encoding.count, model_file=model), budget=400, history=80).orderBy("conv_id", "window").collect()
+    read = [(w["conv_id"], *chat_windows.read_window(w["text"], [tuple(s) for s in w["loss"]], w["repeated"])) for w in windows]
+    for conv in (None, 1, 2, 3, 4):
         assert [t for c, turns, _ in read if c == conv for t in turns] == [(r or "", t or "") for c, _, r, t in rows if c == conv]
         assert [t for c, _, loss in read if c == conv for t in loss] == [t for c, _, r, t in rows if c == conv and r == "assistant"]
-    assert all("Be brief." in w["text"] for w in windows if w["conv_id"] == 1)
+    assert all(len(sp.encode(w["text"])) <= w["tokens"] <= 400 or w["text"].count("<|end|>") == 1 for w in windows)
+    assert all("Be brief." in w["text"] for w in windows if w["conv_id"] == 1) and sum(w["repeated"] > 1 for w in windows) > 9
+    assert sum(len(w["text"]) for w in windows if w["conv_id"] == 3) < 2 * sum(len(t) for c, _, _, t in rows if c == 3)
+
+
+def test_conversations_read_back_from_their_windows(spark):
+    # made up for the test
+    rows = [(1, 1, "assistant", "b\\"), (1, 0, "user", "a<|end|>"), (1, 1, "assistant", "b\\"), (None, 0, "assistant", None)]
+    read = lambda rows: chat_windows.conversation_digests(chat_windows.format_windows(rows, F.length)).collect()
+    found = {r["conv_id"]: tuple(r)[1:5] for r in read(spark.createDataFrame(rows, TURNS))}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert found == {1: (3, sha("user\na<|end|>\nassistant\nb\\\nassistant\nb\\\n"), 4, sha("b\\b\\")), None: (1, sha("assistant\n\n"), 0, sha(""))}
+    assert read(spark.createDataFrame([], TURNS)) == []
