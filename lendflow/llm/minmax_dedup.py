@@ -6,8 +6,9 @@ with a probability equal to their similarity. Four values make a band, and docum
 their full sets. With 50 bands a pair at the least similarity of 0.75 shares none once in 10^8.
 
 Documents with equal sets first collapse into one. Within a band all are compared with the smallest doc_id, never each
-with each. What these links leave apart is then compared again in bands of which only unlinked groups remain
-(`_bridges`), so that two groups that touch only at their edges still meet.
+with each. Two groups that touch only at their edges may stay apart then, although they share a band. Their documents are
+compared again where they also share rare shingles (`_bridges`), as any two that are similar enough do; documents that
+are only half alike do not.
 
 Rows with the same doc_id are versions of one document: what links one links all. A row without words, or without a
 doc_id, is linked with nothing.
@@ -131,18 +132,47 @@ def _join_groups(rows: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array([u for u, _ in found], pa.int64()), "v": pa.array([v for _, v in found], pa.int64())})
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _shingle_lists(texts: pa.Array) -> pa.Array:
+    made = [shingles(b) for b in text_blocks(texts)]
+    return joined([lists(hashes.view(np.int64), firsts, pa.int64()) for hashes, firsts in made], pa.list_(pa.int64()))
+
+
+_shingle_lists = _shingle_lists.asNondeterministic()
+
+
+def _meeting(members: DataFrame, key: str, least: int = 2) -> DataFrame:
+    """The members (root and more) that share a `key` with another group, and the smallest group there (low)."""
+    mixed = members.groupBy(key).agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size"))
+    return members.join(mixed.where(f"low != high AND size >= {least}"), key)
+
+
+def _sharing_rare_shingles(near_others: DataFrame, texts: DataFrame) -> DataFrame:
+    """Of the documents (node, root), those that could be similar enough to one of another group: node, root, n, low.
+
+    Only shingles that several groups hold count. A document needs LEAST per cent of its own among them, or it has no
+    link to another group. If it has m of them and needs k, then any such link shares one of its m - k + 1 rarest.
+    """
+    sets = texts.join(near_others, "node").select("node", "root", F.xxhash64("text").alias("set"), _shingle_lists("text").alias("own"))
+    items = stored(sets.select("node", "root", "set", F.size("own").alias("n"), F.explode("own").alias("shingle")), "shingles")
+    common = _meeting(items, "shingle").groupBy("node", "root", "set", "n").agg(F.sort_array(F.collect_set(F.struct("size", "shingle"))).alias("common"))
+    needed = F.ceil(F.col("n") * LEAST / 100)
+    rare = common.withColumn("many", (F.size("common") - needed + 1).cast("int")).where("many > 0")
+    rare = rare.select("node", "root", "n", F.explode(F.slice("common", F.lit(1), F.col("many"))).alias("one")).select("node", "root", "n", "one.shingle")
+    return _meeting(stored(rare, "rare-shingles"), "shingle").select("node", "root", "n", "low").distinct()
+
+
 def _bridges(places: DataFrame, texts: DataFrame, near: DataFrame) -> DataFrame:
     """Links between groups that `near` leaves apart although they share a band.
 
-    Groups that share bands, directly or through others, are compared in one place. Where they hold more than
-    GROUP_SHINGLES, they are dealt into blocks, and every two blocks meet once.
+    Groups whose documents also share rare shingles, directly or through others, are compared in one place. Where they
+    hold more than GROUP_SHINGLES, they are dealt into blocks, and every two blocks meet once.
     """
-    roots = places.join(components(near), "node", "left").select("node", "n", "band", F.coalesce("root", "node").alias("root"))
-    roots = stored(roots, "band-groups")
-    mixed = roots.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("size")).where("low != high AND size > 2")
-    touching = stored(roots.join(mixed, "band").select("node", "root", "n", "low").distinct(), "touching-groups")
+    roots = places.join(components(near), "node", "left").select("node", "band", F.coalesce("root", "node").alias("root"))
+    near_others = _meeting(stored(roots, "band-groups"), "band", least=3).select("node", "root").distinct()
+    touching = stored(_sharing_rare_shingles(near_others, texts), "touching-groups")
     areas = components(touching.select(F.col("low").alias("u"), F.col("root").alias("v"))).select(F.col("node").alias("root"), F.col("root").alias("area"))
-    members = touching.select("node", "root", "n").distinct().join(areas, "root")
+    members = touching.groupBy("node", "root").agg(F.max("n").alias("n")).join(areas, "root")
     blocks = members.groupBy("area").agg(F.ceil(F.sum("n") / GROUP_SHINGLES).cast("int").alias("blocks"))
     members = members.join(blocks, "area").withColumn("own", F.pmod(F.hash("node"), "blocks"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
@@ -163,7 +193,7 @@ def links(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = stored(pairs.select(F.col("head.node").alias("u"), F.col("node").alias("v")).distinct(), "candidate-pairs")
     texts = docs.select(F.col("doc_id").alias("node"), "text")
     near = stored(_confirmed(pairs, texts), "links")
-    more = _bridges(places.select("node", "n", "band"), texts, near)
+    more = _bridges(places.select("node", "band"), texts, near)
     return signed.drop("bands"), copies.unionByName(near).unionByName(stored(more, "more-links"))
 
 

@@ -222,3 +222,17 @@ def test_conversations_read_back_from_their_windows(spark):
     sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
     assert found == {1: (3, sha("user\na<|end|>\nassistant\nb\\\nassistant\nb\\\n"), 4, sha("b\\b\\")), None: (1, sha("assistant\n\n"), 0, sha(""))}
     assert read(spark.createDataFrame([], TURNS)) == []
+
+
+def test_chains_of_near_duplicates_among_half_alike_documents(spark):
+    """Overlapping passages link only to their neighbours; documents that share half of their text link to nothing."""
+    rnd = random.Random(11)
+    words, common = _prose(1, 700).split(), _prose(2, 60)
+    passages = [" ".join(words[k : k + 100]) for k in range(0, 600, 7)]
+    ids = rnd.sample(range(1000), len(passages))
+    half = [(2000 + k, f"{common} {_prose(3000 + k, 60)}") for k in range(150)]
+    rows = spark.createDataFrame([*zip(ids, passages), *half], PLAIN)
+    found = {r["doc_id"]: r["component_id"] for r in minmax_dedup.groups(rows).collect()}
+    assert found == {**dict.fromkeys(ids, min(ids)), **{k: k for k, _ in half}}
+    alone = spark.createDataFrame([(k, k) for k, _ in half], "node bigint, root bigint")
+    assert minmax_dedup._sharing_rare_shingles(alone, rows.withColumnRenamed("doc_id", "node")).count() == 0
