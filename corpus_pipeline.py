@@ -1,5 +1,9 @@
 """From raw documents to token ids: reject poor texts, drop shared lines, keep one of each group of near-duplicates, take
-out benchmark leaks, encode the rest."""
+out benchmark leaks, encode the rest.
+
+Every stage but the last returns the columns of its documents, further ones included. A null text counts as empty: the
+first stage rejects it, the others keep it. Rows without a doc_id are judged by their text alone. An empty table stays empty.
+"""
 
 from __future__ import annotations
 
@@ -28,9 +32,11 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    found = template_leaks.leaks(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The documents that hold no benchmark item. Rows are told apart by their text, so that those that share a doc_id or
+    have none are judged one by one."""
+    text = F.xxhash64("text")
+    found = template_leaks.leaks(docs.select(text.alias("doc_id"), "text"), spark.read.parquet(table_path(data_dir, "benchmark")))
+    return docs.join(found.select(F.col("doc_id").alias("leaking_text")).distinct(), text == F.col("leaking_text"), "left_anti")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
