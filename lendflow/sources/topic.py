@@ -38,8 +38,8 @@ class TopicSource:
 
     @staticmethod
     def table(data_dir: str, name: str = "app_messages") -> "TopicSource":
-        """A captured topic stored as ``<data_dir>/<name>.parquet``."""
-        return TopicSource.files(data_dir, f"{name}.parquet")
+        """A captured topic stored as ``<data_dir>/<name>.parquet``, one file or a folder of files."""
+        return TopicSource("table", data_dir.rstrip("/"), f"{name}.parquet")
 
 
 def _kafka_reader(reader, src: TopicSource, starting: str):
@@ -54,16 +54,23 @@ def _kafka_reader(reader, src: TopicSource, starting: str):
     return r
 
 
+def _read_captured(reader, src: TopicSource) -> DataFrame:
+    """The rows of a captured topic by a batch or streaming reader."""
+    reader = reader.schema(TOPIC_SCHEMA)
+    for k, v in src.options.items():
+        reader = reader.option(k, v)
+    if src.kind == "table":  # named by a glob, since a stream refuses the plain path of a single file
+        return reader.parquet(f"{src.location}/{{{src.pattern}}}")
+    if src.pattern:
+        reader = reader.option("pathGlobFilter", src.pattern)
+    return reader.parquet(src.location)
+
+
 def read_topic(spark: SparkSession, src: TopicSource) -> DataFrame:
     """The whole topic as a bounded DataFrame, earliest to latest offsets."""
     if src.kind == "kafka":
         return _kafka_reader(spark.read, src, "earliest").option("endingOffsets", "latest").load()
-    reader = spark.read.schema(TOPIC_SCHEMA)
-    if src.pattern:
-        reader = reader.option("pathGlobFilter", src.pattern)
-    for k, v in src.options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(src.location)
+    return _read_captured(spark.read, src)
 
 
 def stream_topic(
@@ -82,14 +89,10 @@ def stream_topic(
         if max_offsets_per_trigger:
             r = r.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return r.load()
-    r = spark.readStream.schema(TOPIC_SCHEMA)
-    if src.pattern:
-        r = r.option("pathGlobFilter", src.pattern)
+    r = spark.readStream
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    for k, v in src.options.items():
-        r = r.option(k, v)
-    return r.parquet(src.location)
+    return _read_captured(r, src)
 
 
 @dataclass(frozen=True)

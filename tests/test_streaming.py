@@ -100,6 +100,17 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
     assert all(r["partition"] == first_part[r["application_id"]] for r in got)
 
 
+@pytest.mark.parametrize("columns, query", [
+    (["*"], streams.daily_label_rate),
+])
+def test_topic_stored_as_a_folder_of_files(spark, small, tmp_path, columns, query):
+    folder = str(tmp_path)
+    spark.read.parquet(os.path.join(small, "app_messages.parquet")).repartition(3).write.parquet(f"{folder}/app_messages.parquet")
+    spark.read.parquet(os.path.join(small, "model_snapshots.parquet")).write.parquet(f"{folder}/model_snapshots.parquet")
+    found, want = (sorted(map(repr, query(spark, d).select(*columns).collect())) for d in (folder, small))
+    assert want and found == want
+
+
 def test_trainer_over_time_ordered_micro_batches(spark, small, tmp_path):
     import time
 
