@@ -103,6 +103,7 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
 @pytest.mark.parametrize("columns, query", [
     (["*"], streams.daily_label_rate),
     (["*"], streams.hourly_application_counts),
+    (["*"], streams.message_source),
 ])
 def test_topic_stored_as_a_folder_of_files(spark, small, tmp_path, columns, query):
     folder = str(tmp_path)
