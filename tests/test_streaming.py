@@ -104,6 +104,7 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
     (["*"], streams.daily_label_rate),
     (["*"], streams.hourly_application_counts),
     (["*"], streams.message_source),
+    (["batch_id", "model_id", "rows"], training.prequential_accuracy),
 ])
 def test_topic_stored_as_a_folder_of_files(spark, small, tmp_path, columns, query):
     folder = str(tmp_path)
