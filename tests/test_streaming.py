@@ -105,6 +105,7 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
     (["*"], streams.hourly_application_counts),
     (["*"], streams.message_source),
     (["batch_id", "model_id", "rows"], training.prequential_accuracy),
+    (["*"], streams.stream_application_upsert),
 ])
 def test_topic_stored_as_a_folder_of_files(spark, small, tmp_path, columns, query):
     folder = str(tmp_path)
