@@ -108,6 +108,7 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
     (["*"], streams.stream_application_upsert),
     (["application_id"], streams.stream_dedup_first_seen),
     (["*"], streams.stream_scoring),
+    (["*"], streams.topic_decode_ingest),
 ])
 def test_topic_stored_as_a_folder_of_files(spark, small, tmp_path, columns, query):
     folder = str(tmp_path)
