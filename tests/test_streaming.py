@@ -109,6 +109,7 @@ def test_first_seen_over_several_micro_batches(spark, small, tmp_path):
     (["application_id"], streams.stream_dedup_first_seen),
     (["*"], streams.stream_scoring),
     (["*"], streams.topic_decode_ingest),
+    (["*"], streams.watermarked_window_counts),
 ])
 def test_topic_stored_as_a_folder_of_files(spark, small, tmp_path, columns, query):
     folder = str(tmp_path)
