@@ -7,31 +7,32 @@ from pyspark.sql import DataFrame, functions as F
 from lendflow.session import stored
 
 
-def _turned(edges: DataFrame) -> DataFrame:
-    return edges.select(F.col("v").alias("u"), F.col("u").alias("v"))
+def _least(edges: DataFrame, node: str) -> DataFrame:
+    """The smallest neighbour (least) of each node that has a smaller one. The node's column gets the given name."""
+    return edges.groupBy(F.col("v").alias(node)).agg(F.min("u").alias("least"))
 
 
-def _to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Link each node's neighbours (only the larger ones, or only the smaller ones and itself) to the smallest of them."""
-    near = edges.unionByName(_turned(edges))
-    near = near if larger_only else near.where("v < u")
-    least = near.groupBy("u").agg(F.min("v").alias("least")).select("u", F.least("u", "least").alias("least"))
-    joined = near.join(least, "u")
-    if larger_only:
-        return joined.where("v > u").select(F.col("least").alias("u"), "v").distinct()
-    return joined.select(F.col("least").alias("u"), "v").unionByName(least.select(F.col("least").alias("u"), F.col("u").alias("v"))).where("u != v").distinct()
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to its smallest neighbour, or to itself if it has no smaller one."""
+    return edges.join(_least(edges, "u"), "u", "left").select(F.coalesce("least", "u").alias("u"), "v").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    return edges.join(_least(edges, "v"), "v").select(F.col("least").alias("u"), F.expr("IF(u = least, v, u)").alias("v")).distinct()
 
 
 def components(edges: DataFrame) -> DataFrame:
     """Each node of the edges (u, v) with the smallest node that it is connected with: node, root.
 
     Large-star and small-star steps alternate until nothing changes; each step only moves links towards smaller nodes,
-    so the number of edges never grows, and the number of steps grows with the logarithm of the graph.
+    so the number of edges never grows, and the number of steps grows with the logarithm of the graph. An edge always
+    leads from its smaller node u to v, so that either step is one grouping and one join.
     """
     edges = edges.where("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v")).distinct()
     before = None
     while True:
-        edges = stored(_to_smallest(_to_smallest(edges, larger_only=True), larger_only=False), "components")
+        edges = stored(_small_star(_large_star(edges)), "components")
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
         if now == before:
             break

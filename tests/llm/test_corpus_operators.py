@@ -236,3 +236,20 @@ def test_chains_of_near_duplicates_among_half_alike_documents(spark):
     assert found == {**dict.fromkeys(ids, min(ids)), **{k: k for k, _ in half}}
     alone = spark.createDataFrame([(k, k) for k, _ in half], "node bigint, root bigint")
     assert minmax_dedup._sharing_rare_shingles(alone, rows.withColumnRenamed("doc_id", "node")).count() == 0
+
+
+def test_components_are_found_by_small_plans(spark, monkeypatch):
+    """A chain, a star and a ring; each step names its input a few times only, or planning fills the driver."""
+    from lendflow.llm import components as graph
+
+    edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 560)] + [(900 + i, 900 + (i + 1) % 20) for i in range(20)] + [(7, 7), (None, 3)]
+    reads, stored = [], graph.stored
+
+    def counted(rows, name):
+        reads.append(rows._jdf.queryExecution().executedPlan().toString().count("Scan"))
+        return stored(rows, name)
+
+    monkeypatch.setattr(graph, "stored", counted)
+    found = dict(graph.components(spark.createDataFrame(edges[::-1], "u bigint, v bigint")).collect())
+    assert found == {i: 100 for i in range(100, 161)} | {i: 500 for i in range(500, 560)} | {i: 900 for i in range(900, 920)}
+    assert max(reads) <= 4
