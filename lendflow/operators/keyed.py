@@ -98,7 +98,12 @@ def fit_keyed(rows: DataFrame, keys: list[str], numerics: list[str], label: str,
     dense = np.array([start.intercept, *start.weights])
 
     vocabulary = stored(category_counts(data, names), "keyed-vocabulary")
-    last = {r["column_name"]: r["v"]["value"] for r in vocabulary.groupBy("column_name").agg(F.max(F.struct((-F.col("rows")).alias("r"), "value")).alias("v")).collect()}
+    found = vocabulary.groupBy("column_name").agg(F.max(F.struct((-F.col("rows")).alias("r"), "value")).alias("v"), F.count("*").alias("values"), F.max("rows").alias("most")).collect()
+    last = {r["column_name"]: r["v"]["value"] for r in found}
+    # A value's sums are as wide as four rows. Where each task would send sums of most values, the rows are dealt by value
+    # instead, unless one value holds more than a task's share of them.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n // 1_000_000)
+    dealt = {r["column_name"] for r in found if 4 * r["values"] * tasks > n and r["most"] * tasks <= n}
     weights = {c: vocabulary.where(F.col("column_name") == c).selectExpr("value", "0D AS w") for c in names}
 
     ones = ["1D", *slots]
@@ -107,10 +112,12 @@ def fit_keyed(rows: DataFrame, keys: list[str], numerics: list[str], label: str,
     calm, objective = 0, float("nan")
     for step in range(most_steps):
         column = names[step % len(names)]
+        joined = [c for c in names[:step] if c != column] + [column]  # the others have only zeros yet; rows end up dealt by `column`, ready for its sums
         met = data
-        for c in names:
-            met = met.join(weights[c].selectExpr(f"value AS {c}", f"w AS w_{c}"), c)
-        margin = " + ".join([*(f"({float(w)!r}D) * {x}" for w, x in zip(dense, ones)), *(f"w_{c}" for c in names)])
+        for c in joined:
+            table = weights[c].selectExpr(f"value AS {c}", f"w AS w_{c}")
+            met = met.join(table.hint("merge") if c == column and c in dealt else table, c)
+        margin = " + ".join([*(f"({float(w)!r}D) * {x}" for w, x in zip(dense, ones)), *(f"w_{c}" for c in joined)])
         met = met.selectExpr(f"{column} AS value", f"w_{column} AS w", "y", *slots, f"{margin} AS m").selectExpr("*", "1D / (1D + exp(-m)) AS p").selectExpr("*", "p * (1D - p) AS h")
         sums = [f"sum((p - y) * {x}) AS g{i}" for i, x in enumerate(ones)] + [f"sum(h * {ones[i]} * {ones[j]}) AS h{i}_{j}" for i, j in pairs]
         loss = "sum(greatest(m, 0D) + log1p(exp(-abs(m))) - y * m) AS loss"

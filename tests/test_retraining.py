@@ -10,6 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from lendflow.loans import CATEGORICAL, LABEL, NUMERIC
+from lendflow.operators import keyed
 from lendflow.operators.daily_fit import DailyStatistics
 from lendflow.operators.features import fit_features
 from lendflow.operators.forest import default_probability
@@ -149,6 +150,25 @@ def test_keyed_weights_reach_the_dense_minimum(spark):
     assert fit_keyed(rows.where("y = 1"), ["a", "b"], ["x"], "y") is None
 
 
+def test_keyed_steps_deal_rows_once_for_each_column(spark, monkeypatch):
+    """With weights too many to broadcast, the sums of a step need no dealing of their own."""
+    rows = spark.createDataFrame([(i % 9, i % 7, float(i % 5), i * i % 11 % 2) for i in range(400)], "a int, b int, x double, y int")
+    dealt, stored, limit = [], keyed.stored, spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def counted(data, name):
+        if name == "keyed-sums":
+            dealt.append(data._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return stored(data, name)
+
+    monkeypatch.setattr(keyed, "stored", counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fit_keyed(rows, ["a", "b"], ["x"], "y")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert len(dealt) > 2 and max(dealt) == 4  # rows and weights, for two columns
+
+
 def test_withdrawn_batches_do_not_count(spark):
     store = ModelStore(spark, new_run_dir(spark, "cuts-test"))
     for b in range(5):
